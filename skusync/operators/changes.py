@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skusync.functions.scalars import ident
 from skusync.spec import CATALOG_COLUMNS, KEY
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -22,19 +23,20 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 def row_digest(columns: list[str]) -> F.Column:
     """A collision-resistant digest of a row; equal rows (nulls equal) give equal digests."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    fields = ", ".join(ident(c) for c in columns)
+    return F.expr(f"sha2(to_json(struct({fields})), 256)")
 
 
 def conform_columns(df: DataFrame, columns: list[str], like: DataFrame | None = None) -> DataFrame:
     """Keep ``columns`` in that order; absent ones become typed nulls (from ``like``)."""
-    types = {f.name: f.dataType for f in (like.schema.fields if like is not None else [])}
-    out = []
-    for c in columns:
-        if c in df.columns:
-            out.append(F.col(c))
-        else:
-            out.append(F.lit(None).cast(types.get(c, "string")).alias(c))
-    return df.select(*out)
+    types = {f.name: f.dataType.simpleString()
+             for f in (like.schema.fields if like is not None else [])}
+    have = set(df.columns)
+    if list(df.columns) == list(columns):
+        return df
+    return df.selectExpr(*[ident(c) if c in have
+                           else f"CAST(NULL AS {types.get(c, 'string')}) AS {ident(c)}"
+                           for c in columns])
 
 
 def key_presence(current: DataFrame, previous: DataFrame, key: str = KEY,
@@ -78,7 +80,8 @@ def single_rows(df: DataFrame, columns: list[str], key: str = KEY, prefix: str =
     cols = [c for c in CATALOG_COLUMNS if c in df.columns]
     d = df.select(key, row_digest(cols).alias("_d"), *columns)
     agg = d.groupBy(key).agg(F.min("_d").alias("_dmin"), F.max("_d").alias("_dmax"),
-                             *[F.first(c).alias(prefix + c) for c in columns])
+                             *[F.expr(f"first({ident(c)}) AS {ident(prefix + c)}")
+                               for c in columns])
     return agg.where(F.col("_dmin") == F.col("_dmax")).drop("_dmin", "_dmax")
 
 
@@ -109,9 +112,9 @@ def changed_columns(current: DataFrame, previous: DataFrame, changes: DataFrame,
                        compare, key, "o_")
     updates = changes.where(F.col("change_type") == UPDATE).select(key)
     both = updates.join(cur, key).join(prev, key)
-    names = F.array(*[F.when(~F.col("n_" + c).eqNullSafe(F.col("o_" + c)), F.lit(c))
-                      for c in compare])
-    return both.select(key, F.explode(F.filter(names, lambda n: n.isNotNull()))
+    names = ", ".join(f"CASE WHEN NOT ({ident('n_' + c)} <=> {ident('o_' + c)}) THEN '{c}' END"
+                      for c in compare)
+    return both.select(key, F.expr(f"explode(filter(array({names}), n -> n IS NOT NULL))")
                        .alias("column_name"))
 
 

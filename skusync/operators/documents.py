@@ -12,12 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from skusync.functions.scalars import (
-    METRIC_VALUE_TYPE, PLAIN_VALUE_TYPE, PRICE_VALUE_TYPE, blank_to_null, enabled_flag,
-    metric_value, plain_value, price_value, product_link, sku_list, to_text, yes_no_text,
-)
+from skusync.functions import scalars as S
 from skusync.spec import (
     ASSOCIATION_SOURCES, KEY, LINK, METRIC, PLAIN, PRICE, PRODUCT_ATTRIBUTES, YES_NO,
     Attribute, validate_attributes,
@@ -32,69 +28,69 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     One ``select`` of aliases: renames never chain, so ``{a: b, b: c}`` gives
     columns ``b`` and ``c``, not two ``c``.
     """
-    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
+    return df.selectExpr(*[f"{S.ident(c)} AS {S.ident(mapping.get(c, c))}" for c in df.columns])
 
 
 def copy_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Add copies of columns under new names ({new: source})."""
-    return df.withColumns({new: F.col(src) for new, src in mapping.items()})
+    return df.selectExpr("*", *[f"{S.ident(src)} AS {S.ident(new)}"
+                                for new, src in mapping.items()])
 
 
-def attribute_text(df: DataFrame, attr: Attribute, base_url: str = DEFAULT_STORE_URL,
-                   key: str = KEY) -> Column:
-    """The text an attribute sends, or null when it is absent.
+def attribute_text(types: dict[str, str], attr: Attribute, base_url: str = DEFAULT_STORE_URL,
+                   key: str = KEY) -> str:
+    """SQL text of what an attribute sends, or null when it is absent.
 
     Missing means null, '' or 'nan'; spaces and zero are values. Decimals and
     dates are rendered by their declared type.
     """
+    src = S.ident(attr.source)
     if attr.kind == YES_NO:
-        return yes_no_text(F.col(attr.source))
+        return S.yes_no_text(src)
     if attr.kind == LINK:
-        link = product_link(F.col(attr.source), F.col("IsNewStyle"), F.col(key), base_url)
-        return blank_to_null(link)
-    dtype = df.schema[attr.source].dataType
-    text = to_text(F.col(attr.source), dtype)
-    if isinstance(dtype, StringType):
-        return blank_to_null(text)
-    return text
+        link = S.product_link(src, S.ident("IsNewStyle"), S.ident(key), base_url)
+        return S.blank_to_null(link)
+    type_name = types[attr.source]
+    text = S.to_text(src, type_name)
+    return S.blank_to_null(text) if type_name == "string" else text
 
 
 def attribute_texts(df: DataFrame, attributes=PRODUCT_ATTRIBUTES,
-                    base_url: str = DEFAULT_STORE_URL) -> dict[str, Column]:
+                    base_url: str = DEFAULT_STORE_URL) -> dict[str, str]:
     validate_attributes(attributes, df.columns)
-    return {a.name: attribute_text(df, a, base_url) for a in attributes}
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return {a.name: attribute_text(types, a, base_url) for a in attributes}
 
 
-def _envelope(attr: Attribute, text: Column) -> Column:
+def _envelope(attr: Attribute, text: str) -> str:
     if attr.kind == PRICE:
-        return price_value(text, attr.currency or "USD")
+        return S.price_value(text, attr.currency or "USD")
     if attr.kind == METRIC:
-        return metric_value(text, attr.unit or "INCH")
-    return plain_value(text)
+        return S.metric_value(text, attr.unit or "INCH")
+    return S.plain_value(text)
 
 
-def _map_json(entries: list[tuple[str, Column]], dtype: str) -> Column:
-    """JSON members ``"name":envelope`` of the present entries, without braces."""
-    if not entries:
-        return F.lit(None).cast("string")
-    m = F.create_map(*[x for name, env in entries for x in (F.lit(name), env.cast(dtype))])
-    text = F.to_json(F.map_filter(m, lambda k, v: v.isNotNull()),
-                     {"ignoreNullFields": "false"})
-    return F.nullif(F.substring(text, F.lit(2), F.length(text) - 2), F.lit(""))
+def values_json_sql(df: DataFrame, attributes=PRODUCT_ATTRIBUTES,
+                    base_url: str = DEFAULT_STORE_URL) -> str:
+    """SQL text of the ``values`` object of a product document, as JSON text."""
+    texts = attribute_texts(df, attributes, base_url)
+    groups: dict[str, list[tuple[str, str]]] = {PLAIN: [], PRICE: [], METRIC: []}
+    for a in attributes:
+        kind = a.kind if a.kind in (PRICE, METRIC) else PLAIN
+        groups[kind].append((a.name, _envelope(a, texts[a.name])))
+    parts = [S.map_members_json(groups[k]) for k in (PLAIN, PRICE, METRIC)]
+    return f"concat('{{', concat_ws(',', {', '.join(parts)}), '}}')"
 
 
 def values_json(df: DataFrame, attributes=PRODUCT_ATTRIBUTES,
                 base_url: str = DEFAULT_STORE_URL) -> Column:
     """The ``values`` object of a product document as JSON text."""
-    texts = attribute_texts(df, attributes, base_url)
-    groups: dict[str, list[tuple[str, Column]]] = {PLAIN: [], PRICE: [], METRIC: []}
-    for a in attributes:
-        kind = a.kind if a.kind in (PRICE, METRIC) else PLAIN
-        groups[kind].append((a.name, _envelope(a, texts[a.name])))
-    parts = [_map_json(groups[PLAIN], PLAIN_VALUE_TYPE),
-             _map_json(groups[PRICE], PRICE_VALUE_TYPE),
-             _map_json(groups[METRIC], METRIC_VALUE_TYPE)]
-    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+    return F.expr(values_json_sql(df, attributes, base_url))
+
+
+def enabled_column(inactive: str = "InactiveItem") -> Column:
+    """false exactly when the inactive flag is 'Y'."""
+    return F.expr(S.enabled_flag(S.ident(inactive)))
 
 
 def product_documents(rows: DataFrame, attributes=PRODUCT_ATTRIBUTES,
@@ -102,53 +98,53 @@ def product_documents(rows: DataFrame, attributes=PRODUCT_ATTRIBUTES,
     """(identifier, enabled, values_json) for each catalog row."""
     return rows.select(
         F.col(key).alias("identifier"),
-        enabled_flag(F.col("InactiveItem")).alias("enabled"),
+        enabled_column().alias("enabled"),
         values_json(rows, attributes, base_url).alias("values_json"))
 
 
-def document_text(identifier: Column, enabled: Column, values: Column) -> Column:
-    """The whole product document as JSON text."""
-    head = F.to_json(F.struct(identifier.alias("identifier"), enabled.alias("enabled")),
-                     {"ignoreNullFields": "false"})
-    return F.concat(F.substring(head, F.lit(1), F.length(head) - 1),
-                    F.lit(',"values":'), values, F.lit("}"))
+def document_text(identifier: str = "identifier", enabled: str = "enabled",
+                  values: str = "values_json") -> Column:
+    """The whole product document ``{identifier, enabled, values}`` as JSON text."""
+    head = (f"to_json(named_struct('identifier', {S.ident(identifier)}, "
+            f"'enabled', {S.ident(enabled)}), map('ignoreNullFields', 'false'))")
+    return F.expr(f"concat(substring({head}, 1, length({head}) - 1), "
+                  f"',\"values\":', {S.ident(values)}, '}}')")
 
 
 def association_documents(rows: DataFrame, key: str = KEY) -> DataFrame:
     """(identifier, related, accessory, mainUnit) SKU arrays for each catalog row."""
-    return rows.select(F.col(key).alias("identifier"),
-                       *[sku_list(F.col(src)).alias(kind)
-                         for kind, src in ASSOCIATION_SOURCES.items()])
+    return rows.selectExpr(f"{S.ident(key)} AS identifier",
+                           *[f"{S.sku_list(S.ident(src))} AS {S.ident(kind)}"
+                             for kind, src in ASSOCIATION_SOURCES.items()])
 
 
 def association_text(docs: DataFrame) -> Column:
     """The association document ``{identifier, associations}`` as JSON text."""
-    assoc = F.struct(*[F.struct(F.col(k).alias("products")).alias(k)
-                       for k in ASSOCIATION_SOURCES])
-    return F.to_json(F.struct(F.col("identifier"), assoc.alias("associations")))
+    assoc = ", ".join(f"'{k}', named_struct('products', {S.ident(k)})"
+                      for k in ASSOCIATION_SOURCES)
+    return F.expr(f"to_json(named_struct('identifier', identifier, "
+                  f"'associations', named_struct({assoc})))")
 
 
 def attribute_values(rows: DataFrame, attributes=PRODUCT_ATTRIBUTES,
                      base_url: str = DEFAULT_STORE_URL, key: str = KEY) -> DataFrame:
     """One row per item and present attribute: (identifier, attribute, data, unit, currency)."""
     texts = attribute_texts(rows, attributes, base_url)
-    entries = F.array(*[
-        F.struct(F.lit(a.name).alias("attribute"), texts[a.name].alias("data"),
-                 F.lit(a.unit if a.kind == METRIC else None).cast("string").alias("unit"),
-                 F.lit(a.currency if a.kind == PRICE else None).cast("string").alias("currency"))
-        for a in attributes])
-    return rows.select(F.col(key).alias("identifier"),
-                       F.inline(F.filter(entries, lambda e: e["data"].isNotNull())))
+    entries = ", ".join(
+        f"named_struct('attribute', {S.text_literal(a.name)}, 'data', {texts[a.name]}, "
+        f"'unit', {S.text_literal(a.unit if a.kind == METRIC else None)}, "
+        f"'currency', {S.text_literal(a.currency if a.kind == PRICE else None)})"
+        for a in attributes)
+    return rows.select(F.col(key).alias("identifier"), F.expr(
+        f"inline(filter(array({entries}), e -> e.data IS NOT NULL))"))
 
 
 def invalid_utf8_cells(df: DataFrame, table_name: str, key_column: str) -> DataFrame:
     """(table_name, ItemCode, column_name) for string cells that are not valid UTF-8."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not strings:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, ItemCode string, column_name string")
-    bad = F.array(*[F.when(~F.is_valid_utf8(F.col(c)), F.lit(c)) for c in strings])
-    out = df.select(F.lit(table_name).alias("table_name"),
-                    F.col(key_column).cast("string").alias("ItemCode"),
-                    F.explode(F.filter(bad, lambda c: c.isNotNull())).alias("column_name"))
-    return out
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    names = ", ".join(f"CASE WHEN NOT is_valid_utf8({S.ident(c)}) THEN {S.text_literal(c)} END"
+                      for c in strings) or "CAST(NULL AS STRING)"
+    return df.selectExpr(
+        f"{S.text_literal(table_name)} AS table_name",
+        f"CAST({S.ident(key_column)} AS STRING) AS ItemCode",
+        f"explode(filter(array({names}), c -> c IS NOT NULL)) AS column_name")

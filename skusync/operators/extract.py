@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from skusync.functions.scalars import ident
 from skusync.spec import (
     CATALOG_COLUMNS, CONTENT_COLUMNS, ERP_CATALOG_COLUMNS, GENERAL_COLUMNS, GOOGLE_COLUMNS,
     KEY, PRODUCT_INFO_COLUMNS,
@@ -41,10 +42,10 @@ def trim_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     an all-space value becomes ''. Other types pass through unchanged.
     """
     wanted = set(columns) if columns is not None else None
-    return df.select(*[
-        F.rtrim(F.col(f.name)).alias(f.name)
+    return df.selectExpr(*[
+        f"rtrim({ident(f.name)}) AS {ident(f.name)}"
         if isinstance(f.dataType, StringType) and (wanted is None or f.name in wanted)
-        else F.col(f.name)
+        else ident(f.name)
         for f in df.schema.fields])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from skusync.functions.scalars import enabled_flag, top_category, yes_no
+from skusync.functions import scalars as S
 from skusync.operators.changes import row_digest, union_all
 from skusync.operators.extract import MAIN_WAREHOUSE
 from skusync.spec import ASSOCIATION_SOURCES, CHANNEL_COLUMNS, KEY
@@ -18,18 +18,14 @@ from skusync.spec import ASSOCIATION_SOURCES, CHANNEL_COLUMNS, KEY
 
 def missing_value_profile(catalog: DataFrame) -> DataFrame:
     """Per catalog column: rows, and values the documents treat as missing."""
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for f in catalog.schema.fields:
-        c = F.col(f.name)
-        missing = c.isNull()
-        if isinstance(f.dataType, StringType):
-            missing = missing | c.isin("", "nan")
-        aggs.append(F.count_if(missing).alias(f.name))
+    fields = catalog.schema.fields
+    aggs = [F.expr("count(1) AS `__n`")] + [
+        F.expr(f"count_if({S.is_missing(S.ident(f.name)) if isinstance(f.dataType, StringType) else S.ident(f.name) + ' IS NULL'}) AS {S.ident('m_' + f.name)}")
+        for f in fields]
     wide = catalog.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                 F.col(f.name).cast("bigint").alias("n_missing"))
-                        for f in catalog.schema.fields])
-    return wide.select(F.col("__n").cast("bigint").alias("n_rows"), F.inline(entries)).select(
+    entries = ", ".join(f"named_struct('column_name', {S.text_literal(f.name)}, "
+                        f"'n_missing', CAST({S.ident('m_' + f.name)} AS BIGINT))" for f in fields)
+    return wide.selectExpr("CAST(`__n` AS BIGINT) AS n_rows", f"inline(array({entries}))").select(
         "column_name", "n_rows", "n_missing")
 
 
@@ -54,8 +50,8 @@ def channel_listing_flags(item: DataFrame) -> DataFrame:
     flags = {"OnAmazonVendor": "UDF_ISAMAZ009", "OnNewEgg": "UDF_ISNEWEGG",
              "OnGlobal": "UDF_ISGLOBAL", "OnJet": "UDF_ISJET", "OnWalmart": "UDF_ISWALMART",
              "freeship_excluded": "UDF_SHIPPING_EXCLUSION"}
-    return item.select(KEY, enabled_flag(F.col("InactiveItem")).alias("enabled"),
-                       *[yes_no(F.col(src)).alias(name) for name, src in flags.items()])
+    return item.selectExpr(KEY, f"{S.enabled_flag('InactiveItem')} AS enabled",
+                           *[f"{S.yes_no(S.ident(src))} AS {name}" for name, src in flags.items()])
 
 
 def vendor_alias_conflicts(vendor: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def vendor_alias_conflicts(vendor: DataFrame) -> DataFrame:
 
 def google_top_categories(google: DataFrame) -> DataFrame:
     """Top-level shopping category of each content_google row."""
-    return google.select(KEY, top_category(F.col("GoogleProductCategory")).alias("top_category"))
+    return google.selectExpr(KEY, f"{S.top_category('GoogleProductCategory')} AS top_category")
 
 
 def association_edges(info: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skusync.functions.scalars import alert_title, not_2xx
+from skusync.functions import scalars as S
 from skusync.operators.extract import small_side
 
 PRODUCTS, ASSOCIATIONS = "products", "associations"
@@ -40,13 +40,18 @@ def _field(variant_col: str, name: str, kind: str) -> Column:
 
 
 def parse_responses(raw: DataFrame) -> DataFrame:
-    """Typed response table keeping the raw text.
+    """Typed response table keeping the raw text, one row per response_id.
 
     ``parsed`` is true exactly when the body is a JSON object; ``json_valid``
     (kept for counting) is true when the body is any valid JSON value.
     ``errors`` holds the parsed ``errors`` array elements as (property, message).
     """
-    recs = distinct_records(raw).withColumn("_v", F.expr("try_parse_json(body)"))
+    return parse_bodies(distinct_records(raw))
+
+
+def parse_bodies(records: DataFrame) -> DataFrame:
+    """``parse_responses`` without the de-duplication (for already distinct records)."""
+    recs = records.withColumn("_v", F.expr("try_parse_json(body)"))
     is_object = F.expr("coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false)")
     errors = F.expr(
         "CASE WHEN startswith(schema_of_variant(_v:errors), 'ARRAY') THEN "
@@ -76,9 +81,14 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("raw").isNull() | ~F.col("parsed"))
 
 
+def not_2xx(status: str = "status_code") -> Column:
+    """A failed response: a status below 200 or above 299. Null is not a failure."""
+    return F.expr(S.not_2xx(S.ident(status)))
+
+
 def failed_responses(parsed: DataFrame) -> DataFrame:
     """Records whose status is below 200 or above 299 (a null status is not a failure)."""
-    return parsed.where(not_2xx(F.col("status_code")))
+    return parsed.where(not_2xx())
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
@@ -119,7 +129,7 @@ REPORT_COLUMNS = [
 def run_counts(parsed: DataFrame, runs: DataFrame, report: DataFrame) -> DataFrame:
     """Per run of ``runs``: records, failures, transport errors, unparsed bodies, report rows."""
     phase = F.col("phase")
-    failed = not_2xx(F.col("status_code"))
+    failed = not_2xx()
     per_run = parsed.groupBy("run_id").agg(
         F.count_if(phase == PRODUCTS).alias("n_product_records"),
         F.count_if(phase == ASSOCIATIONS).alias("n_association_records"),
@@ -166,9 +176,9 @@ def build_alerts(parsed: DataFrame, report: DataFrame, runs: DataFrame, routes:
                                F.col("run_id").cast("string"))).otherwise(path)
     joined = (counts.join(small_side(runs.select("run_id", "run_date")), "run_id")
               .join(small_side(routes), "kind"))
-    title = F.when(F.col("kind") == "validation",
-                   alert_title(F.col("title_prefix"), F.col("run_date"), F.col("item_count"))
-                   ).otherwise(alert_title(F.col("title_prefix"), F.col("run_date")))
+    title = F.expr(f"CASE WHEN kind = 'validation' "
+                   f"THEN {S.alert_title('title_prefix', 'run_date', 'item_count')} "
+                   f"ELSE {S.alert_title('title_prefix', 'run_date')} END")
     return joined.select(
         "run_id", "kind", title.alias("title"), "description", "status", "assignees",
         "folder", path.alias("attachment_path"), F.col("item_count").cast("bigint"))

@@ -75,11 +75,10 @@ class CatalogRun:
         rows = self.changed_rows
         sent = rows.select(
             F.col(KEY).alias("identifier"), "change_type",
-            docs.enabled_flag(F.col("InactiveItem")).alias("enabled"),
+            docs.enabled_column().alias("enabled"),
             docs.values_json(rows, attributes, self.base_url).alias("_values"))
         sent = sent.select("identifier", "change_type", "enabled",
-                           docs.document_text(F.col("identifier"), F.col("enabled"),
-                                              F.col("_values")).alias("document"))
+                           docs.document_text(values="_values").alias("document"))
         deletes = self.changes.where(F.col("change_type") == ch.DELETE).select(
             F.col(KEY).alias("identifier"), "change_type",
             F.lit(None).cast("boolean").alias("enabled"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skusync.functions import scalars as S
 from skusync.operators import changes as ch
 from skusync.operators import documents as docs
 from skusync.operators import extract as ex
@@ -133,23 +134,21 @@ def google_shopping_links(spark: SparkSession, root: str,
                           base_url: str = docs.DEFAULT_STORE_URL) -> DataFrame:
     """Shopping-feed link of each catalog item."""
     cat = extract_catalog(spark, root).select(KEY, "ProductUrl", "IsNewStyle").distinct()
-    return cat.select(KEY, docs.product_link(F.col("ProductUrl"), F.col("IsNewStyle"),
-                                             F.col(KEY), base_url).alias("google_link"))
+    return cat.selectExpr(KEY, S.product_link("ProductUrl", "IsNewStyle", KEY, base_url)
+                          + " AS google_link")
 
 
 def google_feed_export(spark: SparkSession, root: str,
                        base_url: str = docs.DEFAULT_STORE_URL) -> DataFrame:
     """Shopping-feed rows of enabled catalog items."""
-    cat = extract_catalog(spark, root).distinct().where(
-        docs.enabled_flag(F.col("InactiveItem")))
-    link = docs.product_link(F.col("ProductUrl"), F.col("IsNewStyle"), F.col(KEY), base_url)
-    b = docs.blank_to_null
-    return cat.select(
-        F.col(KEY).alias("identifier"), b(F.col("GoogleId")).alias("GoogleId"),
-        b(link).alias("google_link"), b(F.col("Title150")).alias("google_description"),
-        b(F.col("VendorAliasItemNo")).alias("google_mpn"),
-        b(F.col("GoogleProductCategory")).alias("google_product_category"),
-        b(F.col("GoogleProductType")).alias("google_product_type"))
+    cat = extract_catalog(spark, root).distinct().where(docs.enabled_column())
+    link = S.product_link("ProductUrl", "IsNewStyle", KEY, base_url)
+    b = S.blank_to_null
+    return cat.selectExpr(
+        f"{KEY} AS identifier", f"{b('GoogleId')} AS GoogleId", f"{b(link)} AS google_link",
+        f"{b('Title150')} AS google_description", f"{b('VendorAliasItemNo')} AS google_mpn",
+        f"{b('GoogleProductCategory')} AS google_product_category",
+        f"{b('GoogleProductType')} AS google_product_type")
 
 
 def google_top_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +275,7 @@ def failure_rate_by_line(spark: SparkSession, root: str) -> DataFrame:
     joined = parsed.join(lines, parsed["identifier"] == lines[KEY], "left")
     agg = joined.groupBy("run_id", "ProductLine").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_records"),
-        F.count_if(rs.not_2xx(F.col("status_code"))).cast("bigint").alias("n_failed"))
+        F.count_if(rs.not_2xx()).cast("bigint").alias("n_failed"))
     return agg.withColumn("fail_rate", F.col("n_failed") / F.col("n_records"))
 
 
@@ -284,7 +283,7 @@ def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Items whose last product upsert failed and that have not changed since."""
     run = CatalogRun.from_folder(spark, root)
     last = rs.last_product_status(_parsed(spark, root)).where(
-        rs.not_2xx(F.col("last_status_code")))
+        rs.not_2xx("last_status_code"))
     keys = run.catalog.select(KEY).distinct()
     out = (last.join(keys, last["identifier"] == keys[KEY], "inner")
            .join(run.changes.select(F.col(KEY).alias("_chg")),

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skusync.spec import TABLE_SCHEMAS
+
 SOURCE_TABLES = (
     "erp_item", "item_vendor", "item_warehouse", "product_line",
     "content_general", "content_google", "product_info",
@@ -18,8 +20,14 @@ SOURCE_TABLES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table stored as ``<root>/<name>.parquet`` (a file or a folder)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One table stored as ``<root>/<name>.parquet`` (a file or a folder).
+
+    Known tables are read with their declared schema.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: dict | None = None,

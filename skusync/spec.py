@@ -205,3 +205,50 @@ def validate_attributes(attributes, columns) -> None:
     names = [a.name for a in attributes]
     if len(set(names)) != len(names):
         raise ValueError("attribute names must be unique")
+
+
+# Column types of the source and log tables. Reading with a declared schema
+# skips footer sampling when a job is planned, and fails early on drift.
+_DECIMALS = {
+    "StandardUnitCost", "StandardUnitPrice", "SuggestedRetailPrice", "UDF_MAP_PRICE",
+    "ShipWeight", "UDF_PACK_QUANTITY", "UDF_LOWEST_PRICE", "UDF_GSA_PRICE",
+    "UDF_GSA_TEMP_PRICE", "UDF_AMAZON_VENDOR_DISCOUNT", "UDF_AMAZON_VENDOR_PRICE",
+    "MinimumOrderQty", "ReorderPointQty", "Length", "Width", "Height", "ShipLength",
+    "ShipWidth", "ShipHeight",
+}
+_DATES = {
+    "UDF_VENDOR_PRICE_DATE", "DateCreated", "UDF_GSA_PRICE_DATE", "UDF_GSA_TEMP_PRICE_DATE",
+    "UDF_AMAZON_VENDOR_PRICE_DATE", "DateUpdated",
+}
+
+
+def _column_type(name: str) -> str:
+    if name in _DECIMALS:
+        return "decimal(18,2)"
+    if name in _DATES:
+        return "date"
+    if name == "IsNewStyle":
+        return "boolean"
+    return "string"
+
+
+def _ddl(columns: list[str]) -> str:
+    return ", ".join(f"`{c}` {_column_type(c)}" for c in columns)
+
+
+TABLE_SCHEMAS = {
+    "erp_item": _ddl(ERP_ITEM_COLUMNS),
+    "item_vendor": _ddl(["ItemCode", "VendorNo", "VendorAliasItemNo"]),
+    "item_warehouse": _ddl(["ItemCode", "WarehouseCode", "MinimumOrderQty", "ReorderPointQty"]),
+    "product_line": _ddl(["ProductLine", "IsNewStyle"]),
+    "content_general": _ddl(["ItemCode", "ProductLine"] + GENERAL_COLUMNS),
+    "content_google": _ddl(["ItemCode"] + GOOGLE_COLUMNS),
+    "product_info": _ddl(["ItemCode"] + PRODUCT_INFO_COLUMNS),
+    "catalog_snapshot": _ddl(CATALOG_COLUMNS),
+    "pim_responses": ("response_id bigint, run_id bigint, phase string, batch_no int, "
+                      "received_at timestamp_ntz, body string, transport_error string"),
+    "sync_runs": ("run_id bigint, run_date date, started_at timestamp_ntz, "
+                  "ended_at timestamp_ntz, triggered_by string"),
+    "alert_routes": ("kind string, title_prefix string, description string, status string, "
+                     "assignees string, folder string"),
+}
