@@ -20,18 +20,15 @@ from skusync.spec import (
 
 MAIN_WAREHOUSE = "000"
 
-# Lookup tables with at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it is proven small; otherwise leave the join to the planner.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    lookup table and bounded for a table that has grown.
+def small_side(df: DataFrame) -> DataFrame:
+    """A lookup side of a join, left to the planner's size check.
+
+    Spark broadcasts a join side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution,
+    re-checks the real size after the shuffle map stage; a side that has
+    grown beyond the limit falls back to a sort-merge join. No hint is
+    forced, so the limit always applies.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
     return df
 
 
