@@ -106,13 +106,9 @@ def items_optional_vendor(item: DataFrame, vendor: DataFrame, warehouse: DataFra
     return joined.select(*ERP_CATALOG_COLUMNS)
 
 
-def product_content(general: DataFrame, product_line: DataFrame, google: DataFrame,
-                    info: DataFrame) -> DataFrame:
-    """One content row per general row and marketing row of its key.
-
-    The key comes from the marketing row, so a general row without one keeps
-    its place but has a null key (and cannot attach to an item).
-    """
+def _content_rows(general: DataFrame, product_line: DataFrame, google: DataFrame,
+                  info: DataFrame) -> DataFrame:
+    """Content rows keyed by the general row's key (``_g_key``) as well as ``ItemCode``."""
     g = general.select(F.col(KEY).alias("_g_key"), "ProductLine", *GENERAL_COLUMNS)
     line = small_side(product_line.select(
         F.col("ProductLine").alias("_line"), "IsNewStyle"))
@@ -121,13 +117,35 @@ def product_content(general: DataFrame, product_line: DataFrame, google: DataFra
     joined = (g.join(line, g["ProductLine"] == line["_line"], "left")
               .join(goo, g["_g_key"] == goo["_goo_key"], "left")
               .join(pi, g["_g_key"] == pi[KEY], "left"))
-    return joined.select(pi[KEY].alias(KEY), *CONTENT_COLUMNS)
+    return joined.select("_g_key", pi[KEY].alias(KEY), *CONTENT_COLUMNS)
+
+
+def product_content(general: DataFrame, product_line: DataFrame, google: DataFrame,
+                    info: DataFrame) -> DataFrame:
+    """One content row per general row and marketing row of its key.
+
+    The key comes from the marketing row, so a general row without one keeps
+    its place but has a null key (and cannot attach to an item).
+    """
+    return _content_rows(general, product_line, google, info).drop("_g_key")
 
 
 def enrich_catalog(erp: DataFrame, content: DataFrame) -> DataFrame:
-    """Left-join content to every ERP row on the item key (96 columns)."""
-    c = content.withColumnRenamed(KEY, "_c_key")
-    joined = erp.join(c, erp[KEY] == c["_c_key"], "left")
+    """Left-join content to every ERP row on the item key (96 columns).
+
+    ``content`` may carry ``_g_key``, the general row's key: where the
+    marketing key is set it equals ``_g_key``, so joining on ``_g_key`` (with
+    the marketing key not null) gives the same rows while reusing the
+    partitioning of the content joins, and the wide text columns are
+    shuffled once instead of twice.
+    """
+    if "_g_key" in content.columns:
+        c = content.withColumnRenamed(KEY, "_c_key")
+        cond = (erp[KEY] == c["_g_key"]) & c["_c_key"].isNotNull()
+    else:
+        c = content.withColumnRenamed(KEY, "_c_key")
+        cond = erp[KEY] == c["_c_key"]
+    joined = erp.join(c, cond, "left")
     return joined.select(*CATALOG_COLUMNS)
 
 
@@ -151,6 +169,6 @@ def extract_catalog(sources) -> DataFrame:
     item, vendor, warehouse = trimmed_erp(sources.erp_item, sources.item_vendor,
                                           sources.item_warehouse)
     erp = items_optional_vendor(item, vendor, warehouse)
-    content = product_content(sources.content_general, sources.product_line,
-                              sources.content_google, sources.product_info)
+    content = _content_rows(sources.content_general, sources.product_line,
+                            sources.content_google, sources.product_info)
     return enrich_catalog(erp, content)

@@ -156,10 +156,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     e = _cut(e)
     for _ in range(max_rounds):
         e = _cut(_small_star(_large_star(e)))
+        # Converged when every node has at most one parent and no parent has one:
+        # the edges then form stars centred on each component's smallest id.
         parents = e.select(F.col("v").alias("_p")).distinct()
-        nested = e.join(parents, e["u"] == parents["_p"], "left_semi").limit(1).count()
-        multi = e.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").limit(1).count()
-        if nested == 0 and multi == 0:
+        nested = e.join(parents, e["u"] == parents["_p"], "left_semi").select("u")
+        multi = e.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("u")
+        if nested.unionByName(multi).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")

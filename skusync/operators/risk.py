@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skusync.session import ensure_checkpoint_dir
 from skusync.spec import KEY
 
 # Shapes a GTIN may take: 8, 12, 13 or 14 digits.
@@ -77,12 +78,15 @@ def train_and_score(features: DataFrame, labels: DataFrame,
                     train_runs: tuple[int, int]) -> DataFrame:
     """Fit on items first seen in ``train_runs`` (inclusive); score every item."""
     lo, hi = train_runs
+    # Computed once, for both the fit and the scoring pass.
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint(eager=True)
     train = (features.join(labels, features[KEY] == labels["identifier"])
              .where(F.col("first_run").between(lo, hi)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-5,
                            regParam=0.01, elasticNetParam=0.0, standardization=False),
     ])
     model = pipeline.fit(train)

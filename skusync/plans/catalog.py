@@ -71,16 +71,17 @@ class CatalogRun:
         return docs.association_documents(self.changed_rows)
 
     def delta_documents(self, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
-        """Every change with the product document sent for it (deletes send none)."""
-        rows = self.changed_rows
+        """Every change with the product document sent for it (deletes send none).
+
+        One left join from the changes to the distinct current rows: a delete
+        has no current row and appears once with a null document, so the
+        change set is computed once for all three kinds.
+        """
+        rows = self.changes.join(self.catalog.distinct(), KEY, "left")
+        live = F.col("change_type") != ch.DELETE
         sent = rows.select(
             F.col(KEY).alias("identifier"), "change_type",
-            docs.enabled_column().alias("enabled"),
-            docs.values_json(rows, attributes, self.base_url).alias("_values"))
-        sent = sent.select("identifier", "change_type", "enabled",
-                           docs.document_text(values="_values").alias("document"))
-        deletes = self.changes.where(F.col("change_type") == ch.DELETE).select(
-            F.col(KEY).alias("identifier"), "change_type",
-            F.lit(None).cast("boolean").alias("enabled"),
-            F.lit(None).cast("string").alias("document"))
-        return sent.unionByName(deletes)
+            F.when(live, docs.enabled_column()).alias("enabled"),
+            F.when(live, docs.values_json(rows, attributes, self.base_url)).alias("_values"))
+        return sent.select("identifier", "change_type", "enabled",
+                           F.when(live, docs.document_text(values="_values")).alias("document"))

@@ -19,7 +19,7 @@ from skusync.operators import responses as rs
 from skusync.plans import sync
 from skusync.plans.catalog import CatalogRun
 from skusync.session import run_folder
-from skusync.sources.snapshots import write_snapshot
+from skusync.sources.snapshots import register_snapshot, write_snapshot
 from skusync.sources.tables import load_sources, read_table
 from skusync.spec import KEY
 
@@ -150,8 +150,8 @@ def sync_catalog_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole scheduled sync against the stored snapshot; returns its counts."""
     folder = run_folder(spark, "sync")
     state = f"{folder}/state"
-    # Seed the state folder with the stored snapshot as its current version.
-    write_snapshot(read_table(spark, root, "catalog_snapshot"), state, note="seed")
+    # The stored snapshot becomes the state's current version (committed in place).
+    register_snapshot(spark, state, f"{root.rstrip('/')}/catalog_snapshot.parquet", note="seed")
     run_id, run_date = _next_run(spark, root)
     result = sync.sync_catalog(load_sources(spark, root), state,
                                dl.OutboxTransport(f"{folder}/outbox"),

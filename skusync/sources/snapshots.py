@@ -57,6 +57,20 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(latest[1])
 
 
+def _commit(spark: SparkSession, root: str, path: str, note: str) -> int:
+    latest = latest_snapshot_version(spark, root)
+    version = 1 if latest is None else latest[0] + 1
+    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
+    (spark.createDataFrame([(version, path, stamp, note)], _LOG_SCHEMA)
+     .coalesce(1).write.mode("append").json(_log_path(root)))
+    return version
+
+
+def register_snapshot(spark: SparkSession, root: str, path: str, note: str = "") -> int:
+    """Commit an existing catalog folder as the next version, without copying it."""
+    return _commit(spark, root, path, note)
+
+
 def write_snapshot(catalog: DataFrame, root: str, note: str = "") -> int:
     """Write the catalog as the next version and commit it; returns the version."""
     spark = catalog.sparkSession
@@ -65,7 +79,4 @@ def write_snapshot(catalog: DataFrame, root: str, note: str = "") -> int:
     path = f"{root.rstrip('/')}/version={version}"
     cols = [c for c in CATALOG_COLUMNS if c in catalog.columns] or catalog.columns
     catalog.select(*cols).write.mode("errorifexists").parquet(path)
-    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    (spark.createDataFrame([(version, path, stamp, note)], _LOG_SCHEMA)
-     .coalesce(1).write.mode("append").json(_log_path(root)))
-    return version
+    return _commit(spark, root, path, note)
