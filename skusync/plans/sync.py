@@ -111,8 +111,7 @@ def report_run(responses: DataFrame, runs: DataFrame, routes: DataFrame,
         # Dead letters keep the identifier of each unsent item for a resend.
         dead_rows = responses.where(F.col("transport_error").isNotNull())
         out["dead_letters"] = _write(dead_rows, dead_path, "run_id")
-    if not report.isEmpty():
-        write_error_report(report, report_path)
+    if write_error_report(report, report_path):
         out["error_report"] = report
     alerts = rs.build_alerts(parsed, report, runs, routes,
                              {"product_transport": dead_path,
@@ -160,9 +159,10 @@ def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: Da
         runs = spark.createDataFrame([(settings.run_id, settings.run_date)],
                                      "run_id bigint, run_date date")
         responses = send_phases(product_docs, association_docs, transport, settings, folder)
-        result.n_product_documents = responses.where(F.col("phase") == rs.PRODUCTS).count()
-        result.n_association_documents = responses.where(
-            F.col("phase") == rs.ASSOCIATIONS).count()
+        sent = {r["phase"]: r["n"] for r in
+                responses.groupBy("phase").agg(F.count(F.lit(1)).alias("n")).collect()}
+        result.n_product_documents = sent.get(rs.PRODUCTS, 0)
+        result.n_association_documents = sent.get(rs.ASSOCIATIONS, 0)
         reports = report_run(responses, runs, routes, folder)
         result.transport_failed = "dead_letters" in reports
         result.outputs.update({k: folder for k in reports})
