@@ -159,8 +159,17 @@ def filter_sellable(item: DataFrame) -> DataFrame:
     return item.where(cond)
 
 
-def trimmed_erp(item: DataFrame, vendor: DataFrame, warehouse: DataFrame):
-    """The three ERP tables with trailing spaces removed from their text."""
+def trimmed_erp(item: DataFrame, vendor: DataFrame, warehouse: DataFrame,
+                warehouse_code: str | None = MAIN_WAREHOUSE):
+    """The three ERP tables with trailing spaces removed from their text.
+
+    With ``warehouse_code``, warehouse rows are first narrowed to codes that
+    start with it: the exact match is on the trimmed code, which the Parquet
+    reader cannot evaluate, but the prefix test reaches the scan as a pushed
+    filter and skips the other warehouses' rows and row groups.
+    """
+    if warehouse_code is not None:
+        warehouse = warehouse.where(F.col("WarehouseCode").startswith(warehouse_code))
     return trim_strings(item), trim_strings(vendor), trim_strings(warehouse)
 
 

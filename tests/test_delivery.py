@@ -126,3 +126,23 @@ def test_first_run_without_snapshot_inserts_everything(spark, tiny):
     result, _ = run_sync(spark, tiny, AcceptAll(), state)
     assert result.n_update == 0 and result.n_delete == 0 and result.n_insert > 0
     assert result.snapshot_version == 1
+
+
+def test_invalid_text_quarantines_the_run(spark, tiny):
+    from dataclasses import replace
+
+    from skusync.plans.sync import QuarantinedRun
+
+    sources = load_sources(spark, tiny)
+    # Made-up corruption: one title becomes a byte sequence that is not UTF-8.
+    bad_info = sources.product_info.withColumn(
+        "Title70", F.when(F.col("ItemCode") == F.lit(sources.product_info.first()["ItemCode"]),
+                          F.unhex(F.lit("C328")).cast("string")).otherwise(F.col("Title70")))
+    state = seeded_state(spark, tiny)
+    out = folder(spark, "quarantine")
+    with pytest.raises(QuarantinedRun):
+        sync.sync_catalog(replace(sources, product_info=bad_info), state, AcceptAll(),
+                          read_table(spark, tiny, "alert_routes"),
+                          sync.SyncSettings(run_id=41, run_date=dt.date(2026, 10, 11)), out)
+    assert spark.read.parquet(f"{out}/quarantine").count() >= 1
+    assert latest_snapshot_version(spark, state)[0] == 1
