@@ -80,7 +80,7 @@ def reconcile_sync_errors(spark: SparkSession, root: str) -> DataFrame:
     report = rs.reconcile_errors(rs.failed_responses(parsed))
     report.write.partitionBy("run_id").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report").select(
-        "run_id", *rs.REPORT_COLUMNS)
+        F.col("run_id").cast("bigint").alias("run_id"), *rs.REPORT_COLUMNS)
 
 
 def dead_letter_transport_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,8 @@ def dead_letter_transport_failures(spark: SparkSession, root: str) -> DataFrame:
     dead = rs.dead_letters(rs.parse_responses(read_table(spark, root, "pim_responses")))
     dead.write.partitionBy("run_id", "phase").parquet(f"{folder}/dead_letters")
     return spark.read.parquet(f"{folder}/dead_letters").select(
-        "response_id", "run_id", "phase", "batch_no", "received_at", "transport_error")
+        "response_id", F.col("run_id").cast("bigint").alias("run_id"), "phase", "batch_no",
+        "received_at", "transport_error")
 
 
 def raise_sync_alerts(spark: SparkSession, root: str) -> DataFrame:
