@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skusync.llm.bpe import encode_documents
+from skusync.llm.exact_dedup import exact_duplicates
 from skusync.llm.packing import pack_documents
+from skusync.llm.simhash import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +33,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), decoded=True)
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which copy of its text stays."""
+    return exact_duplicates(table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and its group of near copies."""
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=3, most_bits=2).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
