@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skusync.llm.bpe import encode_documents
 from skusync.llm.exact_dedup import exact_duplicates
 from skusync.llm.packing import pack_documents
+from skusync.llm.quality import quality_scores
 from skusync.llm.simhash import near_duplicates
 
 
@@ -45,3 +46,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its SimHash fingerprint and its group of near copies."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=3, most_bits=2).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+#: Documents that score less are taken for low quality.
+LEAST_QUALITY = 0.3
+
+
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``folds`` parts that its id is dealt into."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds == fold
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    labels = table(spark, folder, "labels").where(~in_fold("doc_id", 5, 0))
+    scores = quality_scores(table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
