@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from skusync.llm.exact_dedup import exact_duplicates
 from skusync.llm.packing import pack_documents
 from skusync.llm.quality import quality_scores
 from skusync.llm.simhash import near_duplicates
+from skusync.llm.suffix_dedup import mark_repeats, without_stretches
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +67,19 @@ def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality_scores(table(spark, folder, "documents"), labels)
     return scores.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score",
                          (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, with a digest of what is left."""
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, stretches in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "repeats"))):
+                whole = (text or "").encode()
+                kept, runs = without_stretches(whole, stretches)
+                rows.append((doc_id, len(whole), len(whole) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return mark_repeats(table(spark, folder, "documents")).select("doc_id", "text", "repeats").mapInArrow(
+        digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
