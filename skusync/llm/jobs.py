@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from skusync.llm.bpe import encode_documents
 from skusync.llm.exact_dedup import exact_duplicates
+from skusync.llm.language import fit_language_filters, identify_languages
 from skusync.llm.packing import pack_documents
+from skusync.llm.pages import extract_main_text
 from skusync.llm.quality import quality_scores
 from skusync.llm.simhash import near_duplicates
 from skusync.llm.suffix_dedup import mark_repeats, without_stretches
@@ -83,3 +85,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
     return mark_repeats(table(spark, folder, "documents")).select("doc_id", "text", "repeats").mapInArrow(
         digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned outside the held-out fold."""
+    documents = table(spark, folder, "documents")
+    filters = fit_language_filters(documents.where(~in_fold("doc_id", 3, 1)))
+    return identify_languages(documents, filters).select(
+        "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
