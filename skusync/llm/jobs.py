@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skusync.llm.bpe import encode_documents
 from skusync.llm.exact_dedup import exact_duplicates
 from skusync.llm.language import fit_language_filters, identify_languages
+from skusync.llm.neighbours import nearest_neighbours
 from skusync.llm.packing import pack_documents
 from skusync.llm.pages import extract_main_text
 from skusync.llm.quality import quality_scores
@@ -98,3 +99,9 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    embeddings = table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), neighbours=20)
