@@ -146,7 +146,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, neighbours: in
     lengths = [len(v) for v in sample]
     size = max(set(lengths), key=lengths.count, default=0)
     usable = usable.where(F.size("embedding") == size)
-    points = np.array([v for v in sample if len(v) == size]).reshape(-1, size)
+    points = np.array([v for v in sample if len(v) == size]).reshape(lengths.count(size), size)
     tree = KMeansTree.fit(points) if len(points) else KMeansTree(np.zeros((1, size)), [[]])
     if len(points) > 1:
         tree.calibrate(points, neighbours, recall)
