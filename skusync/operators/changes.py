@@ -85,11 +85,16 @@ def single_rows(df: DataFrame, columns: list[str], key: str = KEY, prefix: str =
     return agg.where(F.col("_dmin") == F.col("_dmax")).drop("_dmin", "_dmax")
 
 
-def price_changes(current: DataFrame, previous: DataFrame, price_columns: list[str],
-                  key: str = KEY) -> DataFrame:
-    """Per key in both sides (one distinct row each), the prices that changed."""
-    cur = single_rows(current, price_columns, key, "new_")
-    prev = single_rows(conform_columns(previous, CATALOG_COLUMNS, like=current),
+def updated_rows(rows: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
+    """The rows of updated keys; only these can differ between the two sides."""
+    return rows.join(changes.where(F.col("change_type") == UPDATE).select(key), key, "left_semi")
+
+
+def price_changes(current: DataFrame, previous: DataFrame, changes: DataFrame,
+                  price_columns: list[str], key: str = KEY) -> DataFrame:
+    """Per updated key with one distinct row on each side, the prices that changed."""
+    cur = single_rows(updated_rows(current, changes, key), price_columns, key, "new_")
+    prev = single_rows(updated_rows(conform_columns(previous, CATALOG_COLUMNS, like=current), changes, key),
                        price_columns, key, "old_")
     both = cur.join(prev, key, "inner")
     entries = F.array(*[
@@ -107,11 +112,10 @@ def changed_columns(current: DataFrame, previous: DataFrame, changes: DataFrame,
                     key: str = KEY) -> DataFrame:
     """For updated keys with one distinct row per side, the columns whose values changed."""
     compare = [c for c in CATALOG_COLUMNS if c != key and c in current.columns]
-    cur = single_rows(current, compare, key, "n_")
-    prev = single_rows(conform_columns(previous, CATALOG_COLUMNS, like=current),
+    cur = single_rows(updated_rows(current, changes, key), compare, key, "n_")
+    prev = single_rows(updated_rows(conform_columns(previous, CATALOG_COLUMNS, like=current), changes, key),
                        compare, key, "o_")
-    updates = changes.where(F.col("change_type") == UPDATE).select(key)
-    both = updates.join(cur, key).join(prev, key)
+    both = cur.join(prev, key)
     names = ", ".join(f"CASE WHEN NOT ({ident('n_' + c)} <=> {ident('o_' + c)}) THEN '{c}' END"
                       for c in compare)
     return both.select(key, F.expr(f"explode(filter(array({names}), n -> n IS NOT NULL))")

@@ -22,7 +22,7 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SINK_SCHEMA = ("phase string, partition_id int, batch_no int, line_no int, identifier string, "
@@ -153,12 +153,24 @@ def deliver(lines: DataFrame, phase: str, transport: Transport, run_id: int,
         docs = docs.repartition(parallelism, "identifier")
     sent = docs.mapInPandas(_send_partition(phase, transport, batch_size), SINK_SCHEMA)
     return sent.select(
-        F.xxhash64(F.lit(run_id), "phase", "partition_id", "batch_no", "line_no")
-        .alias("response_id"),
+        response_id(run_id, phase, batch_size).alias("response_id"),
         F.lit(run_id).cast("bigint").alias("run_id"), "phase", "partition_id", "batch_no",
         "received_at", "body", "transport_error", "identifier")
 
 
+def response_id(run_id: int, phase: str, batch_size: int) -> Column:
+    """A number for each line sent: run (19 bits), phase (1), task (16) and line in the task (27).
+
+    Unlike a hash it can't give two lines the same number, which readers of the log take for
+    copies of one response.
+    """
+    line = F.col("batch_no") * F.lit(batch_size).cast("bigint") + F.col("line_no")
+    task = F.col("partition_id").cast("bigint")
+    number = F.lit(run_id * 2 + (phase != "products")).cast("bigint") * (1 << 43) + task * (1 << 27) + line
+    fits = (task < 1 << 16) & (line < 1 << 27)
+    return F.when(fits, number).otherwise(F.raise_error(F.lit("too many tasks or lines in one delivery")))
+
+
 def product_lines(documents: DataFrame) -> DataFrame:
     """(identifier, line) JSON lines of product documents (identifier, enabled, values_json)."""
     from skusync.operators.documents import document_text
@@ -171,19 +183,3 @@ def association_lines(documents: DataFrame) -> DataFrame:
     from skusync.operators.documents import association_text
 
     return documents.select("identifier", association_text(documents).alias("line"))
-
-
-def apply_upserts(target: DataFrame, patches: DataFrame, key: str = "identifier") -> DataFrame:
-    """Create unknown keys and patch known ones: a sent value replaces, an unsent one stays."""
-    value_cols = [c for c in patches.columns if c != key]
-    t = target.alias("t")
-    p = patches.alias("p")
-    joined = t.join(p, F.col(f"t.{key}") == F.col(f"p.{key}"), "full")
-    cols = [F.coalesce(F.col(f"p.{key}"), F.col(f"t.{key}")).alias(key)]
-    for c in value_cols:
-        if c in target.columns:
-            cols.append(F.coalesce(F.col(f"p.{c}"), F.col(f"t.{c}")).alias(c))
-        else:
-            cols.append(F.col(f"p.{c}").alias(c))
-    cols += [F.col(f"t.{c}") for c in target.columns if c != key and c not in value_cols]
-    return joined.select(*cols)

@@ -102,6 +102,22 @@ def product_documents(rows: DataFrame, attributes=PRODUCT_ATTRIBUTES,
         values_json(rows, attributes, base_url).alias("values_json"))
 
 
+#: What is sent for items that have left the catalog.
+ON_DELETE = ("skip", "disable", "resend")
+
+
+def removed_documents(changes: DataFrame, snapshot: DataFrame, choice: str,
+                      attributes=PRODUCT_ATTRIBUTES, base_url: str = DEFAULT_STORE_URL) -> DataFrame:
+    """Product documents for deleted items: none, one that disables the item, or its old values."""
+    if choice not in ON_DELETE:
+        raise ValueError(f"on_delete must be one of {', '.join(ON_DELETE)}")
+    deleted = changes.where("change_type = 'delete'").select(KEY)
+    if choice == "resend":
+        return product_documents(snapshot.join(deleted, KEY, "left_semi").distinct(), attributes, base_url)
+    disabled = deleted.select(F.col(KEY).alias("identifier"), F.lit(False).alias("enabled"), F.lit("{}").alias("values_json"))
+    return disabled if choice == "disable" else disabled.limit(0)
+
+
 def document_text(identifier: str = "identifier", enabled: str = "enabled",
                   values: str = "values_json") -> Column:
     """The whole product document ``{identifier, enabled, values}`` as JSON text."""
@@ -111,11 +127,14 @@ def document_text(identifier: str = "identifier", enabled: str = "enabled",
                   f"',\"values\":', {S.ident(values)}, '}}')")
 
 
+def association_columns() -> list[Column]:
+    """The SKU arrays related, accessory and mainUnit of a catalog row."""
+    return [F.expr(S.sku_list(S.ident(src))).alias(kind) for kind, src in ASSOCIATION_SOURCES.items()]
+
+
 def association_documents(rows: DataFrame, key: str = KEY) -> DataFrame:
     """(identifier, related, accessory, mainUnit) SKU arrays for each catalog row."""
-    return rows.selectExpr(f"{S.ident(key)} AS identifier",
-                           *[f"{S.sku_list(S.ident(src))} AS {S.ident(kind)}"
-                             for kind, src in ASSOCIATION_SOURCES.items()])
+    return rows.select(F.col(key).alias("identifier"), *association_columns())
 
 
 def association_text(docs: DataFrame) -> Column:

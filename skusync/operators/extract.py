@@ -1,9 +1,11 @@
 """Extraction: ERP items with their vendor and warehouse rows, content, catalog.
 
 All joins are equi-joins on ``ItemCode`` (plus the vendor number for the
-vendor row), so Spark hash-partitions every side on the key and keeps that
-partitioning through the chain of joins. Only the fixed-size product-line
-table is broadcast, and only after its size is checked.
+vendor row). Items join their warehouse row first, on the key alone; with
+``spark.sql.requireAllClusterKeysForCoPartition`` off, as the session helper
+sets it, that partitioning serves the vendor join too, so item rows are
+shuffled once. No side is forced into a broadcast: Spark checks the size of
+each and broadcasts only those under its limit.
 """
 
 from __future__ import annotations
@@ -20,17 +22,6 @@ from skusync.spec import (
 
 MAIN_WAREHOUSE = "000"
 
-def small_side(df: DataFrame) -> DataFrame:
-    """A lookup side of a join, left to the planner's size check.
-
-    Spark broadcasts a join side whose estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution,
-    re-checks the real size after the shuffle map stage; a side that has
-    grown beyond the limit falls back to a sort-merge join. No hint is
-    forced, so the limit always applies.
-    """
-    return df
-
 
 def trim_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Strip trailing U+0020 spaces from every string column, as the ERP driver does.
@@ -70,9 +61,8 @@ def items_with_vendor(item: DataFrame, vendor: DataFrame, warehouse: DataFrame,
     item key instead of landing in one.
     """
     v = vendor.select(F.col(KEY).alias("_v_key"), "VendorNo", "VendorAliasItemNo")
-    joined = (item.join(v, (item[KEY] == v["_v_key"])
-                        & (item["PrimaryVendorNo"] == v["VendorNo"]), "inner")
-              .join(_warehouse_side(warehouse, code), KEY, "inner"))
+    joined = item.join(_warehouse_side(warehouse, code), KEY, "inner").join(
+        v, (F.col(KEY) == F.col("_v_key")) & (F.col("PrimaryVendorNo") == F.col("VendorNo")), "inner")
     return joined.select(*ERP_CATALOG_COLUMNS)
 
 
@@ -99,10 +89,9 @@ def items_optional_vendor(item: DataFrame, vendor: DataFrame, warehouse: DataFra
     who have none, without a disjunctive join condition or a second scan.
     """
     v = vendor.select(F.col(KEY).alias("_v_key"), "VendorNo", "VendorAliasItemNo")
-    joined = (item.join(v, (item[KEY] == v["_v_key"])
-                        & (item["PrimaryVendorNo"] == v["VendorNo"]), "left")
-              .where(F.col("PrimaryVendorNo").isNull() | F.col("_v_key").isNotNull())
-              .join(_warehouse_side(warehouse, code), KEY, "inner"))
+    joined = (item.join(_warehouse_side(warehouse, code), KEY, "inner")
+              .join(v, (F.col(KEY) == F.col("_v_key")) & (F.col("PrimaryVendorNo") == F.col("VendorNo")), "left")
+              .where(F.col("PrimaryVendorNo").isNull() | F.col("_v_key").isNotNull()))
     return joined.select(*ERP_CATALOG_COLUMNS)
 
 
@@ -110,8 +99,7 @@ def _content_rows(general: DataFrame, product_line: DataFrame, google: DataFrame
                   info: DataFrame) -> DataFrame:
     """Content rows keyed by the general row's key (``_g_key``) as well as ``ItemCode``."""
     g = general.select(F.col(KEY).alias("_g_key"), "ProductLine", *GENERAL_COLUMNS)
-    line = small_side(product_line.select(
-        F.col("ProductLine").alias("_line"), "IsNewStyle"))
+    line = product_line.select(F.col("ProductLine").alias("_line"), "IsNewStyle")
     goo = google.select(F.col(KEY).alias("_goo_key"), *GOOGLE_COLUMNS)
     pi = info.select(*([KEY] + PRODUCT_INFO_COLUMNS))
     joined = (g.join(line, g["ProductLine"] == line["_line"], "left")

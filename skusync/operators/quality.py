@@ -68,9 +68,13 @@ def google_top_categories(google: DataFrame) -> DataFrame:
 
 
 def association_edges(info: DataFrame) -> DataFrame:
-    """One row per listed target of the related, accessory and main-unit SKU lists."""
+    """One row per listed target of the related, accessory and main-unit SKU lists.
+
+    Repeated rows count once; rows that differ in any column are different rows, so the
+    whole row's digest takes part in the comparison.
+    """
     rows = info.where(F.col(KEY).isNotNull()).select(
-        KEY, *ASSOCIATION_SOURCES.values()).distinct()
+        KEY, *ASSOCIATION_SOURCES.values(), row_digest(info.columns).alias("_d")).distinct()
     lists = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(src).alias("_list"))
                       for kind, src in ASSOCIATION_SOURCES.items()])
     per_kind = rows.select(KEY, F.inline(lists)).where(

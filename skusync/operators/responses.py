@@ -8,11 +8,10 @@ expects, so a string "422" or a decimal 422.0 never passes as a status code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skusync.functions import scalars as S
-from skusync.operators.extract import small_side
 
 PRODUCTS, ASSOCIATIONS = "products", "associations"
 
@@ -20,11 +19,8 @@ PARSED_COLUMNS = [
     "response_id", "run_id", "phase", "batch_no", "received_at", "identifier",
     "status_code", "message", "raw", "transport_error", "parsed",
 ]
-
-
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per response_id (copies combine map-side before the shuffle)."""
-    return raw.dropDuplicates(["response_id"])
+PARSED_SCHEMA = ("response_id bigint, run_id bigint, phase string, batch_no int, received_at timestamp_ntz, "
+                 "identifier string, status_code int, message string, raw string, transport_error string, parsed boolean")
 
 
 def _field(variant_col: str, name: str, kind: str) -> Column:
@@ -39,19 +35,33 @@ def _field(variant_col: str, name: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def parse_responses(raw: DataFrame) -> DataFrame:
+def parse_responses(raw: DataFrame, keep: Column | str | None = None) -> DataFrame:
     """Typed response table keeping the raw text, one row per response_id.
 
+    ``keep`` selects records before copies are removed, so its conditions on stored
+    columns reach the scan and only what is wanted is shuffled. Copies are identical,
+    so this changes no result.
+
     ``parsed`` is true exactly when the body is a JSON object; ``json_valid``
     (kept for counting) is true when the body is any valid JSON value.
     ``errors`` holds the parsed ``errors`` array elements as (property, message).
     """
-    return parse_bodies(distinct_records(raw))
+    parsed = parse_bodies(raw)
+    if keep is not None:
+        parsed = parsed.where(keep)
+    return parsed.dropDuplicates(["response_id"])
 
 
 def parse_bodies(records: DataFrame) -> DataFrame:
-    """``parse_responses`` without the de-duplication (for already distinct records)."""
-    recs = records.withColumn("_v", F.expr("try_parse_json(body)"))
+    """``parse_responses`` without the de-duplication (for already distinct records).
+
+    The JSON parser stops after the first value, so text behind it is found by parsing the
+    body inside an array and an object too. An object that repeats a key is valid.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    recs = records.withColumn("_v", F.expr(
+        "CASE WHEN try_parse_json(concat('[', body, ']')) IS NOT NULL "
+        "AND try_parse_json(concat('{\"v\":', body, '}')) IS NOT NULL THEN try_parse_json(body) END"))
     is_object = F.expr("coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false)")
     errors = F.expr(
         "CASE WHEN startswith(schema_of_variant(_v:errors), 'ARRAY') THEN "
@@ -78,7 +88,7 @@ def parsed_view(parsed: DataFrame) -> DataFrame:
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Records whose body is null or not a JSON object."""
-    return parsed.where(F.col("raw").isNull() | ~F.col("parsed"))
+    return parsed.where(~F.col("parsed"))
 
 
 def not_2xx(status: str = "status_code") -> Column:
@@ -101,8 +111,15 @@ def reconcile_errors(failed: DataFrame) -> DataFrame:
     """Per run, failed product and association responses side by side.
 
     A full outer join on (run_id, identifier): one row per matching pair and
-    one per unmatched record; null identifiers never match.
+    one per unmatched record. Null identifiers never match; they are kept out of the
+    join, where all of a run's would meet in one task.
     """
+    named, unnamed = failed.where("identifier IS NOT NULL"), failed.where("identifier IS NULL")
+    status = {PRODUCTS: "data", ASSOCIATIONS: "associations"}
+    alone = unnamed.where(F.col("phase").isin(*status)).select("run_id", "identifier", *[
+        F.when(F.col("phase") == phase, F.col(column)).alias(f"{column}_{name}_sync_error")
+        for phase, name in status.items() for column in ("status_code", "message")])
+    failed = named
     prod = failed.where(F.col("phase") == PRODUCTS).select(
         F.col("run_id").alias("_pr"), F.col("identifier").alias("_pi"),
         F.col("status_code").alias("status_code_data_sync_error"),
@@ -117,7 +134,7 @@ def reconcile_errors(failed: DataFrame) -> DataFrame:
         F.coalesce("_pr", "_ar").alias("run_id"),
         F.coalesce("_pi", "_ai").alias("identifier"),
         "status_code_data_sync_error", "message_data_sync_error",
-        "status_code_associations_sync_error", "message_associations_sync_error")
+        "status_code_associations_sync_error", "message_associations_sync_error").unionByName(alone)
 
 
 REPORT_COLUMNS = [
@@ -136,7 +153,7 @@ def run_counts(parsed: DataFrame, runs: DataFrame, report: DataFrame) -> DataFra
         F.count_if((phase == PRODUCTS) & failed).alias("n_product_failed"),
         F.count_if((phase == ASSOCIATIONS) & failed).alias("n_association_failed"),
         F.count_if(F.col("transport_error").isNotNull()).alias("n_transport_errors"),
-        F.count_if(F.col("raw").isNull() | ~F.col("json_valid")).alias("n_unparsed"))
+        F.count_if(~F.col("json_valid")).alias("n_unparsed"))
     rep = report.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_report_rows"))
     counts = ["n_product_records", "n_association_records", "n_product_failed",
               "n_association_failed", "n_transport_errors", "n_unparsed", "n_report_rows"]
@@ -154,7 +171,8 @@ def build_alerts(parsed: DataFrame, report: DataFrame, runs: DataFrame, routes:
 
     Transport alerts count a phase's records that failed in transport;
     the validation alert counts the run's error-report rows and shows the
-    count in its title. ``attachments`` maps a kind to a path prefix; the
+    count in its title. A kind without a route keeps its alert, titled with its date only.
+    ``attachments`` maps a kind to a path prefix; the
     run id is appended so each alert names its own file.
     """
     transport = (parsed.where(F.col("transport_error").isNotNull())
@@ -174,8 +192,9 @@ def build_alerts(parsed: DataFrame, report: DataFrame, runs: DataFrame, routes:
         path = F.when(F.col("kind") == kind,
                       F.concat(F.lit(prefix.rstrip("/") + "/run_id="),
                                F.col("run_id").cast("string"))).otherwise(path)
-    joined = (counts.join(small_side(runs.select("run_id", "run_date")), "run_id")
-              .join(small_side(routes), "kind"))
+    # An alert without a route is still raised, with nobody assigned.
+    joined = counts.join(runs.select("run_id", "run_date"), "run_id").join(routes, "kind", "left")
+    joined = joined.withColumn("title_prefix", F.coalesce("title_prefix", F.lit("")))
     title = F.expr(f"CASE WHEN kind = 'validation' "
                    f"THEN {S.alert_title('title_prefix', 'run_date', 'item_count')} "
                    f"ELSE {S.alert_title('title_prefix', 'run_date')} END")
@@ -186,13 +205,11 @@ def build_alerts(parsed: DataFrame, report: DataFrame, runs: DataFrame, routes:
 
 def late_responses(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Records received after their run ended, with whole minutes late (rounded down)."""
-    recs = distinct_records(raw.select("response_id", "run_id", "phase", "received_at"))
-    joined = recs.join(small_side(runs.select("run_id", "ended_at")), "run_id")
-    late = joined.where(F.col("received_at") > F.col("ended_at"))
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - \
-        F.unix_micros(F.col("ended_at").cast("timestamp"))
-    return late.select("response_id", "run_id", "phase",
-                       F.floor(micros / F.lit(60_000_000)).cast("bigint").alias("minutes_late"))
+    joined = raw.select("response_id", "run_id", "phase", "received_at").join(runs.select("run_id", "ended_at"), "run_id")
+    late = joined.where(F.col("received_at") > F.col("ended_at")).dropDuplicates(["response_id"])
+    # An interval of stored times has no time zone, so a clock change adds nothing.
+    minutes = F.expr("CAST(CAST(received_at - ended_at AS INTERVAL MINUTE) AS BIGINT)")
+    return late.select("response_id", "run_id", "phase", minutes.alias("minutes_late"))
 
 
 def repeat_failures(failed: DataFrame, min_runs: int = 3) -> DataFrame:
@@ -208,14 +225,13 @@ def repeat_failures(failed: DataFrame, min_runs: int = 3) -> DataFrame:
         F.col("last_status_code").cast("int"))
 
 
-def last_product_status(parsed: DataFrame) -> DataFrame:
-    """Each identifier's last product record with a known status (largest run, then id)."""
-    known = parsed.where((F.col("phase") == PRODUCTS) & F.col("status_code").isNotNull()
-                         & F.col("identifier").isNotNull())
-    last = known.groupBy("identifier").agg(
+def last_status(parsed: DataFrame, *by: str) -> DataFrame:
+    """Each identifier's last record with a known status (largest run, then id), per ``by`` if given."""
+    known = parsed.where(F.col("status_code").isNotNull() & F.col("identifier").isNotNull())
+    last = known.groupBy("identifier", *by).agg(
         F.max_by(F.struct("run_id", "status_code"), F.struct("run_id", "response_id"))
         .alias("_last"))
-    return last.select("identifier", F.col("_last.run_id").alias("last_run_id"),
+    return last.select("identifier", *by, F.col("_last.run_id").alias("last_run_id"),
                        F.col("_last.status_code").alias("last_status_code"))
 
 
@@ -236,3 +252,27 @@ def acknowledged(parsed: DataFrame, run_id: int) -> DataFrame:
                       & F.col("status_code").between(200, 299)
                       & F.col("identifier").isNotNull())
     return ok.select("identifier", "phase").distinct()
+
+
+def failure_history(known: DataFrame, runs: DataFrame) -> DataFrame:
+    """Failed items per run, with the run since which each has kept failing.
+
+    ``known`` holds records with an identifier and a status. An item recovers in a run
+    where it has such records and none failed; that ends its streak. The window covers
+    one row per run of an item, so no group outgrows the number of runs.
+    """
+    failed = not_2xx()
+    per_run = known.where(F.col("phase").isin(PRODUCTS, ASSOCIATIONS)).groupBy("identifier", "run_id").agg(
+        F.max(failed & (F.col("phase") == PRODUCTS)).alias("products_failed"),
+        F.max(failed & (F.col("phase") == ASSOCIATIONS)).alias("associations_failed"))
+    per_run = per_run.withColumn("_failed", F.col("products_failed") | F.col("associations_failed"))
+    so_far = Window.partitionBy("identifier").orderBy("run_id")
+    streak = per_run.withColumn("_streak", F.count_if(~F.col("_failed")).over(so_far)).where("_failed")
+    in_streak = Window.partitionBy("identifier", "_streak").orderBy("run_id")
+    dates = runs.select("run_id", "run_date")
+    since = dates.select(F.col("run_id").alias("failing_since_run_id"), F.col("run_date").alias("_since"))
+    return (streak.withColumn("failing_since_run_id", F.min("run_id").over(in_streak))
+            .withColumn("n_failed_runs", F.count("*").over(in_streak))
+            .join(dates, "run_id", "left").join(since, "failing_since_run_id", "left")
+            .select("run_id", "identifier", "products_failed", "associations_failed", "failing_since_run_id",
+                    "n_failed_runs", F.date_diff("run_date", "_since").alias("days_failing")))

@@ -72,7 +72,9 @@ def near_duplicates(df: DataFrame, key: str, text: str, threshold: float = 0.8,
     pairs = scored.unionByName(same)
     ma = members.select(F.col(key).alias("item_a"), F.col("set_id").alias("set_a"))
     mb = members.select(F.col(key).alias("item_b"), F.col("set_id").alias("set_b"))
+    # Within one set each pair would come twice, and every item with itself.
     both_ways = (pairs.join(ma, "set_a").join(mb, "set_b")
+                 .where((F.col("set_a") != F.col("set_b")) | (F.col("item_a") < F.col("item_b")))
                  .select(F.least("item_a", "item_b").alias("item_a"),
                          F.greatest("item_a", "item_b").alias("item_b"), "similarity")
                  .where(F.col("item_a") != F.col("item_b")))

@@ -1,8 +1,9 @@
 """Catalog-level plans: extract, diff and shape, as one lazy DataFrame plan each.
 
 ``CatalogRun`` bundles the inputs of one sync (sources and previous
-snapshot) and derives everything else from them lazily, so each report
-reuses the same sub-plans and Spark can share their exchanges.
+snapshot) and derives everything else from them. Most plans read the catalog
+more than once, to compare it and to send it, so it is extracted and stored
+once per run; changes are then a filter on stored rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from skusync.operators import changes as ch
 from skusync.operators import documents as docs
 from skusync.operators.extract import extract_catalog, trim_strings
+from skusync.session import run_folder
 from skusync.sources.tables import CatalogSources, load_sources, read_table
 from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
 
@@ -27,12 +29,13 @@ class CatalogRun:
     sources: CatalogSources
     previous: DataFrame | None
     base_url: str = docs.DEFAULT_STORE_URL
+    stored: bool = True
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, *, with_snapshot: bool = True,
-                    base_url: str = docs.DEFAULT_STORE_URL) -> "CatalogRun":
+                    base_url: str = docs.DEFAULT_STORE_URL, stored: bool = True) -> "CatalogRun":
         previous = read_table(spark, root, "catalog_snapshot") if with_snapshot else None
-        return cls(load_sources(spark, root), previous, base_url)
+        return cls(load_sources(spark, root), previous, base_url, stored)
 
     @property
     def spark(self) -> SparkSession:
@@ -43,9 +46,17 @@ class CatalogRun:
         """erp_item with trailing spaces removed from its text."""
         return trim_strings(self.sources.erp_item)
 
+    @cached_property
+    def catalog_path(self) -> str:
+        """The folder that this run's catalog is stored in, once."""
+        path = f"{run_folder(self.spark, 'catalog')}/rows"
+        extract_catalog(self.sources).write.parquet(path)
+        return path
+
     @cached_property
     def catalog(self) -> DataFrame:
-        return extract_catalog(self.sources)
+        """Today's catalog, stored unless a plan reads it only once."""
+        return self.spark.read.parquet(self.catalog_path) if self.stored else extract_catalog(self.sources)
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -62,7 +73,7 @@ class CatalogRun:
     def changed_rows(self) -> DataFrame:
         """Distinct current catalog rows of inserted or updated keys, with change_type."""
         live = self.changes.where(F.col("change_type") != ch.DELETE)
-        return self.catalog.distinct().join(live, KEY, "inner")
+        return self.catalog.join(live, KEY, "inner").distinct()
 
     def product_documents(self, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
         return docs.product_documents(self.changed_rows, attributes, self.base_url)
@@ -73,11 +84,11 @@ class CatalogRun:
     def delta_documents(self, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
         """Every change with the product document sent for it (deletes send none).
 
-        One left join from the changes to the distinct current rows: a delete
-        has no current row and appears once with a null document, so the
-        change set is computed once for all three kinds.
+        One left join from the changes to the current rows: a delete has no
+        current row and appears once with a null document. Copies are removed
+        after the join, from changed rows only.
         """
-        rows = self.changes.join(self.catalog.distinct(), KEY, "left")
+        rows = self.changes.join(self.catalog, KEY, "left").distinct()
         live = F.col("change_type") != ch.DELETE
         sent = rows.select(
             F.col(KEY).alias("identifier"), "change_type",

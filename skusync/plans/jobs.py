@@ -17,6 +17,7 @@ from skusync.operators import documents as docs
 from skusync.operators import extract as ex
 from skusync.operators import quality as q
 from skusync.operators import responses as rs
+from skusync.operators import target as tg
 from skusync.plans.catalog import CatalogRun
 from skusync.sources.tables import load_sources, read_table
 from skusync.spec import CONTENT_COLUMNS, KEY, PRICE_COLUMNS
@@ -27,8 +28,8 @@ def _erp(spark: SparkSession, root: str):
     return ex.trimmed_erp(s.erp_item, s.item_vendor, s.item_warehouse)
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return rs.parse_responses(read_table(spark, root, "pim_responses"))
+def _parsed(spark: SparkSession, root: str, keep=None) -> DataFrame:
+    return rs.parse_responses(read_table(spark, root, "pim_responses"), keep)
 
 
 # Extraction
@@ -74,25 +75,17 @@ def filter_sellable_items(spark: SparkSession, root: str) -> DataFrame:
     return ex.filter_sellable(item).select(KEY)
 
 
-def validate_source_text(spark: SparkSession, root: str) -> DataFrame:
-    """Source cells that are not valid UTF-8."""
-    s = load_sources(spark, root)
-    parts = [docs.invalid_utf8_cells(df, name, "ProductLine" if name == "product_line" else KEY)
-             for name, df in s.tables().items()]
-    return ch.union_all(parts).distinct()
-
-
 # Change detection
 
 def detect_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     """Keys inserted, updated or deleted since the previous snapshot."""
-    return CatalogRun.from_folder(spark, root).changes
+    return CatalogRun.from_folder(spark, root, stored=False).changes
 
 
 def price_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """Prices that changed for items in both runs."""
     run = CatalogRun.from_folder(spark, root)
-    return ch.price_changes(run.catalog, run.snapshot, PRICE_COLUMNS)
+    return ch.price_changes(run.catalog, run.snapshot, run.changes, PRICE_COLUMNS)
 
 
 def changed_attribute_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -228,31 +221,16 @@ def approx_price_quantiles_by_line(spark: SparkSession, root: str) -> DataFrame:
 
 # Responses and reporting
 
-def parse_pim_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Typed response records."""
-    return rs.parsed_view(_parsed(spark, root))
-
-
 def failed_responses(spark: SparkSession, root: str) -> DataFrame:
     """Response records whose status reports a failure."""
-    return rs.failed_responses(_parsed(spark, root)).select(
+    return _parsed(spark, root, rs.not_2xx()).select(
         "response_id", "run_id", "phase", "identifier", "status_code", "message")
 
 
-def reconcile_sync_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Per-run error report: failed product and association responses side by side."""
-    return rs.reconcile_errors(rs.failed_responses(_parsed(spark, root)))
-
-
-def dead_letter_transport_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Records that failed in transport."""
-    return rs.dead_letters(_parsed(spark, root))
-
-
 def sync_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per run that gate reporting and title alerts."""
     parsed = _parsed(spark, root)
-    report = rs.reconcile_errors(rs.failed_responses(parsed))
+    report = rs.reconcile_errors(_parsed(spark, root, rs.not_2xx()))
     return rs.run_counts(parsed, read_table(spark, root, "sync_runs"), report)
 
 
@@ -264,13 +242,12 @@ def late_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_failures(spark: SparkSession, root: str) -> DataFrame:
     """Items whose product upserts failed in several runs."""
-    return rs.repeat_failures(rs.failed_responses(_parsed(spark, root)))
+    return rs.repeat_failures(_parsed(spark, root, rs.not_2xx() & (F.col("phase") == rs.PRODUCTS)))
 
 
 def failure_rate_by_line(spark: SparkSession, root: str) -> DataFrame:
     """Share of failed product responses per run and product line."""
-    parsed = _parsed(spark, root).where(
-        (F.col("phase") == rs.PRODUCTS) & F.col("status_code").isNotNull())
+    parsed = _parsed(spark, root, (F.col("phase") == rs.PRODUCTS) & F.col("status_code").isNotNull())
     lines = ex.trim_strings(read_table(spark, root, "erp_item").select(KEY, "ProductLine"))
     joined = parsed.join(lines, parsed["identifier"] == lines[KEY], "left")
     agg = joined.groupBy("run_id", "ProductLine").agg(
@@ -282,7 +259,7 @@ def failure_rate_by_line(spark: SparkSession, root: str) -> DataFrame:
 def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Items whose last product upsert failed and that have not changed since."""
     run = CatalogRun.from_folder(spark, root)
-    last = rs.last_product_status(_parsed(spark, root)).where(
+    last = rs.last_status(_parsed(spark, root, "phase = 'products' AND status_code IS NOT NULL")).where(
         rs.not_2xx("last_status_code"))
     keys = run.catalog.select(KEY).distinct()
     out = (last.join(keys, last["identifier"] == keys[KEY], "inner")
@@ -293,4 +270,32 @@ def retry_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def error_messages_by_property(spark: SparkSession, root: str) -> DataFrame:
     """Validation errors per run, phase, property and message."""
-    return rs.error_messages_by_property(rs.failed_responses(_parsed(spark, root)))
+    return rs.error_messages_by_property(_parsed(spark, root, rs.not_2xx()))
+
+
+def changed_rows_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows that only today's catalog or only the snapshot has, whatever their key."""
+    run = CatalogRun.from_folder(spark, root)
+    return ch.changed_rows_by_value(run.catalog, run.snapshot)
+
+
+def error_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Failed items of every run, with how long each had kept failing by then."""
+    known = _parsed(spark, root, "status_code IS NOT NULL AND identifier IS NOT NULL")
+    return rs.failure_history(known, read_table(spark, root, "sync_runs"))
+
+
+# What the catalog service holds
+
+def target_drift_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Where the service's values differ from what today's whole catalog would send."""
+    catalog = extract_catalog(spark, root).distinct()
+    return tg.drift(read_table(spark, root, "pim_values"), tg.sent_fields(catalog))
+
+
+def removed_item_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What each choice for removed items sends: nothing, a disabled item, or its old values."""
+    run = CatalogRun.from_folder(spark, root, stored=False)
+    return ch.union_all([
+        docs.removed_documents(run.changes, run.snapshot, choice).select(F.lit(choice).alias("on_delete"), "*")
+        for choice in docs.ON_DELETE])

@@ -6,7 +6,8 @@ Order of effects:
    rows diffed, sent and committed are the same rows.
 2. Source text that is not valid UTF-8 quarantines the run before anything
    is sent.
-3. An empty delta sends nothing; the snapshot still advances.
+3. An empty delta sends nothing; the snapshot still advances. Items that left the
+   catalog are skipped, disabled or sent once more, as ``on_delete`` says.
 4. All product documents are sent, and their responses written, before any
    association document is sent; associations are sent even when the
    product phase failed.
@@ -29,9 +30,9 @@ from skusync.operators import delivery as dl
 from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.operators.extract import extract_catalog
-from skusync.sources.snapshots import read_snapshot, write_snapshot
+from skusync.sources.snapshots import read_snapshot, register_snapshot
 from skusync.sources.tables import CatalogSources
-from skusync.spec import KEY, PRODUCT_ATTRIBUTES
+from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
 
 
 class QuarantinedRun(RuntimeError):
@@ -47,6 +48,7 @@ class SyncSettings:
     base_url: str = docs.DEFAULT_STORE_URL
     attributes: tuple = PRODUCT_ATTRIBUTES
     validate_text: bool = True
+    on_delete: str = "skip"
 
 
 @dataclass
@@ -121,25 +123,43 @@ def report_run(responses: DataFrame, runs: DataFrame, routes: DataFrame,
     return out
 
 
-def write_error_report(report: DataFrame, path: str) -> bool:
-    """One CSV file with a header per run; nothing is written for an empty report."""
+#: Texts come back as they were: with spaces at their ends, line breaks and quotes.
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_error_report(report: DataFrame, path: str, by_run: bool = True) -> bool:
+    """CSV files with a header, in a folder per run; nothing is written for an empty report.
+
+    Nulls are empty fields, and empty texts are quoted.
+    """
     if report.isEmpty():
         return False
-    (report.repartition("run_id").write.mode("errorifexists").partitionBy("run_id")
-     .option("header", True).csv(path))
+    writer = report.write.mode("errorifexists").options(**CSV_OPTIONS)
+    (writer.partitionBy("run_id") if by_run else writer).csv(path)
     return True
 
 
+def read_error_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An error report with its texts, empty texts and nulls as written."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\0", emptyValue="").csv(path)
+
+
+def quarantine_invalid_text(sources: CatalogSources, folder: str) -> None:
+    """Stop a run before it sends anything if source text is not valid UTF-8, listing the cells."""
+    bad = invalid_text(sources)
+    if not bad.isEmpty():
+        _write(bad, f"{folder}/quarantine")
+        raise QuarantinedRun(f"invalid UTF-8 in sources; see {folder}/quarantine")
+
+
 def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: DataFrame,
                  settings: SyncSettings, folder: str) -> SyncResult:
     """Run one sync end to end and return its counts."""
     spark = sources.erp_item.sparkSession
     result = SyncResult()
     if settings.validate_text:
-        bad = invalid_text(sources)
-        if not bad.isEmpty():
-            _write(bad, f"{folder}/quarantine")
-            raise QuarantinedRun(f"invalid UTF-8 in sources; see {folder}/quarantine")
+        quarantine_invalid_text(sources, folder)
 
     catalog = _write(extract_catalog(sources), f"{folder}/catalog")
     previous = read_snapshot(spark, state_root, catalog.schema)
@@ -151,10 +171,15 @@ def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: Da
     result.n_update = counts.get(ch.UPDATE, 0)
     result.n_delete = counts.get(ch.DELETE, 0)
 
-    if result.n_insert + result.n_update > 0:
+    removed = docs.removed_documents(changes, ch.conform_columns(previous, CATALOG_COLUMNS, like=catalog),
+                                     settings.on_delete, settings.attributes, settings.base_url)
+    if result.n_insert + result.n_update > 0 or settings.on_delete != "skip" and result.n_delete > 0:
         live = changes.where(F.col("change_type") != ch.DELETE)
-        rows = catalog.distinct().join(live, KEY, "inner")
+        # Both phases send the same stored rows.
+        rows = _write(catalog.join(live, KEY, "inner").distinct(), f"{folder}/changed_rows")
         product_docs = docs.product_documents(rows, settings.attributes, settings.base_url)
+        if settings.on_delete != "skip":
+            product_docs = product_docs.unionByName(removed)
         association_docs = docs.association_documents(rows)
         runs = spark.createDataFrame([(settings.run_id, settings.run_date)],
                                      "run_id bigint, run_date date")
@@ -168,6 +193,7 @@ def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: Da
         result.outputs.update({k: folder for k in reports})
 
     if not result.transport_failed:
-        result.snapshot_version = write_snapshot(catalog, state_root,
-                                                 note=f"run {settings.run_id}")
+        # The catalog is stored already; committing names it, without another copy.
+        result.snapshot_version = register_snapshot(spark, state_root, f"{folder}/catalog",
+                                                    note=f"run {settings.run_id}")
     return result

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from skusync.operators import changes as ch
 from skusync.operators import delivery as dl
+from skusync.operators import documents as docs
 from skusync.operators import responses as rs
+from skusync.operators import target as tg
 from skusync.plans import sync
 from skusync.plans.catalog import CatalogRun
 from skusync.session import run_folder
-from skusync.sources.snapshots import register_snapshot, write_snapshot
+from skusync.sources.snapshots import latest_snapshot_version, register_snapshot, write_snapshot
 from skusync.sources.tables import load_sources, read_table
 from skusync.spec import KEY
 
@@ -41,10 +43,24 @@ def _last_run(spark: SparkSession, root: str) -> int:
     return read_table(spark, root, "sync_runs").agg(F.max("run_id")).first()[0]
 
 
+def validate_source_text(spark: SparkSession, root: str) -> DataFrame:
+    """Source cells that are not valid UTF-8, as written to the run's quarantine."""
+    folder = run_folder(spark, "validate-text")
+    sync.invalid_text(load_sources(spark, root)).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def _checked_run(spark: SparkSession, root: str, folder: str) -> CatalogRun:
+    """The catalog run of a folder whose source text is valid; else nothing may be sent."""
+    run = CatalogRun.from_folder(spark, root)
+    sync.quarantine_invalid_text(run.sources, folder)
+    return run
+
+
 def deliver_product_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Send the run's product documents in batches; one response per item."""
     folder = run_folder(spark, "deliver-products")
-    run = CatalogRun.from_folder(spark, root)
+    run = _checked_run(spark, root, folder)
     run_id, _ = _next_run(spark, root)
     sent = dl.deliver(dl.product_lines(run.product_documents()), rs.PRODUCTS,
                       dl.OutboxTransport(f"{folder}/outbox"), run_id)
@@ -55,53 +71,57 @@ def deliver_product_upserts(spark: SparkSession, root: str) -> DataFrame:
 def deliver_association_upserts(spark: SparkSession, root: str) -> DataFrame:
     """After the product phase, send the association documents; one response per item."""
     folder = run_folder(spark, "deliver-associations")
-    run = CatalogRun.from_folder(spark, root)
+    run = _checked_run(spark, root, folder)
     run_id, run_date = _next_run(spark, root)
-    settings = sync.SyncSettings(run_id=run_id, run_date=run_date)
-    responses = sync.send_phases(run.product_documents(), run.association_documents(),
-                                 dl.OutboxTransport(f"{folder}/outbox"), settings, folder)
+    run.changed_rows.write.parquet(f"{folder}/changed_rows")
+    rows = spark.read.parquet(f"{folder}/changed_rows")
+    responses = sync.send_phases(docs.product_documents(rows), docs.association_documents(rows),
+                                 dl.OutboxTransport(f"{folder}/outbox"),
+                                 sync.SyncSettings(run_id=run_id, run_date=run_date), folder)
     return responses.where(F.col("phase") == rs.ASSOCIATIONS)
 
 
 def parse_pim_responses(spark: SparkSession, root: str) -> DataFrame:
     """Typed response records; unparsable ones are also written to a quarantine table."""
     folder = run_folder(spark, "parsed-responses")
-    parsed = rs.parse_responses(read_table(spark, root, "pim_responses"))
+    parsed = rs.parsed_view(rs.parse_responses(read_table(spark, root, "pim_responses")))
     parsed.write.parquet(f"{folder}/parsed")
-    stored = spark.read.parquet(f"{folder}/parsed")
-    rs.parsed_view(rs.quarantined(stored)).write.parquet(f"{folder}/quarantine")
-    return rs.parsed_view(stored)
+    stored = spark.read.schema(rs.PARSED_SCHEMA).parquet(f"{folder}/parsed")
+    rs.quarantined(stored).write.parquet(f"{folder}/quarantine")
+    return stored
+
+
+def _error_report(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    keep = rs.not_2xx() if run_id is None else rs.not_2xx() & (F.col("run_id") == run_id)
+    return rs.reconcile_errors(rs.parse_responses(read_table(spark, root, "pim_responses"), keep))
 
 
 def reconcile_sync_errors(spark: SparkSession, root: str) -> DataFrame:
     """The error report, written per run and read back."""
     folder = run_folder(spark, "error-report")
-    parsed = rs.parse_responses(read_table(spark, root, "pim_responses"))
-    report = rs.reconcile_errors(rs.failed_responses(parsed))
-    report.write.partitionBy("run_id").parquet(f"{folder}/report")
-    return spark.read.parquet(f"{folder}/report").select(
-        F.col("run_id").cast("bigint").alias("run_id"), *rs.REPORT_COLUMNS)
+    _error_report(spark, root).write.partitionBy("run_id").parquet(f"{folder}/report")
+    return spark.read.schema(f"run_id bigint, {REPORT_SCHEMA}").parquet(f"{folder}/report").select(
+        "run_id", *rs.REPORT_COLUMNS)
 
 
 def dead_letter_transport_failures(spark: SparkSession, root: str) -> DataFrame:
     """Records that failed in transport, written to their own table and read back."""
     folder = run_folder(spark, "dead-letters")
-    dead = rs.dead_letters(rs.parse_responses(read_table(spark, root, "pim_responses")))
+    failed = rs.parse_responses(read_table(spark, root, "pim_responses"), "transport_error IS NOT NULL")
+    dead = rs.dead_letters(failed)
     dead.write.partitionBy("run_id", "phase").parquet(f"{folder}/dead_letters")
-    return spark.read.parquet(f"{folder}/dead_letters").select(
-        "response_id", F.col("run_id").cast("bigint").alias("run_id"), "phase", "batch_no",
-        "received_at", "transport_error")
+    return spark.read.schema(dead.schema).parquet(f"{folder}/dead_letters").select(dead.columns)
 
 
 def raise_sync_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Routed alerts per run, with the report and dead letters they attach."""
     folder = run_folder(spark, "alerts")
-    parsed = rs.parse_responses(read_table(spark, root, "pim_responses"))
-    report = rs.reconcile_errors(rs.failed_responses(parsed))
     report_path, dead_path = f"{folder}/error_report", f"{folder}/dead_letters"
+    report = _error_report(spark, root)
+    failed = rs.parse_responses(read_table(spark, root, "pim_responses"), "transport_error IS NOT NULL")
     sync.write_error_report(report, report_path)
-    rs.dead_letters(parsed).write.partitionBy("run_id").parquet(dead_path)
-    alerts = rs.build_alerts(parsed, report, read_table(spark, root, "sync_runs"),
+    rs.dead_letters(failed).write.partitionBy("run_id").parquet(dead_path)
+    alerts = rs.build_alerts(failed, report, read_table(spark, root, "sync_runs"),
                              read_table(spark, root, "alert_routes"),
                              {"product_transport": dead_path,
                               "association_transport": dead_path,
@@ -123,36 +143,35 @@ def export_document_audit(spark: SparkSession, root: str) -> DataFrame:
 def export_error_report(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """A run's error report as CSV with a header (the last run by default), read back."""
     run_id = _last_run(spark, root) if run_id is None else run_id
-    folder = run_folder(spark, "error-report-csv")
-    parsed = rs.parse_responses(read_table(spark, root, "pim_responses"))
-    report = rs.reconcile_errors(rs.failed_responses(parsed)).where(F.col("run_id") == run_id)
-    report = report.select(*rs.REPORT_COLUMNS)
-    path = f"{folder}/run_id={run_id}"
-    if report.isEmpty():
+    path = f"{run_folder(spark, 'error-report-csv')}/run_id={run_id}"
+    report = _error_report(spark, root, run_id).select(*rs.REPORT_COLUMNS)
+    if not sync.write_error_report(report, path, by_run=False):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    report.coalesce(1).write.option("header", True).csv(path)
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+    return sync.read_error_report(spark, path, REPORT_SCHEMA)
 
 
-def first_load_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """First run without a snapshot: every item is an insert; the catalog becomes version 1."""
+def first_load_catalog(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """First run without a snapshot: every item is an insert; the catalog becomes the first snapshot.
+
+    ``state_root`` is the snapshot folder that later runs read; without it a new one is made.
+    """
     folder = run_folder(spark, "first-load")
     run = CatalogRun.from_folder(spark, root, with_snapshot=False)
-    catalog = run.catalog
-    catalog.write.parquet(f"{folder}/catalog")
-    stored = spark.read.parquet(f"{folder}/catalog")
-    changes = ch.detect_changes(stored, spark.createDataFrame([], stored.schema))
-    changes.write.parquet(f"{folder}/changes")
-    write_snapshot(stored, f"{folder}/state", note="first load")
+    run.changes.write.parquet(f"{folder}/changes")
+    register_snapshot(spark, state_root or f"{folder}/state", run.catalog_path, note="first load")
     return spark.read.parquet(f"{folder}/changes")
 
 
-def sync_catalog_run(spark: SparkSession, root: str) -> DataFrame:
-    """The whole scheduled sync against the stored snapshot; returns its counts."""
+def sync_catalog_run(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """The whole scheduled sync against the stored snapshot; returns its counts.
+
+    ``state_root`` is the snapshot folder of earlier runs. Where it has no snapshot yet, or is not
+    given, the folder's catalog_snapshot table is the first one.
+    """
     folder = run_folder(spark, "sync")
-    state = f"{folder}/state"
-    # The stored snapshot becomes the state's current version (committed in place).
-    register_snapshot(spark, state, f"{root.rstrip('/')}/catalog_snapshot.parquet", note="seed")
+    state = state_root or f"{folder}/state"
+    if latest_snapshot_version(spark, state) is None:
+        register_snapshot(spark, state, f"{root.rstrip('/')}/catalog_snapshot.parquet", note="seed")
     run_id, run_date = _next_run(spark, root)
     result = sync.sync_catalog(load_sources(spark, root), state,
                                dl.OutboxTransport(f"{folder}/outbox"),
@@ -162,12 +181,68 @@ def sync_catalog_run(spark: SparkSession, root: str) -> DataFrame:
     return result.summary(spark)
 
 
-def resume_interrupted_run(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """What a stopped run still has to send per phase (the last run by default)."""
+def resume_interrupted_run(spark: SparkSession, root: str, run_id: int | None = None,
+                           state_root: str | None = None, transport: dl.Transport | None = None) -> DataFrame:
+    """Send what a stopped run (the last one by default) left unsent, and list it per phase.
+
+    Products go first. The snapshot is committed only when both phases got through, so a run
+    that stops again can be resumed again.
+    """
     run_id = _last_run(spark, root) if run_id is None else run_id
-    run = CatalogRun.from_folder(spark, root)
+    folder = run_folder(spark, "resume")
+    run = _checked_run(spark, root, folder)
     wanted = run.changes.where(F.col("change_type") != ch.DELETE).select(
         KEY, F.explode(F.array(F.lit(rs.PRODUCTS), F.lit(rs.ASSOCIATIONS))).alias("phase"))
-    acked = rs.acknowledged(rs.parse_responses(read_table(spark, root, "pim_responses")), run_id)
-    return wanted.join(acked, (wanted[KEY] == acked["identifier"])
-                       & (wanted["phase"] == acked["phase"]), "left_anti")
+    acked = rs.acknowledged(rs.parse_responses(read_table(spark, root, "pim_responses"), F.col("run_id") == run_id), run_id)
+    wanted.join(acked, (wanted[KEY] == acked["identifier"]) & (wanted["phase"] == acked["phase"]), "left_anti").write.parquet(
+        f"{folder}/remaining")
+    remaining = spark.read.parquet(f"{folder}/remaining")
+
+    def rows(phase: str) -> DataFrame:
+        return run.changed_rows.join(remaining.where(F.col("phase") == phase), KEY, "left_semi")
+
+    responses = sync.send_phases(docs.product_documents(rows(rs.PRODUCTS)), docs.association_documents(rows(rs.ASSOCIATIONS)),
+                                 transport or dl.OutboxTransport(f"{folder}/outbox"),
+                                 sync.SyncSettings(run_id=run_id, run_date=dt.date.today()), folder)
+    if responses.where("transport_error IS NOT NULL").isEmpty():
+        register_snapshot(spark, state_root or f"{folder}/state", run.catalog_path, note=f"resumed run {run_id}")
+    return remaining
+
+
+def apply_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """The values the service holds after this run's documents, written as a new table."""
+    folder = run_folder(spark, "target")
+    sent = tg.sent_fields(CatalogRun.from_folder(spark, root).changed_rows)
+    tg.apply_upserts(read_table(spark, root, "pim_values"), sent).write.parquet(f"{folder}/pim_values")
+    return spark.read.parquet(f"{folder}/pim_values")
+
+
+def sync_with_retries(spark: SparkSession, root: str, state_root: str | None = None,
+                      transport: dl.Transport | None = None) -> DataFrame:
+    """Send changed items, and those that the service rejected earlier, and list what was sent.
+
+    An item whose last known response failed in either phase is sent again. The snapshot keeps the
+    previous rows of items that fail now, so the next run finds them changed and sends them again.
+    """
+    folder = run_folder(spark, "retries")
+    run = _checked_run(spark, root, folder)
+    run_id, run_date = _next_run(spark, root)
+    changed = run.changes.where(F.col("change_type") != ch.DELETE).select(KEY, F.lit("changed").alias("reason"))
+    known = rs.parse_responses(read_table(spark, root, "pim_responses"), "status_code IS NOT NULL AND identifier IS NOT NULL")
+    failed = rs.last_status(known.where(F.col("phase").isin(rs.PRODUCTS, rs.ASSOCIATIONS)), "phase").where(rs.not_2xx("last_status_code"))
+    retried = failed.select(F.col("identifier").alias(KEY)).distinct().join(changed, KEY, "left_anti")
+    reasons = changed.unionByName(retried.withColumn("reason", F.lit("retry")))
+    run.catalog.join(reasons, KEY).distinct().write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+
+    responses = sync.send_phases(docs.product_documents(rows), docs.association_documents(rows),
+                                 transport or dl.OutboxTransport(f"{folder}/outbox"),
+                                 sync.SyncSettings(run_id=run_id, run_date=run_date), folder)
+    unsent = responses.where("transport_error IS NOT NULL").select(F.col("identifier").alias(KEY))
+    rejected = rs.parse_responses(responses, rs.not_2xx()).select(F.col("identifier").alias(KEY))
+    open_items = unsent.unionByName(rejected).distinct()
+    kept = run.catalog.join(open_items, KEY, "left_anti").unionByName(run.snapshot.join(open_items, KEY, "left_semi"))
+    write_snapshot(kept, state_root or f"{folder}/state", note=f"run {run_id}")
+
+    return rows.select(F.col(KEY).alias("identifier"), "reason", docs.enabled_column().alias("enabled"),
+                       docs.values_json(rows).alias("values_json"), *docs.association_columns())

@@ -9,6 +9,7 @@ previous snapshot in force, and nothing is ever overwritten in place.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,8 @@ def register_snapshot(spark: SparkSession, root: str, path: str, note: str = "")
 def write_snapshot(catalog: DataFrame, root: str, note: str = "") -> int:
     """Write the catalog as the next version and commit it; returns the version."""
     spark = catalog.sparkSession
-    latest = latest_snapshot_version(spark, root)
-    version = 1 if latest is None else latest[0] + 1
-    path = f"{root.rstrip('/')}/version={version}"
+    # Each attempt has a folder of its own, so what a dead one left behind is in nobody's way.
+    path = f"{root.rstrip('/')}/catalog-{uuid.uuid4().hex}"
     cols = [c for c in CATALOG_COLUMNS if c in catalog.columns] or catalog.columns
     catalog.select(*cols).write.mode("errorifexists").parquet(path)
     return _commit(spark, root, path, note)

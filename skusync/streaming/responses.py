@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skusync.operators import responses as rs
-from skusync.operators.extract import small_side
 from skusync.spec import TABLE_SCHEMAS
 
 
@@ -70,9 +69,8 @@ def start_failure_counts(stream: DataFrame, runs: DataFrame, sink: str, checkpoi
     micro-batch writes the groups it changed; the last write of a group is
     final once event time has passed the run's closing time.
     """
-    closes = small_side(runs.select(
-        "run_id", (F.col("ended_at") + F.make_interval(hours=F.lit(close_after_hours)))
-        .alias("closes_at")))
+    closes = runs.select(
+        "run_id", (F.col("ended_at") + F.make_interval(hours=F.lit(close_after_hours))).alias("closes_at"))
     timely = (stream.join(closes, "run_id")
               .where(F.col("received_at") <= F.col("closes_at"))
               .dropDuplicates(["response_id"]))

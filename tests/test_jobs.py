@@ -23,7 +23,7 @@ def test_first_load_then_empty_delta(spark, tiny):
 
 def test_error_report_csv_round_trip(spark, odd):
     last = read_table(spark, odd, "sync_runs").agg(F.max("run_id")).first()[0]
-    report = jobs.reconcile_sync_errors(spark, odd).where(F.col("run_id") == last).drop("run_id")
+    report = sync_jobs.reconcile_sync_errors(spark, odd).where(F.col("run_id") == last).drop("run_id")
     back = sync_jobs.export_error_report(spark, odd)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
 
