@@ -39,27 +39,25 @@ def _jump_rounds(state: DataFrame, max_rounds: int | None = None):
     could finish (those lead into cycles). With ``max_rounds``, stops after
     that many rounds instead.
     """
+    done, moving = None, state
     previous = None
     rounds = 0
-    moving = None
     while True:
-        t = state.select(F.col("node").alias("_tn"), F.col("ptr").alias("_tp"),
-                         F.col("hops").alias("_th"))
-        nxt = state.join(t, state["ptr"] == t["_tn"], "left").select(
+        everyone = moving if done is None else moving.unionByName(done)
+        t = everyone.select(F.col("node").alias("_tn"), F.col("ptr").alias("_tp"),
+                            F.col("hops").alias("_th"))
+        # Only nodes that still move are joined; those at the end of their chain just wait.
+        nxt = _cut(moving.join(t, moving["ptr"] == t["_tn"], "left").select(
             "node", F.coalesce("_tp", "ptr").alias("ptr"),
             (F.col("hops") + F.coalesce("_th", F.lit(0))).alias("hops"),
-            F.col("_tn").isNotNull().alias("_moved"))
-        nxt = _cut(nxt)
+            F.col("_tn").isNotNull().alias("_moved")))
         rounds += 1
-        n = nxt.where("_moved").count()
-        state = nxt.drop("_moved")
-        moving = nxt.where("_moved").select("node")
-        if max_rounds is not None:
-            if rounds >= max_rounds:
-                return state, moving
-            continue
-        if n == 0 or n == previous:
-            return state, moving
+        stopped = nxt.where("NOT _moved").drop("_moved")
+        done = stopped if done is None else done.unionByName(stopped)
+        moving = nxt.where("_moved").drop("_moved")
+        n = moving.count()
+        if rounds == max_rounds or max_rounds is None and n in (0, previous):
+            return moving.unionByName(done), moving.select("node")
         previous = n
 
 
@@ -128,8 +126,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest id of its neighbourhood."""
     und = _undirected(edges)
+    # Stored, so that both sides of the join are shuffled anew and Spark can split a hub's edges.
     least = und.groupBy("u").agg(F.min("v").alias("_mv")).select(
         F.col("u").alias("_u"), F.least("u", "_mv").alias("_m"))
+    least = _cut(least)
     out = und.join(least, und["u"] == least["_u"]).where(F.col("v") > F.col("u"))
     return out.select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
 
@@ -143,7 +143,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component_id)`` for every node on an edge ``(u, v)``.
 
     The id is the smallest node id (string order) of the component. Self
@@ -154,7 +154,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     e = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     e = _cut(e)
-    for _ in range(max_rounds):
+    while True:
         e = _cut(_small_star(_large_star(e)))
         # Converged when every node has at most one parent and no parent has one:
         # the edges then form stars centred on each component's smallest id.
@@ -163,8 +163,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         multi = e.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("u")
         if nested.unionByName(multi).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce("component_id", "node").alias("component_id"))
