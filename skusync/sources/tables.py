@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skusync.spec import TABLE_SCHEMAS
 
@@ -30,6 +32,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of one table (a single file, or all in its folder) as a stream, new ones as they arrive."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Written as a pattern, the path may be a file or a folder; a plain one must be a folder.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """What micro-batches wrote to ``path/batch_id=N``, those ahead of ``before`` only; empty at first."""
+    schema = f"{schema}, batch_id bigint"
+    try:
+        written = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return written if before is None else written.where(F.col("batch_id") < before)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: dict | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None,

@@ -249,6 +249,8 @@ TABLE_SCHEMAS = {
                       "received_at timestamp_ntz, body string, transport_error string"),
     "sync_runs": ("run_id bigint, run_date date, started_at timestamp_ntz, "
                   "ended_at timestamp_ntz, triggered_by string"),
+    "pim_values": ("identifier string, field string, data string, unit string, currency string, "
+                   "products array<string>"),
     "alert_routes": ("kind string, title_prefix string, description string, status string, "
                      "assignees string, folder string"),
 }

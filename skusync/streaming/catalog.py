@@ -1,16 +1,21 @@
-"""Continuous sync: send catalog changes as ERP rows arrive on a change feed.
-
-The feed is a stream of files of changed ``erp_item`` rows. Each micro-batch
-rebuilds the catalog rows of its items against the current vendor,
-warehouse and content tables, diffs them with the last state of those keys
-(the last row sent by an earlier batch, else the stored snapshot), delivers
-the product and association documents, and records what it sent in a folder
-named by the batch id. A replayed batch overwrites its own folder, so the
-state never holds a batch twice.
+"""Continuous sync: send catalog changes as the source tables change.
+
+The feed names the items of every row that arrives in one of the seven source tables. Each
+micro-batch
+
+1. builds today's catalog rows of those items, and of items that an earlier batch failed to send;
+2. compares them with what the service last accepted, else with the stored snapshot;
+3. delivers the product documents, then the association documents, and stores the responses;
+4. records the rows that were accepted, and the items that were not.
+
+State is recorded after delivery, so a dead service or a lost driver costs a repeated request,
+never a missing one. A batch reads only what earlier batches recorded, so it can be repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,66 +24,78 @@ from skusync.operators import delivery as dl
 from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.operators.extract import extract_catalog
-from skusync.sources.tables import CatalogSources
+from skusync.sources.tables import SOURCE_TABLES, CatalogSources, read_batches, stream_table
 from skusync.spec import CATALOG_COLUMNS, KEY, TABLE_SCHEMAS
 
+RESPONSE_SCHEMA = ("response_id bigint, run_id bigint, phase string, partition_id int, batch_no int, "
+                   "received_at timestamp_ntz, body string, transport_error string, identifier string")
+LINE = "ProductLine"
+
+
+def change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The item (or the product line) of every source row that arrives."""
+    feeds = [stream_table(spark, root, name).select(
+        F.lit(None).cast("string").alias(KEY) if name == "product_line" else F.rtrim(KEY).alias(KEY),
+        F.col(LINE) if name == "product_line" else F.lit(None).cast("string").alias(LINE)) for name in SOURCE_TABLES]
+    return ch.union_all(feeds)
+
 
-def item_change_feed(spark: SparkSession, folder: str, file_glob: str = "*") -> DataFrame:
-    """Changed erp_item rows as a stream of Parquet files arriving in ``folder``."""
-    return (spark.readStream.schema(TABLE_SCHEMAS["erp_item"])
-            .option("pathGlobFilter", file_glob).parquet(folder))
-
-
-def _last_state(spark: SparkSession, snapshot: DataFrame, sent_root: str,
-                keys: DataFrame) -> DataFrame:
-    """Rows of ``keys`` as last sent by an earlier batch, else as in the snapshot."""
-    try:
-        sent = spark.read.parquet(f"{sent_root}")
-        has_sent = True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        has_sent = False
-    snap = snapshot.join(keys, KEY, "left_semi").select(*CATALOG_COLUMNS)
-    if not has_sent:
-        return snap
-    mine = sent.join(keys, KEY, "left_semi")
-    last = mine.groupBy(KEY).agg(F.max("batch_id").alias("_b"))
-    latest = mine.join(last, (mine[KEY] == last[KEY]) & (mine["batch_id"] == last["_b"]),
-                       "left_semi").select(*CATALOG_COLUMNS)
-    older = snap.join(latest.select(KEY).distinct(), KEY, "left_anti")
+def _of_items(sources: CatalogSources, items: DataFrame) -> CatalogSources:
+    """The source rows of some items; ERP keys may end in spaces. Product lines are few and all stay."""
+    keys = items.select(F.col(KEY).alias("_item"))
+    return CatalogSources(**{
+        name: table if name == "product_line" else table.join(keys, F.rtrim(table[KEY]) == F.col("_item"), "left_semi")
+        for name, table in sources.tables().items()})
+
+
+def _accepted(snapshot: DataFrame, sink: str, batch_id: int, items: DataFrame) -> DataFrame:
+    """Rows of ``items`` as an earlier batch last got them accepted, else as in the snapshot."""
+    state = read_batches(items.sparkSession, f"{sink}/state", TABLE_SCHEMAS["catalog_snapshot"], before=batch_id)
+    mine = state.join(items, KEY, "left_semi")
+    last = mine.groupBy(KEY).agg(F.max("batch_id").alias("batch_id"))
+    latest = mine.join(last, [KEY, "batch_id"], "left_semi").select(*CATALOG_COLUMNS)
+    older = snapshot.join(items, KEY, "left_semi").join(last.select(KEY), KEY, "left_anti").select(*CATALOG_COLUMNS)
     return older.unionByName(latest)
 
 
-def start_continuous_sync(feed: DataFrame, sources: CatalogSources, snapshot: DataFrame,
-                          transport, sink: str, checkpoint: str, available_now: bool = True,
+def start_continuous_sync(feed: DataFrame, load: Callable[[], CatalogSources], snapshot: DataFrame,
+                          transport: dl.Transport, sink: str, checkpoint: str, available_now: bool = True,
                           batch_size: int = 100):
-    """Start the stream; see the module docstring for what each micro-batch does."""
-    spark = sources.erp_item.sparkSession
-
-    def sync_batch(items: DataFrame, batch_id: int) -> None:
-        keys = items.select(F.rtrim(KEY).alias(KEY)).distinct()
-        today = CatalogSources(items, *[getattr(sources, n) for n in (
-            "item_vendor", "item_warehouse", "product_line", "content_general",
-            "content_google", "product_info")])
-        current = extract_catalog(today)
-        before = _last_state(spark, snapshot, f"{sink}/state", keys)
-        changes = ch.detect_changes(current, before)
-        live = changes.where(F.col("change_type") != ch.DELETE)
-        rows = current.distinct().join(live, KEY)
-        sent_rows = f"{sink}/state/batch_id={batch_id}"
-        rows.select(*CATALOG_COLUMNS).write.mode("overwrite").parquet(sent_rows)
-        rows = spark.read.parquet(sent_rows).join(live, KEY)
-        run_id = batch_id
-        prod = dl.deliver(dl.product_lines(docs.product_documents(rows)), rs.PRODUCTS,
-                          transport, run_id, batch_size)
-        prod.write.mode("overwrite").parquet(f"{sink}/responses/batch_id={batch_id}/p=products")
-        assoc = dl.deliver(dl.association_lines(docs.association_documents(rows)),
-                           rs.ASSOCIATIONS, transport, run_id, batch_size)
-        assoc.write.mode("overwrite").parquet(
-            f"{sink}/responses/batch_id={batch_id}/p=associations")
-        (changes.write.mode("overwrite")
-         .parquet(f"{sink}/changes/batch_id={batch_id}"))
+    """Start the stream; ``load`` reads the source tables as they are when a batch runs."""
+
+    def sync_batch(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+
+        def store(df: DataFrame, table: str) -> DataFrame:
+            path = f"{sink}/{table}/batch_id={batch_id}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        sources = load()
+        lines = changed.where(F.col(LINE).isNotNull()).select(LINE).distinct()
+        failed = read_batches(spark, f"{sink}/failed", f"{KEY} string", before=batch_id)
+        # Each batch takes up what earlier ones left, so the last list has all that may still be open.
+        last = failed.agg(F.max("batch_id")).first()[0]
+        items = store(changed.select(KEY)
+                      .unionByName(sources.content_general.join(lines, LINE, "left_semi").select(KEY))
+                      .unionByName(failed.where(F.col("batch_id") == F.lit(last)).select(KEY))
+                      .where(F.col(KEY).isNotNull()).distinct(), "items")
+        current = store(extract_catalog(_of_items(sources, items)), "current")
+        changes = store(ch.detect_changes(current, _accepted(snapshot, sink, batch_id, items)), "changes")
+        rows = store(current.join(changes.where(F.col("change_type") != ch.DELETE), KEY).distinct(), "rows")
+
+        def send(documents: DataFrame, phase: str) -> DataFrame:
+            sent = dl.deliver(documents, phase, transport, batch_id, batch_size)
+            path = f"{sink}/responses/batch_id={batch_id}/part={phase}"
+            sent.write.mode("overwrite").parquet(path)
+            return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+
+        responses = send(dl.product_lines(docs.product_documents(rows)), rs.PRODUCTS)
+        responses = responses.unionByName(send(dl.association_lines(docs.association_documents(rows)), rs.ASSOCIATIONS))
+        rejected = rs.parse_bodies(responses).where(rs.not_2xx()).select(F.col("identifier").alias(KEY))
+        unsent = responses.where("transport_error IS NOT NULL").select(F.col("identifier").alias(KEY))
+        open_items = store(rejected.unionByName(unsent).distinct(), "failed")
+        store(rows.join(open_items, KEY, "left_anti").select(*CATALOG_COLUMNS), "state")
 
     writer = feed.writeStream.foreachBatch(sync_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skusync.operators import delivery as dl
 from skusync.session import run_folder
-from skusync.sources.tables import load_sources, read_table
+from skusync.sources.tables import load_sources, read_batches, read_table, stream_table
 from skusync.streaming import catalog as sc
 from skusync.streaming import responses as sr
 
@@ -20,7 +20,7 @@ from skusync.streaming import responses as sr
 def stream_parse_responses(spark: SparkSession, root: str) -> DataFrame:
     """Parse the response log as a stream into parsed and quarantine tables."""
     folder = run_folder(spark, "stream-parse")
-    stream = sr.response_stream(spark, root, "pim_responses.parquet")
+    stream = stream_table(spark, root, "pim_responses")
     query = sr.start_parse_stream(stream, f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return sr.read_parsed(spark, f"{folder}/sink")
@@ -29,7 +29,7 @@ def stream_parse_responses(spark: SparkSession, root: str) -> DataFrame:
 def stream_failure_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-run, per-phase failure counts from the response stream."""
     folder = run_folder(spark, "stream-counts")
-    stream = sr.response_stream(spark, root, "pim_responses.parquet")
+    stream = stream_table(spark, root, "pim_responses")
     runs = read_table(spark, root, "sync_runs")
     query = sr.start_failure_counts(stream, runs, f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
@@ -37,14 +37,13 @@ def stream_failure_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def continuous_catalog_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Send catalog changes from the erp_item change feed; returns the responses."""
+    """Send each change of the seven source tables as it arrives; returns the responses."""
     folder = run_folder(spark, "continuous-sync")
-    feed = sc.item_change_feed(spark, root, "erp_item.parquet")
     query = sc.start_continuous_sync(
-        feed, load_sources(spark, root), read_table(spark, root, "catalog_snapshot"),
+        sc.change_feed(spark, root), lambda: load_sources(spark, root), read_table(spark, root, "catalog_snapshot"),
         dl.OutboxTransport(f"{folder}/outbox"), f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
-    responses = spark.read.parquet(f"{folder}/sink/responses")
+    responses = read_batches(spark, f"{folder}/sink/responses", sc.RESPONSE_SCHEMA)
     return responses.select("batch_id", "run_id", "phase", "identifier", "response_id",
                             F.get_json_object("body", "$.status_code").cast("int")
                             .alias("status_code"), "transport_error")

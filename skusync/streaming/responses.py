@@ -13,17 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skusync.operators import responses as rs
-from skusync.spec import TABLE_SCHEMAS
-
-
-def response_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The response log as a stream of Parquet files arriving in ``folder``."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS["pim_responses"])
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+from skusync.sources.tables import read_batches
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -46,18 +36,13 @@ def start_parse_stream(stream: DataFrame, sink: str, checkpoint: str, available_
 
 
 def read_parsed(spark: SparkSession, sink: str, table: str = "parsed") -> DataFrame:
-    schema = ("response_id bigint, run_id bigint, phase string, batch_no int, "
-              "received_at timestamp_ntz, identifier string, status_code int, message string, "
-              "raw string, transport_error string, parsed boolean, batch_id int")
-    try:
-        return spark.read.schema(schema).parquet(f"{sink}/{table}").drop("batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema).drop("batch_id")
-        raise
+    return read_batches(spark, f"{sink}/{table}", rs.PARSED_SCHEMA).drop("batch_id")
 
 
 CLOSE_AFTER_HOURS = 24
+COUNT_COLUMNS = ["run_id", "phase", "n_records", "n_failed", "n_transport_errors"]
+COUNTS_SCHEMA = ("run_id bigint, phase string, n_records bigint, n_failed bigint, n_transport_errors bigint, "
+                 "last_received_at timestamp_ntz")
 
 
 def start_failure_counts(stream: DataFrame, runs: DataFrame, sink: str, checkpoint: str,
@@ -66,8 +51,9 @@ def start_failure_counts(stream: DataFrame, runs: DataFrame, sink: str, checkpoi
 
     A record counts when it arrives at most ``close_after_hours`` after its
     run ended, whatever the arrival order; later records are dropped. Each
-    micro-batch writes the groups it changed; the last write of a group is
-    final once event time has passed the run's closing time.
+    micro-batch writes the groups it changed to ``sink/counts``. Once a record has
+    come in that is younger than a run's closing time, the run's counts are also
+    emitted to ``sink/closed``, and again if a timely record turns up afterwards.
     """
     closes = runs.select(
         "run_id", (F.col("ended_at") + F.make_interval(hours=F.lit(close_after_hours))).alias("closes_at"))
@@ -83,6 +69,13 @@ def start_failure_counts(stream: DataFrame, runs: DataFrame, sink: str, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(f"{sink}/counts", batch_id))
+        spark = batch.sparkSession
+        counted = _latest(read_batches(spark, f"{sink}/counts", COUNTS_SCHEMA, before=batch_id + 1))
+        clock = counted.agg(F.max("last_received_at")).first()[0]
+        emitted = _latest(read_batches(spark, f"{sink}/closed", COUNTS_SCHEMA, before=batch_id))
+        closed = counted.join(closes.where(F.col("closes_at") < F.lit(clock)), "run_id", "left_semi")
+        (closed.join(emitted, COUNT_COLUMNS, "left_anti")
+         .write.mode("overwrite").parquet(_batch_path(f"{sink}/closed", batch_id)))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -90,14 +83,12 @@ def start_failure_counts(stream: DataFrame, runs: DataFrame, sink: str, checkpoi
     return writer.start()
 
 
-def read_failure_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest counts per (run_id, phase)."""
-    updates = spark.read.parquet(f"{sink}/counts")
-    latest = updates.groupBy("run_id", "phase").agg(
-        F.max_by(F.struct("n_records", "n_failed", "n_transport_errors"), "batch_id")
-        .alias("_c"))
-    return latest.select(
-        "run_id", "phase",
-        F.col("_c.n_records").cast("bigint").alias("n_records"),
-        F.col("_c.n_failed").cast("bigint").alias("n_failed"),
-        F.col("_c.n_transport_errors").cast("bigint").alias("n_transport_errors"))
+def _latest(written: DataFrame) -> DataFrame:
+    """The last counts written for each run and phase."""
+    values = F.struct("n_records", "n_failed", "n_transport_errors", "last_received_at")
+    return written.groupBy("run_id", "phase").agg(F.max_by(values, "batch_id").alias("_c")).select("run_id", "phase", "_c.*")
+
+
+def read_failure_counts(spark: SparkSession, sink: str, table: str = "counts") -> DataFrame:
+    """Latest counts per run and phase; ``table="closed"`` has those of closed runs only."""
+    return _latest(read_batches(spark, f"{sink}/{table}", COUNTS_SCHEMA)).select(COUNT_COLUMNS)
