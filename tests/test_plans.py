@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from skusync.operators import documents as docs
+from skusync.operators import responses as rs
 from skusync.plans import jobs
+from skusync.plans.catalog import CatalogRun
 from skusync.sources.tables import read_table
 
 
@@ -31,3 +33,25 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<ItemCode:string,VendorNo:string,VendorAliasItemNo:string>" in text
     text = plan_text(jobs.google_top_categories(spark, tiny))
     assert "GoogleId" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_response_filters_reach_the_scan(spark, tiny):
+    failed = rs.parse_responses(read_table(spark, tiny, "pim_responses"), "run_id = 7 AND phase = 'products' AND status_code > 299")
+    text = plan_text(failed.select("identifier", "status_code"))
+    assert "EqualTo(run_id,7)" in text and "EqualTo(phase,products)" in text
+
+
+def test_copies_are_removed_from_changed_rows_only(spark, tiny):
+    plan = CatalogRun.from_folder(spark, tiny).changed_rows._jdf.queryExecution().optimizedPlan().toString()
+    lines = [line.strip(" +-:") for line in plan.split("\n")]
+    assert lines[0].startswith("Aggregate") and lines[1].startswith(("Project", "Join"))
+
+
+def test_item_rows_are_shuffled_once_for_both_joins(spark, odd):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.items_optional_vendor(spark, odd)).split("Initial Plan")[-1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("Exchange hashpartitioning") == 3
