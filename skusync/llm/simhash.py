@@ -111,8 +111,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, most_bits: int
     """
     ensure_checkpoint_dir(documents.sparkSession)
     found = fingerprints(documents, shingle_words).checkpoint()
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
-    links = fingerprint_links(distinct, most_bits).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    # Many rows follow from each fingerprint, so these few are spread over all tasks first.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).repartition(tasks, "fingerprint").checkpoint()
+    links = fingerprint_links(distinct, most_bits).select(F.col("a").alias("u"), F.col("b").alias("v")).checkpoint()
     linked = connected_components(links).select(F.col("node").alias("fingerprint"), F.col("component_id").alias("group"))
     named = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("group", "fingerprint").alias("group"), "smallest")
