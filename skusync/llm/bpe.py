@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +23,11 @@ from pyspark.sql import DataFrame
 from skusync.llm.batches import ragged, text_blocks
 from skusync.llm.rolling import SubstringHashes
 
+# Texts are encoded in parts of about this many characters.
+PART_CHARACTERS = 2 << 20
+# Words end before white space at the latest, so a text can be cut there.
+WORD_END = re.compile(r"(?<=\S)[ \t\r\n]")
+
 # Widths of the arrays that short words are held in; longer words use a queue of merges.
 WIDTHS = (4, 8, 12, 16, 24, 40)
 NO_RANK = np.int32(2**31 - 1)
@@ -47,6 +53,28 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def cut_at_words(text: str) -> Iterator[str]:
+    """The text in parts of about ``PART_CHARACTERS``, whose words are those of the whole."""
+    begin = 0
+    while len(text) - begin > PART_CHARACTERS and (cut := WORD_END.search(text, begin + PART_CHARACTERS)):
+        yield text[begin:cut.start()]
+        begin = cut.start()
+    yield text[begin:]
+
+
+def grouped(parts: list[str]) -> Iterator[list[str]]:
+    """Consecutive parts with about ``PART_CHARACTERS`` together."""
+    group, size = [], 0
+    for part in parts:
+        if group and size + len(part) > PART_CHARACTERS:
+            yield group
+            group, size = [], 0
+        group.append(part)
+        size += len(part)
+    if group:
+        yield group
+
+
 class BytePairEncoder:
     """Encodes and decodes with one tokenizer file (byte-level, or with word ends)."""
 
@@ -255,16 +283,14 @@ class BytePairEncoder:
         """Ids of all texts in a row, and the offsets at which each text's ids begin and end."""
         parts, owner, special = [], [], []
         for i, text in enumerate(texts):
-            if any(s in text for s in self.specials):
-                for part in self._around_specials(text):
-                    parts.append("" if isinstance(part, int) else self.normalized(part))
+            for part in self._around_specials(text) if any(s in text for s in self.specials) else [text]:
+                pieces = [""] if isinstance(part, int) else map(self.normalized, cut_at_words(part))
+                for piece in pieces:
+                    parts.append(piece)
                     special.append(part if isinstance(part, int) else -1)
                     owner.append(i)
-            else:
-                parts.append(self.normalized(text))
-                special.append(-1)
-                owner.append(i)
-        ids, counts = self._encode_parts(parts)
+        encoded = [self._encode_parts(group) for group in grouped(parts)] or [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        ids, counts = (np.concatenate(arrays) for arrays in zip(*encoded))
         special, owner = np.array(special, np.int64), np.array(owner, np.int64)
         if (special >= 0).any():
             ids = np.insert(ids, (np.cumsum(counts) - counts)[special >= 0], special[special >= 0])

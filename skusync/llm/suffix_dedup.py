@@ -23,6 +23,9 @@ from skusync.llm.rolling import SubstringHashes
 from skusync.session import ensure_checkpoint_dir
 
 ANCHOR_BYTES = 48
+#: Texts are searched for anchors in blocks of this size, which fit a processor's cache, and the longest in parts.
+BLOCK_BYTES = 1 << 18
+LONG_TEXT_BYTES = 4 << 20
 #: Text that is put in one suffix array, and segments of one anchor that are.
 SHARD_BYTES = 2 << 20
 SHARD_SEGMENTS = 8192
@@ -150,13 +153,24 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np
             "content": hashes.at(first, last + length).view(np.int64), "inner": where[first] != where[last]}
 
 
+def block_segments(texts: pa.Array, length: int) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """First row and segments of each block of texts; very long texts are searched in overlapping parts."""
+    for first, data, ends in text_blocks(texts, BLOCK_BYTES):
+        if len(data) <= LONG_TEXT_BYTES:
+            yield first, segments(data, ends, length)
+            continue
+        for begin in range(0, len(data), LONG_TEXT_BYTES):
+            part = data[begin:begin + LONG_TEXT_BYTES + length - 1]
+            found = segments(part, np.array([0, len(part)]), length)
+            yield first, found | {"start": found["start"] + begin, "end": found["end"] + begin}
+
+
 def corpus_segments(texts: DataFrame, length: int) -> DataFrame:
     """The segments of all texts: key, start, end, anchor, content, inner."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, ends in text_blocks(batch.column("text"), 1 << 18):
-                found = segments(data, ends, length)
+            for first, found in block_segments(batch.column("text"), length):
                 key = batch.column("key").take(pa.array(first + found.pop("row")))
                 yield pa.RecordBatch.from_pydict({"key": key, **{k: pa.array(v) for k, v in found.items()}},
                                                  schema=pa.schema([("key", pa.int64()), *[(k, pa.int64()) for k in ("start", "end", "anchor", "content")], ("inner", pa.bool_())]))

@@ -2,6 +2,7 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skusync.llm import suffix_dedup
@@ -45,6 +46,17 @@ def test_repeats_equal_brute_force(spark, monkeypatch, segments):
     assert [got[i] for i in range(len(texts))] == covered(texts, 200)
 
 
+def test_long_texts_are_searched_in_parts(monkeypatch):
+    text = pa.array([prose(3, 900) + prose(4, 300) + prose(3, 900)])
+
+    def strings(found):
+        return {(a, i) for _, f in found for a, s, e in zip(f["anchor"].tolist(), f["start"].tolist(), f["end"].tolist()) for i in range(s, e - 199)}
+
+    whole = strings(suffix_dedup.block_segments(text, 200))
+    monkeypatch.setattr(suffix_dedup, "LONG_TEXT_BYTES", 1000)
+    assert strings(suffix_dedup.block_segments(text, 200)) == whole
+
+
 def test_other_columns_stay(spark):
     docs = documents(spark, [None, "", prose(1), prose(1), "é" * 150, "é" * 150 + "x"])
     cut = remove_repeats(docs)

@@ -4,6 +4,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
+from skusync.llm import bpe
 from skusync.llm.bpe import encode_documents, encoder
 from skusync.llm.packing import pack_documents, piece_lengths, write_length_buckets
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -25,6 +26,16 @@ def test_ids_equal_those_of_the_tokenizers_library(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [w.ids for w in want]
 
 
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    text = "\n ".join(prose(i) + " it's  <|endoftext|>" for i in range(40))
+    for name in FILES:
+        whole = encoder(path(name)).encode([text, "", text[:50]])
+        with monkeypatch.context() as patch:
+            patch.setattr(bpe, "PART_CHARACTERS", 100)
+            parts = encoder(path(name)).encode([text, "", text[:50]])
+        assert all((a == b).all() for a, b in zip(whole, parts))
+
+
 def test_documents_round_trip(spark):
     rows = encode_documents(documents(spark, ODD_TEXTS), path(FILES[0]), decoded=True).collect()
     assert [r.decoded_text for r in rows] == [t or "" for t in ODD_TEXTS]
