@@ -30,6 +30,8 @@ from skusync.spec import CATALOG_COLUMNS, KEY, TABLE_SCHEMAS
 RESPONSE_SCHEMA = ("response_id bigint, run_id bigint, phase string, partition_id int, batch_no int, "
                    "received_at timestamp_ntz, body string, transport_error string, identifier string")
 LINE = "ProductLine"
+#: After so many batches, the rows accepted so far are gathered in one table with one state for each item.
+COMPACT_EVERY = 50
 
 
 def change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -48,13 +50,26 @@ def _of_items(sources: CatalogSources, items: DataFrame) -> CatalogSources:
         for name, table in sources.tables().items()})
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """The rows that each item has in its last batch."""
+    last = rows.groupBy(KEY).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [KEY, "batch_id"], "left_semi")
+
+
+def _recorded(spark: SparkSession, sink: str, before: int) -> DataFrame:
+    """Accepted rows of the batches ahead of ``before``: the last compacted table and what came after it."""
+    compacted, state = (read_batches(spark, f"{sink}/{table}", TABLE_SCHEMAS["catalog_snapshot"], before)
+                        for table in ("compacted", "state"))
+    last = compacted.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return state
+    return compacted.where(F.col("batch_id") == last).unionByName(state.where(F.col("batch_id") > last))
+
+
 def _accepted(snapshot: DataFrame, sink: str, batch_id: int, items: DataFrame) -> DataFrame:
     """Rows of ``items`` as an earlier batch last got them accepted, else as in the snapshot."""
-    state = read_batches(items.sparkSession, f"{sink}/state", TABLE_SCHEMAS["catalog_snapshot"], before=batch_id)
-    mine = state.join(items, KEY, "left_semi")
-    last = mine.groupBy(KEY).agg(F.max("batch_id").alias("batch_id"))
-    latest = mine.join(last, [KEY, "batch_id"], "left_semi").select(*CATALOG_COLUMNS)
-    older = snapshot.join(items, KEY, "left_semi").join(last.select(KEY), KEY, "left_anti").select(*CATALOG_COLUMNS)
+    latest = _latest(_recorded(items.sparkSession, sink, batch_id).join(items, KEY, "left_semi")).select(*CATALOG_COLUMNS)
+    older = snapshot.join(items, KEY, "left_semi").join(latest.select(KEY), KEY, "left_anti").select(*CATALOG_COLUMNS)
     return older.unionByName(latest)
 
 
@@ -96,6 +111,8 @@ def start_continuous_sync(feed: DataFrame, load: Callable[[], CatalogSources], s
         unsent = responses.where("transport_error IS NOT NULL").select(F.col("identifier").alias(KEY))
         open_items = store(rejected.unionByName(unsent).distinct(), "failed")
         store(rows.join(open_items, KEY, "left_anti").select(*CATALOG_COLUMNS), "state")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            store(_latest(_recorded(spark, sink, batch_id + 1)).select(*CATALOG_COLUMNS), "compacted")
 
     writer = feed.writeStream.foreachBatch(sync_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -90,7 +90,8 @@ class Unreachable:
         raise ConnectionError("no route")
 
 
-def test_continuous_sync_survives_an_outage(spark, tiny, tmp_path):
+def test_continuous_sync_survives_an_outage(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(sc, "COMPACT_EVERY", 2)
     for name in SOURCE_TABLES:
         (tmp_path / f"{name}.parquet").mkdir()
         shutil.copy(f"{tiny}/{name}.parquet", tmp_path / f"{name}.parquet" / "part-0.parquet")
@@ -120,3 +121,4 @@ def test_continuous_sync_survives_an_outage(spark, tiny, tmp_path):
     other = known.where(~F.col("ItemCode").isin(list(unsent))).select("ItemCode").first()[0]
     retitle(other, "Another title", 2)
     assert run(accepted)[0] == {other}
+    assert spark.read.parquet(f"{base}/sink/compacted").where("batch_id = 1").select("ItemCode").distinct().count() == len(unsent)
