@@ -25,8 +25,10 @@ SIDE_ROLES = {"navigation", "contentinfo", "complementary", "search", "dialog",
 SIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "comment", "comments",
-    "disqus", "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share", "social",
-    "related", "masthead", "widget"}
+    "disqus", "replies", "cookie", "cookies", "consent", "gdpr", "banner", "notice", "notices", "announcement", "popup", "modal",
+    "newsletter", "subscribe", "share", "social", "related", "masthead", "topbar", "widget", "widgets"}
+#: Words that tell that a header is the article's own, not the site's.
+OWN_HEADER_WORDS = {"article", "post", "entry", "page", "content", "story"}
 ARTICLE_ELEMENTS = {"article", "main"}
 #: Elements that begin and end a line.
 BLOCKS = {
@@ -49,6 +51,8 @@ def is_side_element(name: str, attributes: str, in_article: bool) -> bool:
         words = set(re.split(r"[^a-z0-9]+", "".join(values).lower()))
         if words & (SIDE_ROLES if key.lower() == "role" else SIDE_WORDS):
             return True
+        if "header" in words and not in_article and not words & OWN_HEADER_WORDS:
+            return True
     return False
 
 

@@ -25,6 +25,7 @@ def test_markup_decides_first():
     assert text_of("<header>Site</header><article><header><h1>Title</h1></header><p>Text<div class='reader-comments'><p>Me too</div></article>") == [
         "Title", "Text"]
     assert text_of("<div id=cookie-notice>Accept<div>all</div></div>text<!-- <p>no --><style>p{}</style>") == ["text"]
+    assert text_of("<div class='site-header'>Site</div><div class='post-header'>Title</div><div class=gdpr-banner>OK?</div>Text") == ["Title", "Text"]
     assert text_of("a < b, <b>bold</b>er <a href='x>y'>link</a> <unclosed") == ["a < b, bolder link <unclosed"]
     assert text_of("<p class=ad>Buy<p>Read") == ["Read"]
     assert text_of("") == text_of("<script>never closed") == []
