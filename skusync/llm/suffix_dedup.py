@@ -173,9 +173,9 @@ def corpus_segments(texts: DataFrame, length: int) -> DataFrame:
             for first, found in block_segments(batch.column("text"), length):
                 key = batch.column("key").take(pa.array(first + found.pop("row")))
                 yield pa.RecordBatch.from_pydict({"key": key, **{k: pa.array(v) for k, v in found.items()}},
-                                                 schema=pa.schema([("key", pa.int64()), *[(k, pa.int64()) for k in ("start", "end", "anchor", "content")], ("inner", pa.bool_())]))
+                                                 schema=pa.schema([("key", pa.binary()), *[(k, pa.int64()) for k in ("start", "end", "anchor", "content")], ("inner", pa.bool_())]))
 
-    return texts.mapInArrow(find, "key bigint, start bigint, end bigint, anchor bigint, content bigint, inner boolean")
+    return texts.mapInArrow(find, "key binary, start bigint, end bigint, anchor bigint, content bigint, inner boolean")
 
 
 def segment_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -298,8 +298,9 @@ def mark_repeats(documents: DataFrame, length: int = 200, column: str = "repeats
     if length < 2 * ANCHOR_BYTES:
         raise ValueError(f"repeats must have at least {2 * ANCHOR_BYTES} bytes")
     ensure_checkpoint_dir(documents.sparkSession)
-    # Rows with the same id and text have the same repeats, so they may share a key.
-    keyed = documents.drop(column).withColumn("_text_key", F.xxhash64("doc_id", "text"))
+    # Rows with the same id and text have the same repeats, so they may share a key; others never do.
+    parts = F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\0"), F.coalesce("text", F.lit(""))
+    keyed = documents.drop(column).withColumn("_text_key", F.unhex(F.md5(F.concat(*parts))))
     texts = keyed.select(F.col("_text_key").alias("key"), "text").where(F.octet_length("text") >= length)
     found = corpus_segments(texts, length)
     anchors = (found.groupBy("anchor").agg(F.count("*").alias("times"), F.max("inner").alias("inner"))
