@@ -26,9 +26,9 @@ ANCHOR_BYTES = 48
 #: Texts are searched for anchors in blocks of this size, which fit a processor's cache, and the longest in parts.
 BLOCK_BYTES = 1 << 18
 LONG_TEXT_BYTES = 4 << 20
-#: Text that is put in one suffix array, and segments of one anchor that are.
-SHARD_BYTES = 2 << 20
-SHARD_SEGMENTS = 8192
+#: Text that is put in one suffix array, whose ranks then fit the cache, and segments of one anchor that are.
+SHARD_BYTES = 1 << 18
+SHARD_SEGMENTS = 4096
 
 
 # -- suffix arrays ---------------------------------------------------------------------------
@@ -56,18 +56,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     n = len(text)
     keys = word_keys(text)[:n]
-    order = np.argsort(keys)
+    order = np.argsort(keys).astype(np.int32)
     keys = keys[order]
     head = np.ones(n + 1, bool)
     head[1:n] = keys[1:] != keys[:-1]
     # A rank is the first place of all that are tied, from 1 on; 0 is the end of the text.
-    rank = np.zeros(n + 1, np.int64)
+    rank = np.zeros(n + 1, np.int32)
     rank[order] = np.maximum.accumulate(np.where(head[:n], np.arange(1, n + 1), 0))
     tied = np.flatnonzero(~(head[:-1] & head[1:]))
     length = KEY_BYTES
     while len(tied):
         suffixes = order[tied]
-        keys = rank[suffixes] << 32 | rank[np.minimum(suffixes + length, n)]
+        keys = rank[suffixes].astype(np.int64) << 32 | rank[np.minimum(suffixes + length, n)]
         by = np.argsort(keys)
         suffixes, keys = suffixes[by], keys[by]
         order[tied] = suffixes
