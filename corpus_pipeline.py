@@ -2,12 +2,13 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written and read again
 as the next stage's ``docs``. All but the last return the columns of ``docs``. ``folder`` holds the
-tables that stages learn from. Documents are dropped by their doc_id; rows without one always stay.
+tables that stages learn from. Rows are dropped one by one, whatever doc_id they have or share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skusync.llm.exact_dedup import exact_duplicates
@@ -19,26 +20,56 @@ from skusync.llm.suffix_dedup import remove_repeats
 from skusync.session import run_folder
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row in ``_row``, made from its place in the stored files.
+
+    So it is the same whenever the rows are read. Rows that come from no file are stored first.
+    """
+    place = F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string"))
+    try:
+        return docs.withColumn("_row", F.unhex(F.md5(place)))
+    except AnalysisException:
+        stored = f"{run_folder(spark, 'corpus')}/rows"
+        docs.write.parquet(stored)
+        return spark.read.parquet(stored).withColumn("_row", F.unhex(F.md5(place)))
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``, with the row's key for a doc_id."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` except those whose key is a doc_id of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, order: Column) -> DataFrame:
+    """Of the rows that ``groups`` puts in one ``group``, the one that is smallest in ``order``."""
+    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), F.col(group).alias("_group")), "_row")
+    kept = members.groupBy("_group").agg(F.min_by("_row", order).alias("doc_id"))
+    return without(rows, groups.select("doc_id").join(kept, "doc_id", "left_anti"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the quality classifier rejects. A fifth of the labels is kept for its evaluation."""
-    labels = table(spark, folder, "labels").where(~in_fold("doc_id", 5, 0))
-    return without(docs, quality_scores(docs, labels).where(F.col("score") < LEAST_QUALITY))
+    rows = with_row_keys(spark, docs)
+    labels = table(spark, folder, "labels").where(~in_fold("doc_id", 5, 0)).select("doc_id", "quality")
+    labels = rows.select("_row", "doc_id").join(labels, "doc_id").select(F.col("_row").alias("doc_id"), "quality")
+    return without(rows, quality_scores(by_row(rows), labels).where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest doc_id."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    """Of equal texts, keep one row: that with the largest doc_id."""
+    rows = with_row_keys(spark, docs)
+    return one_of_each(rows, exact_duplicates(by_row(rows)), "digest", F.struct(F.col("doc_id").isNull(), F.bitwise_not("doc_id"), "_row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest doc_id."""
-    groups = near_duplicates(docs, shingle_words=3, most_bits=2)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Of each group of near copies, keep one row: that with the smallest doc_id."""
+    rows = with_row_keys(spark, docs)
+    groups = near_duplicates(by_row(rows), shingle_words=3, most_bits=2)
+    return one_of_each(rows, groups, "component_id", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
 
@@ -31,6 +32,11 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
+def id_type(documents: DataFrame) -> str:
+    """The type of doc_id in results: binary keys stay binary."""
+    return "binary" if dict(documents.dtypes)["doc_id"] == "binary" else "bigint"
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices that walk through each run [start, start + length), one run after the other."""
     ends = np.cumsum(lengths)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skusync.llm.batches import text_blocks
+from skusync.llm.batches import id_type, text_blocks
 from skusync.session import ensure_checkpoint_dir
 
 BUCKET_SLOTS = 4
@@ -95,7 +95,7 @@ def text_digests(documents: DataFrame) -> DataFrame:
                      for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "digest": pa.array(found, pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(digest, "doc_id bigint, digest binary")
+    return documents.select("doc_id", "text").mapInArrow(digest, f"doc_id {id_type(documents)}, digest binary")
 
 
 def live_digests(rows: DataFrame) -> DataFrame:
@@ -119,16 +119,17 @@ def live_digests(rows: DataFrame) -> DataFrame:
             part = entries[first:first + 10_000]
             yield pa.RecordBatch.from_pydict({
                 "digest": pa.array([d for d, _ in part], pa.binary()),
-                "keep_id": pa.array([v[0] for _, v in part], pa.int64()),
+                "keep_id": pa.array([v[0] for _, v in part], pa.binary() if kind == "binary" else pa.int64()),
                 "group_size": pa.array([v[1] for _, v in part], pa.int64())})
 
-    return rows.select("digest", "keep_id", "group_size").mapInArrow(merge, "digest binary, keep_id bigint, group_size bigint")
+    kind = dict(rows.dtypes)["keep_id"]
+    return rows.select("digest", "keep_id", "group_size").mapInArrow(merge, f"digest binary, keep_id {kind}, group_size bigint")
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Which documents have the same text, and which of them stays.
 
-    ``documents`` needs doc_id and text; other columns are left aside. Texts are equal when they
+    ``documents`` needs doc_id (bigint or binary) and text; other columns are left aside. Texts are equal when they
     are identical after lower-casing A-Z only; null counts as empty. Returns one row for each row:
     doc_id, keep_id (the largest doc_id with that text), group_size, kept and digest. Repeated rows
     of one doc_id count each, and share their result. Rows without a doc_id give way to any other;

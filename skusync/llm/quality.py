@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skusync.llm.batches import text_blocks
+from skusync.llm.batches import id_type, text_blocks
 from skusync.session import ensure_checkpoint_dir
 
 UPPER, LOWER, DIGIT, BLANK, SYMBOL = range(5)
@@ -70,7 +70,7 @@ def statistics(documents: DataFrame) -> DataFrame:
                      for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "stats": pa.array(found, pa.list_(pa.float64()))})
 
-    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id bigint, stats array<double>")
+    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {id_type(documents)}, stats array<double>")
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def fit_discriminant(stats: DataFrame, labels: DataFrame, shrinkage: float) -> Q
 def quality_scores(documents: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> DataFrame:
     """Score each whole text: the higher, the likelier it has ``quality`` 1.
 
-    ``documents`` needs doc_id and text, ``labels`` doc_id and quality; other columns are left aside,
+    ``documents`` needs doc_id (bigint or binary) and text, ``labels`` doc_id and quality; other columns are left aside,
     and labels that are null or neither 0 nor 1 teach nothing. Returns one row for each row of
     ``documents``: doc_id and score (0 to 1). Null texts count as empty ones, which score as short
     prose does.
@@ -142,4 +142,4 @@ def quality_scores(documents: DataFrame, labels: DataFrame, shrinkage: float = 0
             found = np.full(len(values), model) if isinstance(model, float) else model.scores(values)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(found)})
 
-    return stats.mapInArrow(score, "doc_id bigint, score double")
+    return stats.mapInArrow(score, f"doc_id {id_type(documents)}, score double")

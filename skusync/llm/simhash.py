@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skusync.llm.batches import text_blocks
+from skusync.llm.batches import id_type, text_blocks
 from skusync.operators.graphs import connected_components
 from skusync.session import ensure_checkpoint_dir
 
@@ -50,7 +50,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "fingerprint": pa.array(np.array(found, np.uint64).view(np.int64))})
 
-    return documents.select("doc_id", "text").mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return documents.select("doc_id", "text").mapInArrow(hashed, f"doc_id {id_type(documents)}, fingerprint bigint")
 
 
 def near_links(members: list[int], most_bits: int) -> Iterator[tuple[int, int]]:
@@ -103,7 +103,7 @@ def fingerprint_links(distinct: DataFrame, most_bits: int) -> DataFrame:
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, most_bits: int = 2) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by at most ``most_bits`` differing bits.
 
-    ``documents`` needs doc_id and text; other columns are left aside. Null counts as empty; texts
+    ``documents`` needs doc_id (bigint or binary) and text; other columns are left aside. Null counts as empty; texts
     without words have the fingerprint 0, which is linked like any other. Returns one row for each
     row: doc_id, fingerprint (a signed 64-bit integer) and component_id, the smallest doc_id that can
     be reached over links, its own included. Repeated rows share their result. Rows without a doc_id

@@ -14,6 +14,14 @@ def test_low_quality_goes(spark, tiny):
     assert kept[0] < 0.1 and kept[1] > 0.95
 
 
+def test_low_quality_goes_without_a_doc_id_too(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
+    both = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    left = dict(corpus_pipeline.STAGES)["quality"](spark, both, tiny).collect()
+    named = sorted(r.text or "" for r in left if r.doc_id is not None)
+    assert named == sorted(r.text or "" for r in left if r.doc_id is None) and len(named) < docs.count()
+
+
 def test_each_stage_does_its_part(spark, tiny):
     clean = [prose(i) for i in range(10, 16)]
     near = prose(40, 900)
@@ -28,6 +36,19 @@ def test_each_stage_does_its_part(spark, tiny):
     assert stages["packing"](spark, docs, tiny).select("doc_id").distinct().count() == len(texts)
 
 
+def test_rows_are_dropped_one_by_one(spark, tiny):
+    a, b, c = prose(1), prose(2), prose(3)
+    rows = [(1, a), (1, a), (None, b), (2, b), (None, c), (None, c), (3, prose(4)), (3, a)]
+    docs, stages = spark.createDataFrame(rows, "doc_id long, text string"), dict(corpus_pipeline.STAGES)
+
+    def left(stage):
+        return sorted(((r.doc_id, r.text) for r in stages[stage](spark, docs, tiny).collect()), key=str)
+
+    once = [(2, b), (None, c), (3, prose(4))]
+    assert left("exact_copies") == sorted([*once, (3, a)], key=str)
+    assert left("near_copies") == sorted([*once, (1, a)], key=str)
+
+
 def test_whole_run(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert 0 < packed.select("doc_id").distinct().count() < 1000
