@@ -26,7 +26,11 @@ SIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "comment", "comments",
     "disqus", "replies", "cookie", "cookies", "consent", "gdpr", "banner", "notice", "notices", "announcement", "popup", "modal",
-    "newsletter", "subscribe", "share", "social", "related", "masthead", "topbar", "widget", "widgets"}
+    "newsletter", "subscribe", "share", "social", "related", "masthead", "topbar"}
+#: Words that tell it inside an article only. Elsewhere they may also name the main text, so pages are compared.
+UNCLEAR_WORDS = {"widget", "widgets"}
+#: Names such as no-sidebar or has-comments tell the layout of what holds the text.
+LAYOUT_WORDS = {"no", "has", "with", "without"}
 #: Words that tell that a header is the article's own, not the site's.
 OWN_HEADER_WORDS = {"article", "post", "entry", "page", "content", "story"}
 ARTICLE_ELEMENTS = {"article", "main"}
@@ -44,23 +48,38 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def names_side(token: str, in_article: bool) -> bool:
+    """Whether one name of a class or id tells a side element."""
+    words = re.split(r"[^a-z0-9]+", token)
+    if LAYOUT_WORDS & set(words) or OWN_HEADER_WORDS & set(words) and words[-1] in ("wrap", "wrapper", "container"):
+        return False
+    return not SIDE_WORDS.isdisjoint(words) or in_article and not UNCLEAR_WORDS.isdisjoint(words)
+
+
 def is_side_element(name: str, attributes: str, in_article: bool) -> bool:
     if name in SIDE_ELEMENTS or name == "header" and not in_article:
         return True
     for key, *values in ATTRIBUTE.findall(attributes) if attributes and name not in ("html", "body") else ():
-        words = set(re.split(r"[^a-z0-9]+", "".join(values).lower()))
-        if words & (SIDE_ROLES if key.lower() == "role" else SIDE_WORDS):
+        value = "".join(values).lower()
+        words = set(re.split(r"[^a-z0-9]+", value))
+        if words & SIDE_ROLES if key.lower() == "role" else any(names_side(t, in_article) for t in value.split()):
             return True
         if "header" in words and not in_article and not words & OWN_HEADER_WORDS:
             return True
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The lines of a page outside side elements, and whether each stands in an article."""
+def page_lines(html: str, around_article: frozenset[int] = frozenset()) -> list[tuple[str, bool]]:
+    """The lines of a page outside side elements, and whether each stands in an article.
+
+    Where the only article is or stands in an element that looks like a side element, that is none. Such
+    elements are found in a first reading; ``around_article`` has their places for the second.
+    """
+    holders: set[int] = set()
     lines: list[tuple[str, bool]] = []
     text: list[str] = []
     open_: list[tuple[str, bool, bool]] = []  # name, in a side element, in an article
+    places: list[int] = []  # where each open element begins that is a side element itself, else -1
     side = article = False
 
     def end_line() -> None:
@@ -85,17 +104,24 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if tag["end"]:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == name:
-                    del open_[depth:]
+                    del open_[depth:], places[depth:]
                     break
         elif name not in VOID:
             if name in BLOCKS and open_ and open_[-1][0] == "p":
                 open_.pop()
+                places.pop()
             _, side, article = open_[-1] if open_ else ("", False, False)
-            open_.append((name, side or is_side_element(name, tag["attributes"], article), article or name in ARTICLE_ELEMENTS))
+            own_side = tag.start() not in around_article and is_side_element(name, tag["attributes"], article)
+            places.append(tag.start() if own_side else -1)
+            open_.append((name, side or own_side, article or name in ARTICLE_ELEMENTS))
+            if name in ARTICLE_ELEMENTS and not article and (side or own_side):
+                holders.update(p for p in places if p >= 0)
         _, side, article = open_[-1] if open_ else ("", False, False)
     if not side:
         text.append(unescape(html[at:]))
     end_line()
+    if holders and not around_article and not any(in_article for _, in_article in lines):
+        return page_lines(html, frozenset(holders))
     return lines
 
 

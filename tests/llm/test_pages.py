@@ -31,6 +31,13 @@ def test_markup_decides_first():
     assert text_of("") == text_of("<script>never closed") == []
 
 
+def test_what_holds_the_article_is_no_side_element():
+    for start in ("<div class='content-sidebar-wrap'><main>", "<div class=no-sidebar>", "<div class='widget Blog'>", "<main><article class='post has-comments'>",
+                  "<article class='post comments'>", "<div class=sidebar><article>"):
+        assert text_of(f"<div class=ad>Buy</div>{start}<h1>Title</h1><p>Text<div class=comments>Me too</div>") == ["Title", "Text"]
+    assert text_of("<article>Text</article><div class=related><article>Other</article></div>") == ["Text"]
+
+
 def test_a_copy_of_its_neighbour_keeps_its_text():
     lines = [("a", False), ("b", False)]
     assert own_text(lines, lines) == "a\nb"
