@@ -43,7 +43,8 @@ BLOCKS = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*>"
+    r"""<(?:svg|math)\b(?:"[^"]*"|'[^']*'|[^>"'/]|/(?!>))*+/>"""
+    rf"|<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)>""", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -107,9 +108,11 @@ def page_lines(html: str, around_article: frozenset[int] = frozenset()) -> list[
                     del open_[depth:], places[depth:]
                     break
         elif name not in VOID:
-            if name in BLOCKS and open_ and open_[-1][0] == "p":
-                open_.pop()
-                places.pop()
+            if name in BLOCKS:
+                # A block ends an open paragraph, with the inline elements left open in it.
+                depth = next((d for d in range(len(open_) - 1, -1, -1) if open_[d][0] in BLOCKS), -1)
+                if depth >= 0 and open_[depth][0] == "p":
+                    del open_[depth:], places[depth:]
             _, side, article = open_[-1] if open_ else ("", False, False)
             own_side = tag.start() not in around_article and is_side_element(name, tag["attributes"], article)
             places.append(tag.start() if own_side else -1)

@@ -28,6 +28,8 @@ def test_markup_decides_first():
     assert text_of("<div class='site-header'>Site</div><div class='post-header'>Title</div><div class=gdpr-banner>OK?</div>Text") == ["Title", "Text"]
     assert text_of("a < b, <b>bold</b>er <a href='x>y'>link</a> <unclosed") == ["a < b, bolder link <unclosed"]
     assert text_of("<p class=ad>Buy<p>Read") == ["Read"]
+    assert text_of("<p class=ad><b>Buy<p>Read<p>on") == ["Read", "on"]
+    assert text_of("<p>One<svg class='a/b' /><p>Two<math/>!<svg><path d='' /></svg>") == ["One", "Two!"]
     assert text_of("") == text_of("<script>never closed") == []
 
 
