@@ -42,6 +42,11 @@ BLOCKS = {
     "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+#: Lines of at least so many characters are taken for paragraphs, which tell copies from pages of one template.
+PARAGRAPH_CHARS = 80
+#: Characters of neighbouring copies that are held until a different page comes.
+COPIES_CHARS = 16 << 20
+
 MARKUP = re.compile(
     r"""<(?:svg|math)\b(?:"[^"]*"|'[^']*'|[^>"'/]|/(?!>))*+/>"""
     rf"|<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*>"
@@ -154,6 +159,17 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return shared
 
 
+def are_copies(lines: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> bool:
+    """Whether two pages have the same lines, or most of the text of both is paragraphs that they share."""
+    if all(a for _, a in lines) and all(a for _, a in other):
+        return False  # they are not compared
+    own, others = ([t for t, _ in page] for page in (lines, other))
+    if own == others:
+        return True
+    shared = sum(len(t) for t in set(own) & set(others) if len(t) >= PARAGRAPH_CHARS)
+    return 2 * shared > max(sum(map(len, own)), sum(map(len, others)))
+
+
 def own_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
     """The lines that a page does not share with its neighbour, or that are in its article.
 
@@ -170,7 +186,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id, url and html; other columns are left aside. Returns one row for each row:
     page_id, url and text, which is empty where there is none, as for null html. A page's neighbour is the
-    one before or after it in the order of host and path, whichever has more of the path in common. Pages
+    one before or after it in the order of host and path, whichever has more of the path in common; copies
+    of the page, such as print versions, are passed over (in runs of up to ``COPIES_CHARS``). Pages
     are sorted in ranges, so a host with very many pages is spread over tasks; the first and last page of a
     range have one neighbour to choose from. Pages without a URL, or alone on their host, have none, and
     keep all lines outside side elements.
@@ -187,21 +204,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             nearest = max(near, key=lambda n: len(commonprefix([path, n[3]])), default=None)
             return page_id, url, own_text(lines, nearest and nearest[4])
 
-        before = current = None
+        before, copies, held = None, [], 0
         for batch in batches:
             done, size = [], 0
             for page_id, url, html, host, path in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "host", "path"))):
                 page = (page_id, url, host, path, page_lines(html or ""))
-                if current:
-                    done.append(finish(current, before, page))
-                    size += len(done[-1][2])
-                before, current = current, page
-                if size > 1 << 20:
-                    yield results(done)
-                    done, size = [], 0
+                if copies and (held > COPIES_CHARS or host != copies[0][2] or not are_copies(page[4], copies[0][4])):
+                    after = page if held <= COPIES_CHARS else None
+                    for copy in copies:
+                        done.append(finish(copy, before, after))
+                        size += len(done[-1][2])
+                        if size > 1 << 20:
+                            yield results(done)
+                            done, size = [], 0
+                    before, copies, held = copies[-1] if after else before, [], 0
+                copies.append(page)
+                held += sum(len(t) for t, _ in page[4])
             yield results(done)
-        if current:
-            yield results([finish(current, before)])
+        if copies:
+            yield results([finish(copy, before) for copy in copies])
 
     placed = pages.select(
         "page_id", "url", "html", F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"),

@@ -57,3 +57,12 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found[6] == "My site\nAlone\nFollow us" and found[7] == "No URL" and found[8] == found[9] == ""
     assert sum(found[i] == f"Page {i}" for i in range(1, 6)) >= 3
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+def test_copies_are_compared_with_another_page(spark):
+    site, a, b = "<div>My site</div>{}<div>Follow us</div>", "<p>" + "One river. " * 20, "<p>" + "Two bridges. " * 20
+    rows = [(1, "http://h.example/a", site.format(a)), (2, "http://h.example/a?print", a + "<p>Printed"), (3, "http://h.example/a?x", site.format(a)),
+            (4, "http://h.example/b", site.format(b))]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1)).collect()}
+    one, two = (("One river. " * 20).strip(), ("Two bridges. " * 20).strip())
+    assert found == {1: one, 2: f"{one}\nPrinted", 3: one, 4: two}
