@@ -40,26 +40,36 @@ def paragraph_keys(text: str) -> list[bytes]:
     return [passage_key(p) for p in re.split(r"\n\s*\n", text) if p.strip()]
 
 
+def context_keys(levels: dict[int, str], first: int) -> list[bytes]:
+    """Digests of the text at level ``first`` alone, with the next level, and so on to the deepest one."""
+    keys = []
+    for level in sorted(n for n, text in levels.items() if n >= first and text):
+        keys.append(xxhash.xxh3_128_digest((keys[-1] if keys else b"") + b"%d:" % (level - first) + passage_key(levels[level])))
+    return keys
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Each message's own text and the digests that link it.
 
-    ``node`` stands for the own text and what it quotes, ``answers`` for the same of the message that is
-    quoted. ``own`` and ``quoted`` hold the digests of single paragraphs, for quotations that are cut short.
+    ``node`` stands for the own text and all that it quotes, ``contexts`` for the same cut off after each
+    level. ``answers`` has the contexts of the message that is quoted. ``own`` and ``quoted`` hold the digests of single paragraphs, for quotations that are cut short.
     """
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             levels = [split_quotes(t or "") for t in batch.column("text").to_pylist()]
-            own, first, second = ([found.get(n, "") for found in levels] for n in range(3))
+            own, first = ([found.get(n, "") for found in levels] for n in range(2))
+            contexts = [context_keys(found, 0) for found in levels]
             yield pa.RecordBatch.from_pydict({
                 "message_id": batch.column("message_id"), "role": batch.column("role"), "text": pa.array(own, pa.string()),
-                "node": pa.array(map(passage_key, own, first), pa.binary()),
-                "answers": pa.array([passage_key(a, b) if a else None for a, b in zip(first, second)], pa.binary()),
+                "node": pa.array([keys[-1] if keys else b"" for keys in contexts], pa.binary()),
+                "contexts": pa.array(contexts, pa.list_(pa.binary())),
+                "answers": pa.array([context_keys(found, 1) if a else None for a, found in zip(first, levels)], pa.list_(pa.binary())),
                 "own": pa.array(map(paragraph_keys, own), pa.list_(pa.binary())),
                 "quoted": pa.array(map(paragraph_keys, first), pa.list_(pa.binary()))})
 
     return messages.select("message_id", "role", "text").where("message_id is not null").mapInArrow(
-        parse, "message_id bigint, role string, text string, node binary, answers binary, own array<binary>, quoted array<binary>")
+        parse, "message_id bigint, role string, text string, node binary, contexts array<binary>, answers array<binary>, own array<binary>, quoted array<binary>")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -67,8 +77,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``messages`` needs message_id (growing with time), role and text; other columns are left aside. Quoted
     lines begin with one ``>`` for each level. A reply belongs to the earliest message whose own text and
-    quotation are those that it quotes, or else to that with most of the quoted paragraphs. Messages that
-    agree in both are one message of the conversation, and the earliest stands for them.
+    quotations are those that it quotes, on as many levels as possible; a message that quotes no more than
+    those goes first. Otherwise it belongs to that with most of the quoted paragraphs. Messages that agree on
+    all levels are one message of the conversation, and the earliest stands for them.
 
     Returns one row for each row with a message_id: conversation_id (the first message), turn (how many
     messages lead to this one), message_id, parent_id (null for first messages and where the quoted one is
@@ -77,11 +88,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(messages.sparkSession)
     parsed = parse_messages(messages).checkpoint()
-    earliest = F.min(F.struct(F.col("message_id").alias("first_id"), "answers", "own", "quoted"))
+    earliest = F.min(F.struct(F.col("message_id").alias("first_id"), "contexts", "answers", "own", "quoted"))
     nodes = parsed.groupBy("node").agg(earliest.alias("message")).select("node", "message.*").checkpoint()
     replies = nodes.where("answers is not null")
-    by_context = replies.select("first_id", "answers").join(
-        nodes.select(F.col("node").alias("answers"), F.col("first_id").alias("parent_id")), "answers").where("parent_id < first_id")
+    # Each context leads to the earliest message that ends with it, and to the earliest that has it.
+    contexts = (nodes.select("node", "first_id", F.explode("contexts").alias("context")).groupBy("context").agg(
+        F.min(F.when(F.col("context") == F.col("node"), F.col("first_id"))).alias("whole_id"), F.min("first_id").alias("any_id")))
+    # The quoted text alone says little where more is quoted, so two levels must agree then.
+    by_context = (replies.select("first_id", F.size("answers").alias("depth"), F.posexplode("answers").alias("level", "context"))
+                  .where("level > 0 or depth = 1").join(contexts, "context").where("any_id < first_id")
+                  .groupBy("first_id").agg(F.max_by(F.expr("if(whole_id < first_id, whole_id, any_id)"), "level").alias("parent_id")))
     # Each paragraph leads to the earliest message that has it, so a common one makes no pairs.
     origins = nodes.select("first_id", F.explode("own").alias("passage")).groupBy("passage").agg(F.min("first_id").alias("parent_id"))
     by_passage = (replies.join(by_context, "first_id", "left_anti").select("first_id", F.explode("quoted").alias("passage"))
