@@ -78,14 +78,18 @@ class KMeansTree:
                 waiting += below
         return node
 
-    def best_leaves(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, best bin first: the queue holds every branch that was passed by."""
+    def best_leaves(self, query: np.ndarray, count: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """``count`` leaves, best bin first: the queue holds every branch that was passed by.
+
+        More are taken until they hold ``least`` vectors by ``sizes``, or none is left.
+        """
         scores = (self.centres @ query).tolist()
-        queue, found = [(-scores[0], 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(-scores[0], 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (-scores[child], child))
         return found
@@ -162,10 +166,11 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, neighbours: in
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visited = [tree.best_leaves(v, tree.visits) for v in vectors_of(batch.column("embedding"))]
+            visited = [tree.best_leaves(v, tree.visits, sizes, held) for v in vectors_of(batch.column("embedding"))]
             yield batch.append_column("leaves", pa.array(visited, pa.list_(pa.int64())))
 
     index = distinct.mapInArrow(place, "embedding array<double>, entry bigint, ids array<bigint>, leaf bigint").checkpoint()
+    sizes = {r["leaf"]: r["held"] for r in index.groupBy("leaf").agg(F.sum(F.size("ids")).alias("held")).collect()}
     asked = (usable.join(queries.select("vec_id").distinct(), "vec_id").select(F.col("vec_id").alias("query_id"), "embedding").distinct()
              .join(index.select("embedding", "entry"), "embedding").select("query_id", "entry").checkpoint())
     searched = index.join(asked.select("entry").distinct(), "entry", "left_semi").select("entry", "embedding")

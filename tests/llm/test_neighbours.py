@@ -1,6 +1,6 @@
 import numpy as np
 
-from skusync.llm.neighbours import nearest_neighbours
+from skusync.llm.neighbours import KMeansTree, nearest_neighbours
 
 
 def brute_force(vectors, queries, count):
@@ -37,6 +37,14 @@ def test_recall_and_order(spark):
     assert all(list(f) == sorted(f, key=lambda x: (-x[1], x[0])) for f in found.values())
 
 
+def test_small_clusters_get_all_neighbours(spark, monkeypatch):
+    rng, centres = np.random.default_rng(5), 10 * np.eye(12)
+    tree = KMeansTree(np.vstack([centres.mean(axis=0), centres]), [list(range(1, 13)), *[[]] * 12])
+    monkeypatch.setattr(KMeansTree, "fit", lambda sample: tree)
+    rows = [(i, (centres[0 if i % 100 == 0 else 1 + i % 11] + rng.normal(size=12) / 100).tolist(), 1) for i in range(1200)]
+    assert {len(f) for f in searched(spark, rows, 20).values()} == {20}
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0], 0), (1, None, 0), (2, [0.0, 0.0], 0), (3, [float("nan"), 1.0], 0), (4, [None, 1.0], 0), (5, [float("inf"), 1.0], 0),
             (6, [0.5, 0.5], 0), (7, [0.5, 0.25], 0), (8, [1.0], 0), (9, [], 0), (20, None, 0), (40, [0.0, 2.0], 0)]
