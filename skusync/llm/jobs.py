@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skusync.llm.benchmarks import find_items
 from skusync.llm.bpe import encode_documents
 from skusync.llm.exact_dedup import exact_duplicates
 from skusync.llm.language import fit_language_filters, identify_languages
@@ -105,3 +106,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     embeddings = table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in benchmark items, with a digest of those items' ids."""
+    found = find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
