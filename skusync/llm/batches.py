@@ -37,6 +37,14 @@ def id_type(documents: DataFrame) -> str:
     return "binary" if dict(documents.dtypes)["doc_id"] == "binary" else "bigint"
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices that walk through each run [start, start + length), one run after the other."""
     ends = np.cumsum(lengths)

@@ -6,6 +6,8 @@ strings with the same anchor overlap, and together make a segment of text. Segme
 shards by anchor, so that each shard holds all the places where its strings may occur, and the text
 without repeated anchors is never moved. A shard's suffix array, with the common prefixes of
 neighbours in it, then tells which strings repeat.
+
+Anchors are counted first. Filters of bounded size then keep back what surely has no repeated anchor.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skusync.llm.batches import ragged, text_blocks
+from skusync.llm.batches import free_name, ragged, text_blocks
+from skusync.llm.membership import KeyFilter
 from skusync.llm.rolling import SubstringHashes
 from skusync.session import ensure_checkpoint_dir
 
@@ -26,9 +29,9 @@ ANCHOR_BYTES = 48
 #: Texts are searched for anchors in blocks of this size, which fit a processor's cache, and the longest in parts.
 BLOCK_BYTES = 1 << 18
 LONG_TEXT_BYTES = 4 << 20
-#: Text that is put in one suffix array, whose ranks then fit the cache, and segments of one anchor that are.
+#: Text that is put in one suffix array, whose ranks then fit the cache, and text of one anchor that is.
 SHARD_BYTES = 1 << 18
-SHARD_SEGMENTS = 4096
+PART_BYTES = 1 << 20
 
 
 # -- suffix arrays ---------------------------------------------------------------------------
@@ -105,12 +108,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     return (np.maximum.accumulate(np.where(compared, shared + place, 0)) - place)[order]
 
 
-def repeated_starts(text: np.ndarray, starts: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """Which of the strings ``text[s:s + length]`` occur more than once, ``copies`` counting for each."""
+def repeated_starts(text: np.ndarray, starts: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the strings ``text[s:s + length]`` occur more than once, ``copies`` counting for each.
+
+    Also returns a number for each, the same where the strings are equal.
+    """
     order = suffix_array(text)
     group = np.zeros(len(text), np.int64)
     group[order] = np.cumsum(common_prefixes(text, order) < length)
-    return np.bincount(group[starts], weights=copies)[group[starts]] > 1 if len(starts) else np.zeros(0, bool)
+    group = group[starts]
+    return np.bincount(group, weights=copies)[group] > 1 if len(starts) else np.zeros(0, bool), group
 
 
 # -- anchors and segments --------------------------------------------------------------------
@@ -165,17 +172,30 @@ def block_segments(texts: pa.Array, length: int) -> Iterator[tuple[int, dict[str
             yield first, found | {"start": found["start"] + begin, "end": found["end"] + begin}
 
 
-def corpus_segments(texts: DataFrame, length: int) -> DataFrame:
-    """The segments of all texts: key, start, end, anchor, content, inner."""
+def count_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """Anchors that occur more than once, and how many parts their segments are dealt to: anchor, parts."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, found in block_segments(batch.column("text"), length):
+                yield pa.RecordBatch.from_pydict({"anchor": found["anchor"], "size": found["end"] - found["start"], "inner": found["inner"].astype(bool)})
+
+    found = texts.select("text").mapInArrow(find, "anchor bigint, size bigint, inner boolean")
+    return (found.groupBy("anchor").agg(F.count("*").alias("times"), F.sum("size").alias("size"), F.max("inner").alias("inner"))
+            .where("times > 1 or inner").select("anchor", F.ceil(F.col("size") / PART_BYTES).alias("parts")))
+
+
+def corpus_segments(texts: DataFrame, length: int, wanted: KeyFilter) -> DataFrame:
+    """The segments of all texts whose anchor may be among those ``wanted``: key, start, end, anchor, content."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, found in block_segments(batch.column("text"), length):
-                key = batch.column("key").take(pa.array(first + found.pop("row")))
-                yield pa.RecordBatch.from_pydict({"key": key, **{k: pa.array(v) for k, v in found.items()}},
-                                                 schema=pa.schema([("key", pa.binary()), *[(k, pa.int64()) for k in ("start", "end", "anchor", "content")], ("inner", pa.bool_())]))
+                kept = wanted.may_hold(found["anchor"])
+                key = batch.column("key").take(pa.array(first + found["row"][kept]))
+                yield pa.RecordBatch.from_pydict({"key": key, **{k: pa.array(found[k][kept], pa.int64()) for k in ("start", "end", "anchor", "content")}})
 
-    return texts.mapInArrow(find, "key binary, start bigint, end bigint, anchor bigint, content bigint, inner boolean")
+    return texts.mapInArrow(find, "key binary, start bigint, end bigint, anchor bigint, content bigint")
 
 
 def segment_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -231,7 +251,8 @@ def repeats_in_shards(pieces: DataFrame, length: int) -> DataFrame:
     """Search each shard: anchor, content, start, end, digest, found.
 
     A row with ``found`` is a stretch of a segment that repeated strings cover. Where an anchor has
-    several parts, each distinct string of a part gives a row with its digest too, for the merge.
+    several parts, each distinct string gives one row with its digest too, for the merge: if it occurs
+    again in this shard, all its places are found already.
     """
     names = ("anchor", "content", "start", "end", "digest", "found")
 
@@ -244,7 +265,7 @@ def repeats_in_shards(pieces: DataFrame, length: int) -> DataFrame:
             begin = np.cumsum(sizes) - sizes
             counts = sizes - length + 1
             starts, segment = ragged(begin, counts), np.repeat(np.arange(len(texts)), counts)
-            repeated = repeated_starts(text, starts, column["copies"][segment], length)
+            repeated, string = repeated_starts(text, starts, column["copies"][segment], length)
             hit, owner = starts[repeated], segment[repeated]
             new = np.ones(len(hit) + 1, bool)
             new[1:-1] = (hit[1:] != hit[:-1] + 1) | (owner[1:] != owner[:-1])
@@ -254,8 +275,9 @@ def repeats_in_shards(pieces: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
                 column["anchor"][owner], column["content"][owner], hit[first] - begin[owner],
                 hit[last] - begin[owner] + length, np.zeros(len(owner), np.int64), np.ones(len(owner), bool))], names)
-            open_ = column["parts"][segment] > 1
-            if open_.any():
+            open_ = np.flatnonzero(column["parts"][segment] > 1)
+            if len(open_):
+                open_ = open_[np.unique(string[open_], return_index=True)[1]]
                 at, owner = starts[open_], segment[open_]
                 digest = SubstringHashes(text).at(at, at + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
@@ -300,23 +322,27 @@ def mark_repeats(documents: DataFrame, length: int = 200, column: str = "repeats
     ensure_checkpoint_dir(documents.sparkSession)
     # Rows with the same id and text have the same repeats, so they may share a key; others never do.
     parts = F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\0"), F.coalesce("text", F.lit(""))
-    keyed = documents.drop(column).withColumn("_text_key", F.unhex(F.md5(F.concat(*parts))))
-    texts = keyed.select(F.col("_text_key").alias("key"), "text").where(F.octet_length("text") >= length)
-    found = corpus_segments(texts, length)
-    anchors = (found.groupBy("anchor").agg(F.count("*").alias("times"), F.max("inner").alias("inner"))
-               .where("times > 1 or inner").select("anchor", F.ceil(F.col("times") / SHARD_SEGMENTS).alias("parts")))
-    places = found.drop("inner").join(anchors, "anchor").checkpoint()
-    distinct = places.groupBy("anchor", "parts", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("place"))
-    wanted = distinct.select("anchor", "parts", "content", "copies", "place.*", F.expr("pmod(content, parts)").alias("part"))
-    searched = repeats_in_shards(segment_texts(wanted, texts), length).checkpoint()
+    documents = documents.drop(column)
+    name = free_name(documents, "_text_key")
+    keyed = documents.withColumn(name, F.unhex(F.md5(F.concat(*parts))))
+    texts = keyed.select(F.col(name).alias("key"), "text").where(F.octet_length("text") >= length)
+    anchors = count_anchors(texts, length).checkpoint()
+    places = corpus_segments(texts, length, KeyFilter.of(anchors, F.col("anchor"))).join(anchors, "anchor").checkpoint()
+    wanted = places.groupBy("anchor", "parts", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("place")).select(
+        "anchor", "parts", "content", "copies", "place.*", F.expr("pmod(content, parts)").alias("part")).checkpoint()
+    holders = KeyFilter.of(wanted, F.xxhash64("key"))
+    searched = repeats_in_shards(segment_texts(wanted, texts.where(holders.test(F.xxhash64("key")))), length).checkpoint()
     stretches = searched.where("found").select("anchor", "content", "start", "end").unionByName(
         merge_shards(searched.where("not found")))
     repeats = (places.select("key", "anchor", "content", F.col("start").alias("at"))
                .join(stretches, ["anchor", "content"])
-               .groupBy(F.col("key").alias("_text_key")).agg(F.collect_set(F.struct(
-                   (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias(column)))
-    return keyed.join(repeats, "_text_key", "left").drop("_text_key")
+               .groupBy(F.col("key").alias(name)).agg(F.collect_set(F.struct(
+                   (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias(column))).checkpoint()
+    # Texts without repeats stay where they are.
+    may_repeat = KeyFilter.of(repeats, F.xxhash64(name)).test(F.xxhash64(name))
+    none = F.lit(None).cast(repeats.schema[column].dataType)
+    return keyed.where(may_repeat).join(repeats, name, "left").unionByName(keyed.where(~may_repeat).withColumn(column, none)).drop(name)
 
 
 def without_stretches(text: bytes, stretches: list[dict] | None) -> tuple[bytes, int]:
@@ -335,14 +361,15 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     Characters of which a cut takes only some bytes go too. Null texts stay null.
     """
-    marked = mark_repeats(documents, length, "_repeats")
+    repeats = free_name(documents, "_repeats")
+    marked = mark_repeats(documents, length, repeats)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = [t and without_stretches(t.encode(), s)[0].decode(errors="ignore")
-                     for t, s in zip(batch.column("text").to_pylist(), batch.column("_repeats").to_pylist())]
+                     for t, s in zip(batch.column("text").to_pylist(), batch.column(repeats).to_pylist())]
             texts = pa.array(texts, batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), texts).drop_columns(["_repeats"])
+            yield batch.set_column(at, batch.schema.field(at), texts).drop_columns([repeats])
 
-    return marked.mapInArrow(cut, marked.drop("_repeats").schema)
+    return marked.mapInArrow(cut, marked.drop(repeats).schema)

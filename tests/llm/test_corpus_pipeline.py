@@ -49,6 +49,12 @@ def test_rows_are_dropped_one_by_one(spark, tiny):
     assert left("near_copies") == sorted([*once, (1, a)], key=str)
 
 
+def test_other_columns_stay(spark, tiny):
+    docs = documents(spark, [prose(1), prose(2)]).withColumnsRenamed({"key": "_row", "count": "group", "repeats": "_text_key"})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, tiny).columns == docs.columns, name
+
+
 def test_whole_run(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert 0 < packed.select("doc_id").distinct().count() < 1000

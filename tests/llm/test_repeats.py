@@ -5,7 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from skusync.llm import suffix_dedup
+from skusync.llm.membership import KeyFilter
 from skusync.llm.suffix_dedup import common_prefixes, mark_repeats, remove_repeats, suffix_array, without_stretches
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -34,9 +37,9 @@ def covered(texts, length):
     return left
 
 
-@pytest.mark.parametrize("segments", [8192, 3])
-def test_repeats_equal_brute_force(spark, monkeypatch, segments):
-    monkeypatch.setattr(suffix_dedup, "SHARD_SEGMENTS", segments)
+@pytest.mark.parametrize("part_bytes", [1 << 20, 800])
+def test_repeats_equal_brute_force(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", part_bytes)
     passage = prose(99, 60)
     texts = [*ODD_TEXTS, *[prose(i) for i in range(12)], *[prose(50)] * 5]
     texts += [f"{prose(i, 30)} {passage} {prose(i + 1000, 30)}" for i in range(200, 220)]
@@ -66,6 +69,29 @@ def test_other_columns_stay(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_names_of_its_own_columns_may_be_taken(spark):
+    docs = documents(spark, [prose(1), prose(1)]).withColumnsRenamed({"key": "_text_key", "repeats": "_repeats"})
+    assert sorted(map(tuple, remove_repeats(docs).collect())) == [(0, "", "key0", 0, "x"), (1, "", "key1", 1, "x")]
+
+
+def test_a_passage_of_many_texts_is_merged_once_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 4000)
+    merged = []
+    monkeypatch.setattr(suffix_dedup, "merge_shards", lambda strings: merged.append(strings.count()) or strings.select("anchor", "content", "start", "end"))
+    passage = prose(99, 60)
+    mark_repeats(documents(spark, [f"{prose(i, 30)} {passage} {prose(i + 1000, 30)}" for i in range(400)])).count()
+    assert merged[0] < 400 * 200
+
+
+def test_full_filters_lose_nothing(spark):
+    rows = spark.range(0, 3_000_000, 7).checkpoint()
+    held = KeyFilter.of(rows, F.col("id"))
+    assert held.may_hold(np.arange(0, 3_000_000, 7)).all() and held.may_hold(np.arange(1, 3_000_000, 7)).mean() < 0.2
+    assert rows.where(held.test(F.col("id"))).count() == rows.count()
+    held.bits = held.bits[:16] | -1
+    assert held.may_hold(np.arange(100)).all()
+
+
 def test_runs_are_counted_once():
     stretches = [{"start": 2, "end": 4}, {"start": 3, "end": 6}, {"start": 6, "end": 7}, {"start": 9, "end": 10}]
     assert without_stretches(b"0123456789", stretches) == (b"0178", 2)
