@@ -22,9 +22,11 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skusync.sources.commits import ResponseNumbers
+
 SINK_SCHEMA = ("phase string, partition_id int, batch_no int, line_no int, identifier string, "
                "received_at timestamp_ntz, body string, transport_error string")
 
@@ -36,6 +38,16 @@ class Transport(Protocol):
         ...
 
 
+class TableTransport(Protocol):
+    """Takes all lines of a phase as one table, like a service with a bulk import.
+
+    Returns one answer per line with the columns that ``deliver`` returns.
+    """
+
+    def send_table(self, lines: DataFrame, phase: str, run_id: int) -> DataFrame:
+        ...
+
+
 class OutboxTransport:
     """Stages each request batch as a JSON Lines file for another system to send.
 
@@ -139,36 +151,39 @@ def _ship_by_value(obj) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def deliver(lines: DataFrame, phase: str, transport: Transport, run_id: int,
+def deliver(lines: DataFrame, phase: str, transport: Transport | TableTransport, run_id: int,
             batch_size: int = 100, parallelism: int | None = None) -> DataFrame:
-    """Send ``lines(identifier, line)``; one response row per line.
+    """Send ``lines(identifier, line)``; one answer per line, which ``number_answers`` turns into response records.
 
     ``parallelism`` caps concurrent requests by repartitioning the documents
-    (by identifier, so a rerun regroups them the same way). For a failed
-    batch the identifier of each line is kept, so dead letters can be resent.
+    (by identifier, so a rerun regroups them the same way). Each answer keeps the identifier of
+    the line that was sent, whether or not the service names it.
     """
+    if hasattr(transport, "send_table"):
+        return transport.send_table(lines, phase, run_id)
     _ship_by_value(transport)
     docs = lines.select("identifier", "line")
     if parallelism is not None:
         docs = docs.repartition(parallelism, "identifier")
     sent = docs.mapInPandas(_send_partition(phase, transport, batch_size), SINK_SCHEMA)
     return sent.select(
-        response_id(run_id, phase, batch_size).alias("response_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"), "phase", "partition_id", "batch_no",
+        "partition_id", (F.col("batch_no").cast("bigint") * batch_size + F.col("line_no") - 1).alias("place"),
+        F.lit(run_id).cast("bigint").alias("run_id"), "phase", "batch_no",
         "received_at", "body", "transport_error", "identifier")
 
 
-def response_id(run_id: int, phase: str, batch_size: int) -> Column:
-    """A number for each line sent: run (19 bits), phase (1), task (16) and line in the task (27).
-
-    Unlike a hash it can't give two lines the same number, which readers of the log take for
-    copies of one response.
-    """
-    line = F.col("batch_no") * F.lit(batch_size).cast("bigint") + F.col("line_no")
-    task = F.col("partition_id").cast("bigint")
-    number = F.lit(run_id * 2 + (phase != "products")).cast("bigint") * (1 << 43) + task * (1 << 27) + line
-    fits = (task < 1 << 16) & (line < 1 << 27)
-    return F.when(fits, number).otherwise(F.raise_error(F.lit("too many tasks or lines in one delivery")))
+def number_answers(answers: DataFrame, numbers: ResponseNumbers) -> DataFrame:
+    """Give each stored answer a response_id of its own, without gaps. Only line counts per task reach the driver."""
+    counts = answers.groupBy("partition_id").agg((F.max("place") + 1).alias("n")).orderBy("partition_id").collect()
+    first = numbers.take(sum(r["n"] for r in counts))
+    offsets = []
+    for r in counts:
+        offsets.append((r["partition_id"], first))
+        first += r["n"]
+    offsets = answers.sparkSession.createDataFrame(offsets, "partition_id int, first bigint")
+    return answers.join(offsets, "partition_id").select(
+        (F.col("first") + F.col("place")).alias("response_id"), "run_id", "phase", "partition_id", "batch_no",
+        "received_at", "body", "transport_error", "identifier")
 
 
 def product_lines(documents: DataFrame) -> DataFrame:

@@ -57,6 +57,9 @@ def parse_bodies(records: DataFrame) -> DataFrame:
 
     The JSON parser stops after the first value, so text behind it is found by parsing the
     body inside an array and an object too. An object that repeats a key is valid.
+
+    Records of an own delivery have an ``identifier``: the item of the line that was sent. It counts, whatever
+    item the body names.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     recs = records.withColumn("_v", F.expr(
@@ -70,9 +73,10 @@ def parse_bodies(records: DataFrame) -> DataFrame:
         "THEN variant_get(e:property, '$', 'string') END, "
         "'message', CASE WHEN schema_of_variant(e:message) = 'STRING' "
         "THEN variant_get(e:message, '$', 'string') END)) END")
+    named = F.when(is_object, _field("_v", "identifier", "string"))
     return recs.select(
         "response_id", "run_id", "phase", "batch_no", "received_at",
-        F.when(is_object, _field("_v", "identifier", "string")).alias("identifier"),
+        (F.coalesce("identifier", named) if "identifier" in records.columns else named).alias("identifier"),
         F.when(is_object, _field("_v", "status_code", "int")).alias("status_code"),
         F.when(is_object, _field("_v", "message", "string")).alias("message"),
         F.col("body").alias("raw"), "transport_error",
@@ -254,6 +258,20 @@ def acknowledged(parsed: DataFrame, run_id: int) -> DataFrame:
     return ok.select("identifier", "phase").distinct()
 
 
+def answers(responses: DataFrame) -> DataFrame:
+    """Each line that was sent, and whether it was accepted: run_id, phase, identifier, accepted.
+
+    Only a status from 200 to 299 accepts it. Answers that can't be read or have no status don't.
+    """
+    accepted = F.col("status_code").between(200, 299) & F.col("transport_error").isNull()
+    return parse_bodies(responses).select("run_id", "phase", "identifier", F.coalesce(accepted, F.lit(False)).alias("accepted"))
+
+
+def open_items(responses: DataFrame) -> DataFrame:
+    """Items of which the service did not accept every document: identifier."""
+    return answers(responses).where("NOT accepted").select("identifier").distinct()
+
+
 def failure_history(known: DataFrame, runs: DataFrame) -> DataFrame:
     """Failed items per run, with the run since which each has kept failing.
 

@@ -15,12 +15,15 @@ Order of effects:
    written from the stored responses.
 6. The snapshot is committed last, and held when a phase failed in
    transport, so the next run sends the same delta again.
+
+With ``retries``, every item stays open until all its documents were accepted: the snapshot is committed
+with its previous rows, and lists it, so the next run sends it again and all others are done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,8 @@ from skusync.operators import delivery as dl
 from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.operators.extract import extract_catalog
-from skusync.sources.snapshots import read_snapshot, register_snapshot
+from skusync.sources.commits import ResponseNumbers
+from skusync.sources.snapshots import latest_snapshot, register_snapshot, write_snapshot
 from skusync.sources.tables import CatalogSources
 from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
 
@@ -49,6 +53,7 @@ class SyncSettings:
     attributes: tuple = PRODUCT_ATTRIBUTES
     validate_text: bool = True
     on_delete: str = "skip"
+    retries: bool = False
 
 
 @dataclass
@@ -59,6 +64,8 @@ class SyncResult:
     n_delete: int = 0
     n_product_documents: int = 0
     n_association_documents: int = 0
+    n_retried: int = 0
+    n_open: int = 0
     transport_failed: bool = False
     snapshot_version: int | None = None
     outputs: dict[str, str] = field(default_factory=dict)
@@ -87,15 +94,18 @@ def invalid_text(sources: CatalogSources) -> DataFrame:
     return ch.union_all(parts).distinct()
 
 
+def send_phase(lines: DataFrame, phase: str, transport, settings: SyncSettings, numbers: ResponseNumbers, folder: str) -> DataFrame:
+    """Send one phase and store its response records, each with a number of its own."""
+    sent = dl.deliver(lines, phase, transport, settings.run_id, settings.batch_size, settings.parallelism)
+    answers = _write(sent, f"{folder}/answers_{phase}")
+    return _write(dl.number_answers(answers, numbers), f"{folder}/responses_{phase}")
+
+
 def send_phases(product_docs: DataFrame, association_docs: DataFrame, transport,
-                settings: SyncSettings, folder: str) -> DataFrame:
+                settings: SyncSettings, numbers: ResponseNumbers, folder: str) -> DataFrame:
     """Products first, then associations; each phase's responses are stored before the next."""
-    prod = dl.deliver(dl.product_lines(product_docs), rs.PRODUCTS, transport, settings.run_id,
-                      settings.batch_size, settings.parallelism)
-    prod = _write(prod, f"{folder}/responses_products")
-    assoc = dl.deliver(dl.association_lines(association_docs), rs.ASSOCIATIONS, transport,
-                       settings.run_id, settings.batch_size, settings.parallelism)
-    assoc = _write(assoc, f"{folder}/responses_associations")
+    prod = send_phase(dl.product_lines(product_docs), rs.PRODUCTS, transport, settings, numbers, folder)
+    assoc = send_phase(dl.association_lines(association_docs), rs.ASSOCIATIONS, transport, settings, numbers, folder)
     return prod.unionByName(assoc)
 
 
@@ -103,7 +113,7 @@ def report_run(responses: DataFrame, runs: DataFrame, routes: DataFrame,
                folder: str) -> dict[str, DataFrame]:
     """Dead letters, the error report (when not empty) and alerts of stored responses."""
     parsed = rs.parse_responses(responses.select(
-        "response_id", "run_id", "phase", "batch_no", "received_at", "body", "transport_error"))
+        "response_id", "run_id", "phase", "batch_no", "received_at", "body", "transport_error", "identifier"))
     dead = rs.dead_letters(parsed)
     dead_path = f"{folder}/dead_letters"
     report = rs.reconcile_errors(rs.failed_responses(parsed))
@@ -153,16 +163,38 @@ def quarantine_invalid_text(sources: CatalogSources, folder: str) -> None:
         raise QuarantinedRun(f"invalid UTF-8 in sources; see {folder}/quarantine")
 
 
-def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: DataFrame,
-                 settings: SyncSettings, folder: str) -> SyncResult:
-    """Run one sync end to end and return its counts."""
-    spark = sources.erp_item.sparkSession
-    result = SyncResult()
+def commit_accepted(spark: SparkSession, state_root: str, catalog_path: str, previous: DataFrame, open_items: DataFrame,
+                    open_path: str, note: str, after: int) -> int:
+    """Commit the catalog with the previous rows of items that are still open, and the list of them."""
+    if open_items.isEmpty():
+        return register_snapshot(spark, state_root, catalog_path, note, after, open_path)
+    keys = open_items.select(F.col("identifier").alias(KEY))
+    catalog = spark.read.parquet(catalog_path)
+    kept = catalog.join(keys, KEY, "left_anti").unionByName(previous.join(keys, KEY, "left_semi"))
+    return write_snapshot(kept, state_root, note, after, open_path)
+
+
+def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: DataFrame | None,
+                 settings: SyncSettings, folder: str, failed: DataFrame | None = None) -> SyncResult:
+    """Run one sync end to end and return its counts; see ``sync_stored_catalog``."""
     if settings.validate_text:
         quarantine_invalid_text(sources, folder)
+    _write(extract_catalog(sources), f"{folder}/catalog")
+    return sync_stored_catalog(sources.erp_item.sparkSession, f"{folder}/catalog", state_root, transport, routes, settings, folder, failed)
+
+
+def sync_stored_catalog(spark: SparkSession, catalog_path: str, state_root: str, transport, routes: DataFrame | None,
+                        settings: SyncSettings, folder: str, failed: DataFrame | None = None) -> SyncResult:
+    """Compare a stored catalog with the last snapshot, send what changed, report and commit.
 
-    catalog = _write(extract_catalog(sources), f"{folder}/catalog")
-    previous = read_snapshot(spark, state_root, catalog.schema)
+    With ``settings.retries``, items that the last run left open are sent too. Where no run with retries has committed
+    yet, ``failed`` (identifier) lists them. ``{folder}/rows`` holds the catalog rows sent, with the reason.
+    Without ``routes``, no reports and alerts are written.
+    """
+    result = SyncResult()
+    catalog = spark.read.parquet(catalog_path)
+    latest = latest_snapshot(spark, state_root)
+    previous = spark.read.schema(catalog.schema).parquet(latest.path) if latest else spark.createDataFrame([], catalog.schema)
     changes = _write(ch.detect_changes(catalog, previous), f"{folder}/changes")
     counts = {r["change_type"]: r["n"] for r in
               changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -171,29 +203,75 @@ def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: Da
     result.n_update = counts.get(ch.UPDATE, 0)
     result.n_delete = counts.get(ch.DELETE, 0)
 
-    removed = docs.removed_documents(changes, ch.conform_columns(previous, CATALOG_COLUMNS, like=catalog),
-                                     settings.on_delete, settings.attributes, settings.base_url)
-    if result.n_insert + result.n_update > 0 or settings.on_delete != "skip" and result.n_delete > 0:
-        live = changes.where(F.col("change_type") != ch.DELETE)
-        # Both phases send the same stored rows.
-        rows = _write(catalog.join(live, KEY, "inner").distinct(), f"{folder}/changed_rows")
+    reasons = changes.where(F.col("change_type") != ch.DELETE).select(KEY, F.lit("changed").alias("reason"))
+    if settings.retries:
+        if latest and latest.open_items:
+            failed = spark.read.parquet(latest.open_items)
+        if failed is not None:
+            retried = failed.select(F.col("identifier").alias(KEY)).distinct().join(reasons, KEY, "left_anti")
+            reasons = reasons.unionByName(retried.withColumn("reason", F.lit("retry")))
+    # Both phases send the same stored rows.
+    rows = _write(catalog.join(reasons, KEY).distinct(), f"{folder}/rows")
+    result.n_retried = rows.where("reason = 'retry'").select(KEY).distinct().count() if settings.retries else 0
+    open_path = f"{folder}/open_items"
+    open_items = spark.createDataFrame([], "identifier string")
+    if result.n_insert + result.n_update + result.n_retried > 0 or settings.on_delete != "skip" and result.n_delete > 0:
         product_docs = docs.product_documents(rows, settings.attributes, settings.base_url)
         if settings.on_delete != "skip":
-            product_docs = product_docs.unionByName(removed)
-        association_docs = docs.association_documents(rows)
-        runs = spark.createDataFrame([(settings.run_id, settings.run_date)],
-                                     "run_id bigint, run_date date")
-        responses = send_phases(product_docs, association_docs, transport, settings, folder)
+            product_docs = product_docs.unionByName(docs.removed_documents(
+                changes, ch.conform_columns(previous, CATALOG_COLUMNS, like=catalog), settings.on_delete, settings.attributes, settings.base_url))
+        responses = send_phases(product_docs, docs.association_documents(rows), transport, settings,
+                                ResponseNumbers(spark, state_root), folder)
         sent = {r["phase"]: r["n"] for r in
                 responses.groupBy("phase").agg(F.count(F.lit(1)).alias("n")).collect()}
         result.n_product_documents = sent.get(rs.PRODUCTS, 0)
         result.n_association_documents = sent.get(rs.ASSOCIATIONS, 0)
-        reports = report_run(responses, runs, routes, folder)
-        result.transport_failed = "dead_letters" in reports
-        result.outputs.update({k: folder for k in reports})
-
-    if not result.transport_failed:
+        open_items = rs.open_items(responses)
+        if routes is not None:
+            runs = spark.createDataFrame([(settings.run_id, settings.run_date)],
+                                         "run_id bigint, run_date date")
+            reports = report_run(responses, runs, routes, folder)
+            result.outputs.update({k: folder for k in reports})
+        result.transport_failed = not responses.where("transport_error IS NOT NULL").isEmpty()
+
+    note, after = f"run {settings.run_id}", latest.version if latest else 0
+    if settings.retries:
+        open_items = _write(open_items, open_path)
+        result.n_open = open_items.count()
+        result.snapshot_version = commit_accepted(spark, state_root, catalog_path, previous, open_items, open_path, note, after)
+    elif not result.transport_failed:
         # The catalog is stored already; committing names it, without another copy.
-        result.snapshot_version = register_snapshot(spark, state_root, f"{folder}/catalog",
-                                                    note=f"run {settings.run_id}")
+        result.snapshot_version = register_snapshot(spark, state_root, catalog_path, note, after)
     return result
+
+
+def sync_until_accepted(spark: SparkSession, catalog_path: str, state_root: str, transport, settings: SyncSettings,
+                        folder: str, most_runs: int = 100) -> DataFrame:
+    """Sync a stored catalog again and again until a run has nothing to send, and tell how that went for each item.
+
+    Runs are numbered on from ``settings.run_id``; each keeps its answers in a folder of its own. If the service still
+    rejects items after ``most_runs``, they stay open. Returns identifier, change_type, n_runs that sent the item, and
+    in how many of them its product and its association documents were rejected.
+    """
+    settings = replace(settings, retries=True)
+    folders: list[str] = []
+    while len(folders) < most_runs:
+        folders.append(f"{folder}/run-{len(folders):04d}")
+        result = sync_stored_catalog(spark, catalog_path, state_root, transport, None, settings, folders[-1])
+        if not result.n_product_documents + result.n_association_documents:
+            break
+        settings = replace(settings, run_id=settings.run_id + 1)
+    paths = [f"{f}/responses_{phase}" for f in folders[:-1] for phase in (rs.PRODUCTS, rs.ASSOCIATIONS)]
+    changes = spark.read.parquet(f"{folders[0]}/changes").where(F.col("change_type") != ch.DELETE)
+    if not paths:
+        return changes.select(F.col(KEY).alias("identifier"), "change_type", *[F.lit(0).alias(c) for c in (
+            "n_runs", "n_product_rejections", "n_association_rejections")])
+
+    def rejections(phase: str):
+        runs = F.count_distinct(F.when(~F.col("accepted") & (F.col("phase") == phase), F.col("run_id")))
+        return runs.cast("int")
+
+    history = rs.answers(spark.read.parquet(*paths)).groupBy("identifier").agg(
+        F.count_distinct("run_id").cast("int").alias("n_runs"), rejections(rs.PRODUCTS).alias("n_product_rejections"),
+        rejections(rs.ASSOCIATIONS).alias("n_association_rejections"))
+    return changes.select(F.col(KEY).alias("identifier"), "change_type").join(history, "identifier")

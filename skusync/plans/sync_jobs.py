@@ -21,7 +21,8 @@ from skusync.operators import target as tg
 from skusync.plans import sync
 from skusync.plans.catalog import CatalogRun
 from skusync.session import run_folder
-from skusync.sources.snapshots import latest_snapshot_version, register_snapshot, write_snapshot
+from skusync.sources.commits import ResponseNumbers
+from skusync.sources.snapshots import latest_snapshot_version, register_snapshot
 from skusync.sources.tables import load_sources, read_table
 from skusync.spec import KEY
 
@@ -30,7 +31,7 @@ REPORT_SCHEMA = ("identifier string, status_code_data_sync_error int, "
                  "message_associations_sync_error string")
 
 
-def _next_run(spark: SparkSession, root: str) -> tuple[int, dt.date]:
+def next_run(spark: SparkSession, root: str) -> tuple[int, dt.date]:
     """The run after the last one logged in sync_runs (id and date)."""
     last = read_table(spark, root, "sync_runs").agg(
         F.max("run_id").alias("r"), F.max("run_date").alias("d")).first()
@@ -61,23 +62,21 @@ def deliver_product_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Send the run's product documents in batches; one response per item."""
     folder = run_folder(spark, "deliver-products")
     run = _checked_run(spark, root, folder)
-    run_id, _ = _next_run(spark, root)
-    sent = dl.deliver(dl.product_lines(run.product_documents()), rs.PRODUCTS,
-                      dl.OutboxTransport(f"{folder}/outbox"), run_id)
-    sent.write.parquet(f"{folder}/responses")
-    return spark.read.parquet(f"{folder}/responses")
+    run_id, run_date = next_run(spark, root)
+    return sync.send_phase(dl.product_lines(run.product_documents()), rs.PRODUCTS, dl.OutboxTransport(f"{folder}/outbox"),
+                           sync.SyncSettings(run_id=run_id, run_date=run_date), ResponseNumbers(spark, f"{folder}/state"), folder)
 
 
 def deliver_association_upserts(spark: SparkSession, root: str) -> DataFrame:
     """After the product phase, send the association documents; one response per item."""
     folder = run_folder(spark, "deliver-associations")
     run = _checked_run(spark, root, folder)
-    run_id, run_date = _next_run(spark, root)
+    run_id, run_date = next_run(spark, root)
     run.changed_rows.write.parquet(f"{folder}/changed_rows")
     rows = spark.read.parquet(f"{folder}/changed_rows")
     responses = sync.send_phases(docs.product_documents(rows), docs.association_documents(rows),
-                                 dl.OutboxTransport(f"{folder}/outbox"),
-                                 sync.SyncSettings(run_id=run_id, run_date=run_date), folder)
+                                 dl.OutboxTransport(f"{folder}/outbox"), sync.SyncSettings(run_id=run_id, run_date=run_date),
+                                 ResponseNumbers(spark, f"{folder}/state"), folder)
     return responses.where(F.col("phase") == rs.ASSOCIATIONS)
 
 
@@ -162,6 +161,14 @@ def first_load_catalog(spark: SparkSession, root: str, state_root: str | None =
     return spark.read.parquet(f"{folder}/changes")
 
 
+def state_folder(spark: SparkSession, root: str, state_root: str | None, folder: str) -> str:
+    """The snapshot folder of earlier runs; where it has no snapshot yet, the catalog_snapshot table is the first one."""
+    state = state_root or f"{folder}/state"
+    if latest_snapshot_version(spark, state) is None:
+        register_snapshot(spark, state, f"{root.rstrip('/')}/catalog_snapshot.parquet", note="seed")
+    return state
+
+
 def sync_catalog_run(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """The whole scheduled sync against the stored snapshot; returns its counts.
 
@@ -169,11 +176,8 @@ def sync_catalog_run(spark: SparkSession, root: str, state_root: str | None = No
     given, the folder's catalog_snapshot table is the first one.
     """
     folder = run_folder(spark, "sync")
-    state = state_root or f"{folder}/state"
-    if latest_snapshot_version(spark, state) is None:
-        register_snapshot(spark, state, f"{root.rstrip('/')}/catalog_snapshot.parquet", note="seed")
-    run_id, run_date = _next_run(spark, root)
-    result = sync.sync_catalog(load_sources(spark, root), state,
+    run_id, run_date = next_run(spark, root)
+    result = sync.sync_catalog(load_sources(spark, root), state_folder(spark, root, state_root, folder),
                                dl.OutboxTransport(f"{folder}/outbox"),
                                read_table(spark, root, "alert_routes"),
                                sync.SyncSettings(run_id=run_id, run_date=run_date),
@@ -190,6 +194,7 @@ def resume_interrupted_run(spark: SparkSession, root: str, run_id: int | None =
     """
     run_id = _last_run(spark, root) if run_id is None else run_id
     folder = run_folder(spark, "resume")
+    state = state_root or f"{folder}/state"
     run = _checked_run(spark, root, folder)
     wanted = run.changes.where(F.col("change_type") != ch.DELETE).select(
         KEY, F.explode(F.array(F.lit(rs.PRODUCTS), F.lit(rs.ASSOCIATIONS))).alias("phase"))
@@ -203,9 +208,9 @@ def resume_interrupted_run(spark: SparkSession, root: str, run_id: int | None =
 
     responses = sync.send_phases(docs.product_documents(rows(rs.PRODUCTS)), docs.association_documents(rows(rs.ASSOCIATIONS)),
                                  transport or dl.OutboxTransport(f"{folder}/outbox"),
-                                 sync.SyncSettings(run_id=run_id, run_date=dt.date.today()), folder)
+                                 sync.SyncSettings(run_id=run_id, run_date=dt.date.today()), ResponseNumbers(spark, state), folder)
     if responses.where("transport_error IS NOT NULL").isEmpty():
-        register_snapshot(spark, state_root or f"{folder}/state", run.catalog_path, note=f"resumed run {run_id}")
+        register_snapshot(spark, state, run.catalog_path, note=f"resumed run {run_id}")
     return remaining
 
 
@@ -218,31 +223,19 @@ def apply_upserts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_with_retries(spark: SparkSession, root: str, state_root: str | None = None,
-                      transport: dl.Transport | None = None) -> DataFrame:
+                      transport: dl.Transport | dl.TableTransport | None = None) -> DataFrame:
     """Send changed items, and those that the service rejected earlier, and list what was sent.
 
-    An item whose last known response failed in either phase is sent again. The snapshot keeps the
-    previous rows of items that fail now, so the next run finds them changed and sends them again.
+    An item stays open until a run gets all its documents accepted. The state folder lists open items; before
+    its first run, they are those whose last known response in the log failed in either phase.
     """
     folder = run_folder(spark, "retries")
-    run = _checked_run(spark, root, folder)
-    run_id, run_date = _next_run(spark, root)
-    changed = run.changes.where(F.col("change_type") != ch.DELETE).select(KEY, F.lit("changed").alias("reason"))
+    run_id, run_date = next_run(spark, root)
     known = rs.parse_responses(read_table(spark, root, "pim_responses"), "status_code IS NOT NULL AND identifier IS NOT NULL")
     failed = rs.last_status(known.where(F.col("phase").isin(rs.PRODUCTS, rs.ASSOCIATIONS)), "phase").where(rs.not_2xx("last_status_code"))
-    retried = failed.select(F.col("identifier").alias(KEY)).distinct().join(changed, KEY, "left_anti")
-    reasons = changed.unionByName(retried.withColumn("reason", F.lit("retry")))
-    run.catalog.join(reasons, KEY).distinct().write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-
-    responses = sync.send_phases(docs.product_documents(rows), docs.association_documents(rows),
-                                 transport or dl.OutboxTransport(f"{folder}/outbox"),
-                                 sync.SyncSettings(run_id=run_id, run_date=run_date), folder)
-    unsent = responses.where("transport_error IS NOT NULL").select(F.col("identifier").alias(KEY))
-    rejected = rs.parse_responses(responses, rs.not_2xx()).select(F.col("identifier").alias(KEY))
-    open_items = unsent.unionByName(rejected).distinct()
-    kept = run.catalog.join(open_items, KEY, "left_anti").unionByName(run.snapshot.join(open_items, KEY, "left_semi"))
-    write_snapshot(kept, state_root or f"{folder}/state", note=f"run {run_id}")
-
+    sync.sync_catalog(load_sources(spark, root), state_folder(spark, root, state_root, folder), transport or dl.OutboxTransport(f"{folder}/outbox"),
+                      read_table(spark, root, "alert_routes"), sync.SyncSettings(run_id=run_id, run_date=run_date, retries=True),
+                      f"{folder}/run", failed)
+    rows = spark.read.parquet(f"{folder}/run/rows")
     return rows.select(F.col(KEY).alias("identifier"), "reason", docs.enabled_column().alias("enabled"),
                        docs.values_json(rows).alias("values_json"), *docs.association_columns())

@@ -1,50 +1,51 @@
 """Versioned catalog snapshots.
 
 Each sync writes the whole catalog as a new Parquet version folder and only
-then appends the version to a small commit log. Readers take the latest
+then adds the version to a small commit log. Readers take the latest
 committed version, so a run that dies half-way through a write leaves the
-previous snapshot in force, and nothing is ever overwritten in place.
+previous snapshot in force, and nothing is ever overwritten in place. Of two
+runs that commit the same version, one wins.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from skusync.sources.commits import claim, entries
 from skusync.spec import CATALOG_COLUMNS
 
-_LOG_SCHEMA = StructType([
-    StructField("version", LongType()),
-    StructField("path", StringType()),
-    StructField("committed_at", StringType()),
-    StructField("note", StringType()),
-])
+_LOG_SCHEMA = "version bigint, path string, committed_at string, note string, open_items string"
 
 
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_commits"
+class SnapshotConflict(RuntimeError):
+    """Another run has committed a snapshot since this one read the last."""
 
 
-def _read_log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).json(_log_path(root))
-    except Exception as exc:  # the log folder does not exist before the first commit
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+class Snapshot(NamedTuple):
+    """A committed snapshot, and where the items are listed that the service hasn't accepted yet, if any."""
+
+    version: int
+    path: str
+    open_items: str | None = None
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
+    """The newest committed snapshot, or None before the first."""
+    log = entries(spark, f"{root.rstrip('/')}/_commits", _LOG_SCHEMA)
+    row = None if log is None else log.where("version IS NOT NULL").orderBy(F.col("version").desc()).first()
+    return None if row is None else Snapshot(int(row["version"]), row["path"], row["open_items"])
 
 
 def latest_snapshot_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(version, path) of the newest committed snapshot, or None before the first."""
-    log = _read_log(spark, root)
-    if log is None:
-        return None
-    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-    return None if row is None else (int(row["version"]), row["path"])
+    latest = latest_snapshot(spark, root)
+    return None if latest is None else (latest.version, latest.path)
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -58,25 +59,27 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(latest[1])
 
 
-def _commit(spark: SparkSession, root: str, path: str, note: str) -> int:
-    latest = latest_snapshot_version(spark, root)
-    version = 1 if latest is None else latest[0] + 1
-    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    (spark.createDataFrame([(version, path, stamp, note)], _LOG_SCHEMA)
-     .coalesce(1).write.mode("append").json(_log_path(root)))
-    return version
-
-
-def register_snapshot(spark: SparkSession, root: str, path: str, note: str = "") -> int:
-    """Commit an existing catalog folder as the next version, without copying it."""
-    return _commit(spark, root, path, note)
+def register_snapshot(spark: SparkSession, root: str, path: str, note: str = "", after: int | None = None,
+                      open_items: str | None = None) -> int:
+    """Commit an existing catalog folder as the next version, without copying it; returns the version.
 
-
-def write_snapshot(catalog: DataFrame, root: str, note: str = "") -> int:
-    """Write the catalog as the next version and commit it; returns the version."""
-    spark = catalog.sparkSession
+    ``after`` is the version that the run started from (0 for none), by default the latest. Of two runs that started
+    from the same version, one commits and the other gets a SnapshotConflict.
+    """
+    if after is None:
+        latest = latest_snapshot(spark, root)
+        after = latest.version if latest else 0
+    entry = {"version": after + 1, "path": path, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "note": note,
+             "open_items": open_items}
+    if not claim(spark, f"{root.rstrip('/')}/_commits/{after + 1:010d}.json", entry):
+        raise SnapshotConflict(f"version {after + 1} of {root} was committed by another run")
+    return after + 1
+
+
+def write_snapshot(catalog: DataFrame, root: str, note: str = "", after: int | None = None, open_items: str | None = None) -> int:
+    """Write the catalog as the next version and commit it like ``register_snapshot``."""
     # Each attempt has a folder of its own, so what a dead one left behind is in nobody's way.
     path = f"{root.rstrip('/')}/catalog-{uuid.uuid4().hex}"
     cols = [c for c in CATALOG_COLUMNS if c in catalog.columns] or catalog.columns
     catalog.select(*cols).write.mode("errorifexists").parquet(path)
-    return _commit(spark, root, path, note)
+    return register_snapshot(catalog.sparkSession, root, path, note, after, open_items)

@@ -24,6 +24,7 @@ from skusync.operators import delivery as dl
 from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.operators.extract import extract_catalog
+from skusync.sources.commits import ResponseNumbers
 from skusync.sources.tables import SOURCE_TABLES, CatalogSources, read_batches, stream_table
 from skusync.spec import CATALOG_COLUMNS, KEY, TABLE_SCHEMAS
 
@@ -77,6 +78,7 @@ def start_continuous_sync(feed: DataFrame, load: Callable[[], CatalogSources], s
                           transport: dl.Transport, sink: str, checkpoint: str, available_now: bool = True,
                           batch_size: int = 100):
     """Start the stream; ``load`` reads the source tables as they are when a batch runs."""
+    numbers = ResponseNumbers(snapshot.sparkSession, sink)
 
     def sync_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -100,16 +102,14 @@ def start_continuous_sync(feed: DataFrame, load: Callable[[], CatalogSources], s
         rows = store(current.join(changes.where(F.col("change_type") != ch.DELETE), KEY).distinct(), "rows")
 
         def send(documents: DataFrame, phase: str) -> DataFrame:
-            sent = dl.deliver(documents, phase, transport, batch_id, batch_size)
+            sent = store(dl.deliver(documents, phase, transport, batch_id, batch_size), f"answers_{phase}")
             path = f"{sink}/responses/batch_id={batch_id}/part={phase}"
-            sent.write.mode("overwrite").parquet(path)
+            dl.number_answers(sent, numbers).write.mode("overwrite").parquet(path)
             return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
         responses = send(dl.product_lines(docs.product_documents(rows)), rs.PRODUCTS)
         responses = responses.unionByName(send(dl.association_lines(docs.association_documents(rows)), rs.ASSOCIATIONS))
-        rejected = rs.parse_bodies(responses).where(rs.not_2xx()).select(F.col("identifier").alias(KEY))
-        unsent = responses.where("transport_error IS NOT NULL").select(F.col("identifier").alias(KEY))
-        open_items = store(rejected.unionByName(unsent).distinct(), "failed")
+        open_items = store(rs.open_items(responses).select(F.col("identifier").alias(KEY)), "failed")
         store(rows.join(open_items, KEY, "left_anti").select(*CATALOG_COLUMNS), "state")
         if (batch_id + 1) % COMPACT_EVERY == 0:
             store(_latest(_recorded(spark, sink, batch_id + 1)).select(*CATALOG_COLUMNS), "compacted")
