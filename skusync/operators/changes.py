@@ -39,20 +39,25 @@ def conform_columns(df: DataFrame, columns: list[str], like: DataFrame | None =
                            for c in columns])
 
 
-def key_presence(current: DataFrame, previous: DataFrame, key: str = KEY,
-                 columns: list[str] | None = None) -> DataFrame:
-    """Per key: whether it has current rows, previous rows, and whether its two row sets differ."""
-    cols = columns or [c for c in CATALOG_COLUMNS if c in current.columns]
-    cur = current.select(F.col(key), row_digest(cols).alias("_d"),
-                         F.lit(1).alias("_c"), F.lit(0).alias("_p"))
-    prev = conform_columns(previous, cols, like=current).select(
-        F.col(key), row_digest(cols).alias("_d"), F.lit(0).alias("_c"), F.lit(1).alias("_p"))
-    rows = (cur.unionByName(prev)
-            .groupBy(key, "_d").agg(F.max("_c").alias("_c"), F.max("_p").alias("_p")))
-    return rows.groupBy(key).agg(
-        (F.max("_c") == 1).alias("has_current"),
-        (F.max("_p") == 1).alias("has_previous"),
-        (F.min(F.col("_c") * F.col("_p")) == 0).alias("differs"))
+#: What stands for a key's set of rows: how many differ, and their digests combined in any order.
+ROW_SET = ["n_rows", *[f"digest_{i}" for i in range(4)]]
+
+
+def row_sets(rows: DataFrame, key: str = KEY, columns: list[str] | None = None) -> DataFrame:
+    """One narrow row per key for its set of distinct rows: two keys' columns are equal exactly when the sets are."""
+    cols = columns or [c for c in CATALOG_COLUMNS if c in rows.columns]
+    distinct = rows.select(key, row_digest(cols).alias("_d")).distinct()
+    # 15 hexadecimal digits fit a long integer.
+    parts = [F.expr(f"bit_xor(CAST(conv(substr(_d, {1 + 15 * i}, 15), 16, 10) AS BIGINT))").alias(f"digest_{i}") for i in range(4)]
+    return distinct.groupBy(key).agg(F.count("*").alias("n_rows"), *parts)
+
+
+def compare_row_sets(current: DataFrame, previous: DataFrame, key: str = KEY) -> DataFrame:
+    """Keys whose row sets differ between two results of ``row_sets``: key and change_type."""
+    sides = [rows.select(key, F.struct(*ROW_SET).alias(name)) for rows, name in ((current, "_current"), (previous, "_previous"))]
+    change = (F.when(F.col("_previous").isNull(), INSERT).when(F.col("_current").isNull(), DELETE)
+              .when(F.col("_current") != F.col("_previous"), UPDATE))
+    return sides[0].join(sides[1], key, "full").select(key, change.alias("change_type")).where("change_type IS NOT NULL")
 
 
 def detect_changes(current: DataFrame, previous: DataFrame, key: str = KEY,
@@ -60,14 +65,10 @@ def detect_changes(current: DataFrame, previous: DataFrame, key: str = KEY,
     """One row per key whose row sets differ, labelled insert, update or delete.
 
     Comparing a catalog with itself gives nothing; repeated identical rows
-    count once; every non-key column counts.
+    count once; every non-key column counts. Keys are never null.
     """
-    p = key_presence(current, previous, key, columns)
-    return p.where("differs").select(
-        key,
-        F.when(F.col("has_current") & F.col("has_previous"), F.lit(UPDATE))
-        .when(F.col("has_current"), F.lit(INSERT))
-        .otherwise(F.lit(DELETE)).alias("change_type"))
+    cols = columns or [c for c in CATALOG_COLUMNS if c in current.columns]
+    return compare_row_sets(row_sets(current, key, cols), row_sets(conform_columns(previous, cols, like=current), key, cols), key)
 
 
 def single_rows(df: DataFrame, columns: list[str], key: str = KEY, prefix: str = "") -> DataFrame:

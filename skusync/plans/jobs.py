@@ -19,6 +19,7 @@ from skusync.operators import quality as q
 from skusync.operators import responses as rs
 from skusync.operators import target as tg
 from skusync.plans.catalog import CatalogRun
+from skusync.session import run_folder
 from skusync.sources.tables import load_sources, read_table
 from skusync.spec import CONTENT_COLUMNS, KEY, PRICE_COLUMNS
 
@@ -289,13 +290,15 @@ def error_report_history(spark: SparkSession, root: str) -> DataFrame:
 
 def target_drift_audit(spark: SparkSession, root: str) -> DataFrame:
     """Where the service's values differ from what today's whole catalog would send."""
-    catalog = extract_catalog(spark, root).distinct()
-    return tg.drift(read_table(spark, root, "pim_values"), tg.sent_fields(catalog))
+    return tg.drift(read_table(spark, root, "pim_values"), tg.sent_fields(CatalogRun.from_folder(spark, root).catalog))
 
 
 def removed_item_documents(spark: SparkSession, root: str) -> DataFrame:
     """What each choice for removed items sends: nothing, a disabled item, or its old values."""
     run = CatalogRun.from_folder(spark, root, stored=False)
+    path = f"{run_folder(spark, 'removed-items')}/changes"
+    run.changes.write.parquet(path)
+    changes = spark.read.parquet(path)
     return ch.union_all([
-        docs.removed_documents(run.changes, run.snapshot, choice).select(F.lit(choice).alias("on_delete"), "*")
+        docs.removed_documents(changes, run.snapshot, choice).select(F.lit(choice).alias("on_delete"), "*")
         for choice in docs.ON_DELETE])

@@ -34,7 +34,7 @@ from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.operators.extract import extract_catalog
 from skusync.sources.commits import ResponseNumbers
-from skusync.sources.snapshots import latest_snapshot, register_snapshot, write_snapshot
+from skusync.sources.snapshots import latest_snapshot, read_row_sets, register_snapshot, write_row_sets, write_snapshot
 from skusync.sources.tables import CatalogSources
 from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
 
@@ -164,14 +164,18 @@ def quarantine_invalid_text(sources: CatalogSources, folder: str) -> None:
 
 
 def commit_accepted(spark: SparkSession, state_root: str, catalog_path: str, previous: DataFrame, open_items: DataFrame,
-                    open_path: str, note: str, after: int) -> int:
+                    open_path: str, note: str, after: int, row_sets: str, previous_sets: DataFrame) -> int:
     """Commit the catalog with the previous rows of items that are still open, and the list of them."""
     if open_items.isEmpty():
-        return register_snapshot(spark, state_root, catalog_path, note, after, open_path)
+        return register_snapshot(spark, state_root, catalog_path, note, after, open_path, row_sets)
     keys = open_items.select(F.col("identifier").alias(KEY))
     catalog = spark.read.parquet(catalog_path)
-    kept = catalog.join(keys, KEY, "left_anti").unionByName(previous.join(keys, KEY, "left_semi"))
-    return write_snapshot(kept, state_root, note, after, open_path)
+
+    def settled(new: DataFrame, old: DataFrame) -> DataFrame:
+        return new.join(keys, KEY, "left_anti").unionByName(old.join(keys, KEY, "left_semi"))
+
+    kept_sets = write_row_sets(settled(read_row_sets(spark, row_sets), previous_sets), state_root)
+    return write_snapshot(settled(catalog, previous), state_root, note, after, open_path, kept_sets)
 
 
 def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: DataFrame | None,
@@ -195,7 +199,10 @@ def sync_stored_catalog(spark: SparkSession, catalog_path: str, state_root: str,
     catalog = spark.read.parquet(catalog_path)
     latest = latest_snapshot(spark, state_root)
     previous = spark.read.schema(catalog.schema).parquet(latest.path) if latest else spark.createDataFrame([], catalog.schema)
-    changes = _write(ch.detect_changes(catalog, previous), f"{folder}/changes")
+    # The last run left its catalog's row sets in buckets, so of the old catalog only these few columns are read.
+    row_sets = write_row_sets(ch.row_sets(catalog), folder)
+    previous_sets = read_row_sets(spark, latest.row_sets) if latest and latest.row_sets else ch.row_sets(previous)
+    changes = _write(ch.compare_row_sets(read_row_sets(spark, row_sets), previous_sets), f"{folder}/changes")
     counts = {r["change_type"]: r["n"] for r in
               changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("n")).collect()}
     result.n_catalog_rows = catalog.count()
@@ -238,10 +245,11 @@ def sync_stored_catalog(spark: SparkSession, catalog_path: str, state_root: str,
     if settings.retries:
         open_items = _write(open_items, open_path)
         result.n_open = open_items.count()
-        result.snapshot_version = commit_accepted(spark, state_root, catalog_path, previous, open_items, open_path, note, after)
+        result.snapshot_version = commit_accepted(spark, state_root, catalog_path, previous, open_items, open_path, note, after,
+                                                  row_sets, previous_sets)
     elif not result.transport_failed:
         # The catalog is stored already; committing names it, without another copy.
-        result.snapshot_version = register_snapshot(spark, state_root, catalog_path, note, after)
+        result.snapshot_version = register_snapshot(spark, state_root, catalog_path, note, after, row_sets=row_sets)
     return result
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skusync.sources.commits import claim, entries
-from skusync.spec import CATALOG_COLUMNS
+from skusync.spec import CATALOG_COLUMNS, KEY
 
-_LOG_SCHEMA = "version bigint, path string, committed_at string, note string, open_items string"
+_LOG_SCHEMA = "version bigint, path string, committed_at string, note string, open_items string, row_sets string"
+_ROW_SETS_SCHEMA = f"{KEY} STRING, n_rows BIGINT, digest_0 BIGINT, digest_1 BIGINT, digest_2 BIGINT, digest_3 BIGINT"
 
 
 class SnapshotConflict(RuntimeError):
@@ -28,18 +29,19 @@ class SnapshotConflict(RuntimeError):
 
 
 class Snapshot(NamedTuple):
-    """A committed snapshot, and where the items are listed that the service hasn't accepted yet, if any."""
+    """A committed snapshot: where its rows are, the items that the service hasn't accepted yet, and its row sets."""
 
     version: int
     path: str
     open_items: str | None = None
+    row_sets: str | None = None
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     """The newest committed snapshot, or None before the first."""
     log = entries(spark, f"{root.rstrip('/')}/_commits", _LOG_SCHEMA)
     row = None if log is None else log.where("version IS NOT NULL").orderBy(F.col("version").desc()).first()
-    return None if row is None else Snapshot(int(row["version"]), row["path"], row["open_items"])
+    return None if row is None else Snapshot(int(row["version"]), row["path"], row["open_items"], row["row_sets"])
 
 
 def latest_snapshot_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
@@ -59,8 +61,34 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(latest[1])
 
 
+def _buckets_table(path: str) -> tuple[str, int]:
+    """The name of a folder's table, and its number of buckets, which stands at the end of the folder's name."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return name, int(name.rsplit("_", 1)[-1])
+
+
+def write_row_sets(row_sets: DataFrame, folder: str) -> str:
+    """Store what ``changes.row_sets`` gives for a catalog, in buckets by item; returns the path.
+
+    There are as many buckets as shuffles have partitions, so comparing them with new ones moves only the new.
+    """
+    buckets = int(row_sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{folder.rstrip('/')}/row_sets_{uuid.uuid4().hex}_{buckets}"
+    (row_sets.repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY).option("path", path)
+     .saveAsTable(_buckets_table(path)[0]))
+    return path
+
+
+def read_row_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Row sets of an earlier run, as a bucketed table of this session."""
+    name, buckets = _buckets_table(path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ROW_SETS_SCHEMA}) USING parquet "
+              f"CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 def register_snapshot(spark: SparkSession, root: str, path: str, note: str = "", after: int | None = None,
-                      open_items: str | None = None) -> int:
+                      open_items: str | None = None, row_sets: str | None = None) -> int:
     """Commit an existing catalog folder as the next version, without copying it; returns the version.
 
     ``after`` is the version that the run started from (0 for none), by default the latest. Of two runs that started
@@ -70,16 +98,17 @@ def register_snapshot(spark: SparkSession, root: str, path: str, note: str = "",
         latest = latest_snapshot(spark, root)
         after = latest.version if latest else 0
     entry = {"version": after + 1, "path": path, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "note": note,
-             "open_items": open_items}
+             "open_items": open_items, "row_sets": row_sets}
     if not claim(spark, f"{root.rstrip('/')}/_commits/{after + 1:010d}.json", entry):
         raise SnapshotConflict(f"version {after + 1} of {root} was committed by another run")
     return after + 1
 
 
-def write_snapshot(catalog: DataFrame, root: str, note: str = "", after: int | None = None, open_items: str | None = None) -> int:
+def write_snapshot(catalog: DataFrame, root: str, note: str = "", after: int | None = None, open_items: str | None = None,
+                   row_sets: str | None = None) -> int:
     """Write the catalog as the next version and commit it like ``register_snapshot``."""
     # Each attempt has a folder of its own, so what a dead one left behind is in nobody's way.
     path = f"{root.rstrip('/')}/catalog-{uuid.uuid4().hex}"
     cols = [c for c in CATALOG_COLUMNS if c in catalog.columns] or catalog.columns
     catalog.select(*cols).write.mode("errorifexists").parquet(path)
-    return register_snapshot(catalog.sparkSession, root, path, note, after, open_items)
+    return register_snapshot(catalog.sparkSession, root, path, note, after, open_items, row_sets)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from skusync.operators import changes as ch
 from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.plans import jobs
 from skusync.plans.catalog import CatalogRun
+from skusync.sources.snapshots import read_row_sets, write_row_sets
 from skusync.sources.tables import read_table
 
 
@@ -55,3 +57,23 @@ def test_item_rows_are_shuffled_once_for_both_joins(spark, odd):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert text.count("Exchange hashpartitioning") == 3
+
+
+def test_stored_row_sets_are_compared_without_a_shuffle(spark, tiny, tmp_path):
+    catalog = read_table(spark, tiny, "catalog_snapshot")
+    paths = [write_row_sets(ch.row_sets(rows), str(tmp_path)) for rows in (catalog, catalog.where("ItemCode < 'M'"))]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ch.compare_row_sets(*[read_row_sets(spark, path) for path in paths])
+        assert "Exchange" not in plan_text(found)
+        assert found.count() == catalog.where("ItemCode >= 'M'").select("ItemCode").distinct().count() > 0
+        text = plan_text(ch.compare_row_sets(ch.row_sets(catalog), read_row_sets(spark, paths[1]))).split("Initial Plan")[-1]
+        assert text.count("Exchange hashpartitioning(ItemCode") == 2 and "Bucketed: true" in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_drift_audit_reads_each_source_table_once(spark, tiny):
+    plan = jobs.target_drift_audit(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "VendorAliasItemNo" in plan and "VendorNo#" not in plan  # the stored catalog, not its sources

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from skusync.operators import changes as ch
 from skusync.operators import responses as rs
@@ -13,7 +14,7 @@ from skusync.session import run_folder
 from skusync.sources.commits import ResponseNumbers
 from skusync.sources.snapshots import SnapshotConflict, latest_snapshot_version, read_snapshot, register_snapshot
 from tests.test_delivery import AcceptAll, DownFor, run_sync, seeded_state
-from tests.test_recovery import state_folder
+from tests.test_recovery import log, state_folder
 
 
 class Answering:
@@ -26,7 +27,15 @@ class Answering:
         return [self.body] * len(lines)
 
 
-@pytest.mark.parametrize("body", ['{"line": 1, "status_code": 413}', "<html>Bad gateway</html>", "{}", '{"status_code": "204"}'])
+def test_only_a_clear_yes_accepts(spark):
+    # Made-up answers; each belongs to the item that was sent.
+    bodies = ['{"status_code": 413}', "<html>Bad gateway</html>", "{}", '{"status_code": "204"}', None, '{"status_code": 204}', '{"status_code": 201, "identifier": "x"}']
+    sent = log(spark, bodies).withColumn("identifier", F.concat(F.lit("item"), "response_id"))
+    assert {r.identifier: r.accepted for r in rs.answers(sent).collect()} == {f"item{i}": i > 4 for i in range(7)}
+    assert rs.open_items(sent.unionByName(sent)).count() == 5
+
+
+@pytest.mark.parametrize("body", ['{"line": 1, "status_code": 413}', "<html>Bad gateway</html>"])
 def test_items_without_a_clear_yes_stay_open(spark, tiny, body):
     state = state_folder(spark)
     sent = {r.identifier for r in sync_jobs.sync_with_retries(spark, tiny, state, Answering(body)).collect()}
