@@ -230,8 +230,11 @@ def failed_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per run that gate reporting and title alerts."""
-    parsed = _parsed(spark, root)
-    report = rs.reconcile_errors(_parsed(spark, root, rs.not_2xx()))
+    # The log is parsed once; what is counted are a few narrow columns.
+    path = f"{run_folder(spark, 'run-counts')}/parsed"
+    _parsed(spark, root).select("run_id", "phase", "identifier", "status_code", "message", "transport_error", "json_valid").write.parquet(path)
+    parsed = spark.read.parquet(path)
+    report = rs.reconcile_errors(rs.failed_responses(parsed))
     return rs.run_counts(parsed, read_table(spark, root, "sync_runs"), report)
 
 

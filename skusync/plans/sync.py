@@ -116,7 +116,8 @@ def report_run(responses: DataFrame, runs: DataFrame, routes: DataFrame,
         "response_id", "run_id", "phase", "batch_no", "received_at", "body", "transport_error", "identifier"))
     dead = rs.dead_letters(parsed)
     dead_path = f"{folder}/dead_letters"
-    report = rs.reconcile_errors(rs.failed_responses(parsed))
+    # The CSV files and the alerts come from the same stored rows.
+    report = _write(rs.reconcile_errors(rs.failed_responses(parsed)), f"{folder}/error_rows")
     report_path = f"{folder}/error_report"
     out = {}
     if not dead.isEmpty():

@@ -116,7 +116,8 @@ def raise_sync_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Routed alerts per run, with the report and dead letters they attach."""
     folder = run_folder(spark, "alerts")
     report_path, dead_path = f"{folder}/error_report", f"{folder}/dead_letters"
-    report = _error_report(spark, root)
+    _error_report(spark, root).write.parquet(f"{folder}/error_rows")
+    report = spark.read.parquet(f"{folder}/error_rows")
     failed = rs.parse_responses(read_table(spark, root, "pim_responses"), "transport_error IS NOT NULL")
     sync.write_error_report(report, report_path)
     rs.dead_letters(failed).write.partitionBy("run_id").parquet(dead_path)
@@ -142,9 +143,10 @@ def export_document_audit(spark: SparkSession, root: str) -> DataFrame:
 def export_error_report(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """A run's error report as CSV with a header (the last run by default), read back."""
     run_id = _last_run(spark, root) if run_id is None else run_id
-    path = f"{run_folder(spark, 'error-report-csv')}/run_id={run_id}"
-    report = _error_report(spark, root, run_id).select(*rs.REPORT_COLUMNS)
-    if not sync.write_error_report(report, path, by_run=False):
+    folder = run_folder(spark, "error-report-csv")
+    path = f"{folder}/run_id={run_id}"
+    _error_report(spark, root, run_id).select(*rs.REPORT_COLUMNS).write.parquet(f"{folder}/error_rows")
+    if not sync.write_error_report(spark.read.parquet(f"{folder}/error_rows"), path, by_run=False):
         return spark.createDataFrame([], REPORT_SCHEMA)
     return sync.read_error_report(spark, path, REPORT_SCHEMA)
 
