@@ -138,7 +138,8 @@ def search(index: DataFrame, asked: DataFrame, same_label: bool, count: int, bet
     Both are divided into blocks, and each block of one meets each of the other; where labels must be equal,
     only blocks of one label do.
     """
-    room = F.xxhash64("label") if same_label else F.lit(0).cast("long")
+    # Without labels there is one room; Spark must not see that its number is constant, or it plans a cross join.
+    room = F.xxhash64("label") if same_label else F.pmod(F.xxhash64("label"), F.lit(1).cast("long"))
     # Both may come from one table; new names for the columns of one side tell them apart.
     index, asked = index.withColumn("room", room), asked.select(*[F.col(c).alias(c) for c in asked.columns], room.alias("room"))
 
