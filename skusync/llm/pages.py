@@ -1,8 +1,9 @@
 """Main text of web pages, by comparing each page with the one whose URL is nearest.
 
-Markup that names its purpose (menus, footers, forms, adverts and the like) is dropped at once. Of the
-remaining lines, those that a page shares with its neighbour on the same host belong to the site, not to
-the page, and go as well, unless markup puts them in the article itself.
+Markup that plainly names its purpose (menus, footers, forms, adverts and the like) is dropped at once. Of
+the remaining lines, those that a page shares with its neighbour on the same host belong to the site, not to
+the page, and go as well. Lines of the article itself stay, unless they stand in an element whose name only
+hints at another purpose: there the comparison decides too.
 """
 
 from __future__ import annotations
@@ -17,18 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page, wherever they stand.
-RAW = "script|style|noscript|template|textarea|title|svg|math|iframe|object|select"
+RAW = "script|style|noscript|template|textarea|title|svg|annotation|iframe|object|select"
 #: Elements that never hold the main text.
 SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
 SIDE_ROLES = {"navigation", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "banner", "menu"}
-#: Words in a class or id that tell the same.
+#: Words in a class or id that tell the same, alone or beside ``COMPANIONS``.
 SIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "comment", "comments",
     "disqus", "replies", "cookie", "cookies", "consent", "gdpr", "banner", "notice", "notices", "announcement", "popup", "modal",
     "newsletter", "subscribe", "share", "social", "related", "masthead", "topbar"}
-#: Words that tell it inside an article only. Elsewhere they may also name the main text, so pages are compared.
-UNCLEAR_WORDS = {"widget", "widgets"}
+#: Words that leave the purpose clear, as in related-posts. With any other word, as in related-work, it is unclear.
+COMPANIONS = {
+    "site", "page", "reader", "readers", "user", "post", "posts", "article", "articles", "entry", "story", "stories", "content", "text",
+    "main", "primary", "secondary", "top", "bottom", "left", "right", "header", "body", "list", "item", "items", "link", "links",
+    "box", "bar", "area", "section", "block", "panel", "slot", "unit", "container", "wrap", "wrapper", "inner", "outer", "form",
+    "button", "buttons", "icons", "media", "thread", "message", "overlay", "signup", "widget", "js", "wp"}
+#: Words that only hint at a side element.
+UNCLEAR_WORDS = SIDE_WORDS | {"widget", "widgets"}
 #: Names such as no-sidebar or has-comments tell the layout of what holds the text.
 LAYOUT_WORDS = {"no", "has", "with", "without"}
 #: Words that tell that a header is the article's own, not the site's.
@@ -40,43 +47,55 @@ BLOCKS = {
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html",
     "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th",
     "thead", "tr", "ul"}
+#: Blocks that are not judged by their names, which tell what they are about.
+NAMED_BY_CONTENT = {"h1", "h2", "h3", "h4", "h5", "h6", "pre"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 #: Lines of at least so many characters are taken for paragraphs, which tell copies from pages of one template.
 PARAGRAPH_CHARS = 80
-#: Characters of neighbouring copies that are held until a different page comes.
-COPIES_CHARS = 16 << 20
 
 MARKUP = re.compile(
-    r"""<(?:svg|math)\b(?:"[^"]*"|'[^']*'|[^>"'/]|/(?!>))*+/>"""
+    r"""<svg\b(?:"[^"]*"|'[^']*'|[^>"'/]|/(?!>))*+/>"""
     rf"|<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)>""", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def names_side(token: str, in_article: bool) -> bool:
-    """Whether one name of a class or id tells a side element."""
-    words = re.split(r"[^a-z0-9]+", token)
-    if LAYOUT_WORDS & set(words) or OWN_HEADER_WORDS & set(words) and words[-1] in ("wrap", "wrapper", "container"):
-        return False
-    return not SIDE_WORDS.isdisjoint(words) or in_article and not UNCLEAR_WORDS.isdisjoint(words)
+PLAIN, UNCLEAR, SIDE = "plain", "unclear", "side"
 
 
-def is_side_element(name: str, attributes: str, in_article: bool) -> bool:
+def purpose(name: str, attributes: str, in_article: bool) -> str:
+    """What an element's markup tells: ``SIDE``, ``UNCLEAR`` or ``PLAIN``.
+
+    Inline elements and headings are never judged by class or id: highlighted code has comments, and headings
+    are named after their words. So are sections with an id, which leaves these unclear.
+    """
     if name in SIDE_ELEMENTS or name == "header" and not in_article:
-        return True
+        return SIDE
+    found = PLAIN
     for key, *values in ATTRIBUTE.findall(attributes) if attributes and name not in ("html", "body") else ():
         value = "".join(values).lower()
-        words = set(re.split(r"[^a-z0-9]+", value))
-        if words & SIDE_ROLES if key.lower() == "role" else any(names_side(t, in_article) for t in value.split()):
-            return True
-        if "header" in words and not in_article and not words & OWN_HEADER_WORDS:
-            return True
-    return False
+        if key.lower() == "role":
+            if not SIDE_ROLES.isdisjoint(value.split()):
+                return SIDE
+            continue
+        if name not in BLOCKS or name in NAMED_BY_CONTENT:
+            continue
+        for token in value.split():
+            words = {w for w in re.split(r"[^a-z]+", token) if len(w) > 1}
+            if words & LAYOUT_WORDS or words & OWN_HEADER_WORDS and token.endswith(("wrap", "wrapper", "container")):
+                continue
+            if "header" in words and not in_article and not words & OWN_HEADER_WORDS:
+                return SIDE
+            if words & SIDE_WORDS and words <= SIDE_WORDS | COMPANIONS and not (name == "section" and key.lower() == "id"):
+                return SIDE
+            if words & UNCLEAR_WORDS:
+                found = UNCLEAR
+    return found
 
 
 def page_lines(html: str, around_article: frozenset[int] = frozenset()) -> list[tuple[str, bool]]:
-    """The lines of a page outside side elements, and whether each stands in an article.
+    """The lines of a page outside side elements, and whether each surely belongs to an article.
 
     Where the only article is or stands in an element that looks like a side element, that is none. Such
     elements are found in a first reading; ``around_article`` has their places for the second.
@@ -84,15 +103,15 @@ def page_lines(html: str, around_article: frozenset[int] = frozenset()) -> list[
     holders: set[int] = set()
     lines: list[tuple[str, bool]] = []
     text: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, in a side element, in an article
+    open_: list[tuple[str, bool, bool, bool]] = []  # name, in a side element, in an article, in an unclear part of it
     places: list[int] = []  # where each open element begins that is a side element itself, else -1
-    side = article = False
+    side = article = unclear = False
 
     def end_line() -> None:
         if text:
             line = " ".join("".join(text).split())
             if line:
-                lines.append((line, article))
+                lines.append((line, article and not unclear))
             text.clear()
 
     at = 0
@@ -118,13 +137,14 @@ def page_lines(html: str, around_article: frozenset[int] = frozenset()) -> list[
                 depth = next((d for d in range(len(open_) - 1, -1, -1) if open_[d][0] in BLOCKS), -1)
                 if depth >= 0 and open_[depth][0] == "p":
                     del open_[depth:], places[depth:]
-            _, side, article = open_[-1] if open_ else ("", False, False)
-            own_side = tag.start() not in around_article and is_side_element(name, tag["attributes"], article)
+            _, side, article, unclear = open_[-1] if open_ else ("", False, False, False)
+            told = PLAIN if tag.start() in around_article else purpose(name, tag["attributes"], article)
+            own_side = told == SIDE
             places.append(tag.start() if own_side else -1)
-            open_.append((name, side or own_side, article or name in ARTICLE_ELEMENTS))
+            open_.append((name, side or own_side, article or name in ARTICLE_ELEMENTS, unclear or article and told == UNCLEAR))
             if name in ARTICLE_ELEMENTS and not article and (side or own_side):
                 holders.update(p for p in places if p >= 0)
-        _, side, article = open_[-1] if open_ else ("", False, False)
+        _, side, article, unclear = open_[-1] if open_ else ("", False, False, False)
     if not side:
         text.append(unescape(html[at:]))
     end_line()
@@ -171,7 +191,7 @@ def are_copies(lines: list[tuple[str, bool]], other: list[tuple[str, bool]]) ->
 
 
 def own_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The lines that a page does not share with its neighbour, or that are in its article.
+    """The lines that a page does not share with its neighbour, or that surely belong to its article.
 
     A copy of its neighbour shares everything, which tells nothing, so it keeps all.
     """
@@ -187,42 +207,42 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` needs page_id, url and html; other columns are left aside. Returns one row for each row:
     page_id, url and text, which is empty where there is none, as for null html. A page's neighbour is the
     one before or after it in the order of host and path, whichever has more of the path in common; copies
-    of the page, such as print versions, are passed over (in runs of up to ``COPIES_CHARS``). Pages
-    are sorted in ranges, so a host with very many pages is spread over tasks; the first and last page of a
+    of the page, such as print versions, are passed over. They wait for the next different page of their range,
+    and hold each line that they share once. Pages are sorted in ranges, so a host with very many pages is spread over tasks; the first and last page of a
     range have one neighbour to choose from. Pages without a URL, or alone on their host, have none, and
     keep all lines outside side elements.
     """
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def results(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))],
-                                              ["page_id", "url", "text"])
-
-        def finish(page: tuple, *near: tuple | None) -> tuple:
-            page_id, url, host, path, lines = page
-            near = [n for n in near if n and host and n[2] == host]
-            nearest = max(near, key=lambda n: len(commonprefix([path, n[3]])), default=None)
-            return page_id, url, own_text(lines, nearest and nearest[4])
+    def finish(page: tuple, *near: tuple | None) -> tuple:
+        page_id, url, host, path, lines = page
+        near = [n for n in near if n and host and n[2] == host]
+        nearest = max(near, key=lambda n: len(commonprefix([path, n[3]])), default=None)
+        return page_id, url, own_text(lines, nearest and nearest[4])
 
-        before, copies, held = None, [], 0
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        before, copies, held = None, [], {}
         for batch in batches:
-            done, size = [], 0
             for page_id, url, html, host, path in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "host", "path"))):
                 page = (page_id, url, host, path, page_lines(html or ""))
-                if copies and (held > COPIES_CHARS or host != copies[0][2] or not are_copies(page[4], copies[0][4])):
-                    after = page if held <= COPIES_CHARS else None
-                    for copy in copies:
-                        done.append(finish(copy, before, after))
-                        size += len(done[-1][2])
-                        if size > 1 << 20:
-                            yield results(done)
-                            done, size = [], 0
-                    before, copies, held = copies[-1] if after else before, [], 0
-                copies.append(page)
-                held += sum(len(t) for t, _ in page[4])
-            yield results(done)
-        if copies:
-            yield results([finish(copy, before) for copy in copies])
+                if copies and (host != copies[0][2] or not are_copies(page[4], copies[0][4])):
+                    yield from (finish(copy, before, page) for copy in copies)
+                    before, copies, held = copies[-1], [], {}
+                copies.append((*page[:4], [held.setdefault(line, line) for line in page[4]]))
+        yield from (finish(copy, before) for copy in copies)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, size = [], 0
+        for row in compared(batches):
+            done.append(row)
+            size += 100 + len(row[2])
+            if size > 1 << 20:
+                yield results(done)
+                done, size = [], 0
+        yield results(done)
+
+    def results(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))],
+                                          ["page_id", "url", "text"])
 
     placed = pages.select(
         "page_id", "url", "html", F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"),

@@ -40,6 +40,25 @@ def test_what_holds_the_article_is_no_side_element():
     assert text_of("<article>Text</article><div class=related><article>Other</article></div>") == ["Text"]
 
 
+def test_articles_keep_text_whose_markup_only_hints_at_side_elements():
+    for part in ("<pre>x = 1 <span class='hljs-comment'># one</span></pre>", "<pre>x = 1 <span class='token comment'># one</span></pre>",
+                 "<h2 id=comments>x = 1 # one</h2>", "<h2 id='cookies'>x = 1 # one</h2>", "<section id=cookies>x = 1 # one</section>",
+                 "<section class='related-work'>x = 1 # one</section>", "<p><math><mi>x</mi> = <mn>1</mn><annotation>x=1</annotation></math> # one"):
+        for start in ("<article>", "<div>"):
+            assert text_of(f"{start}<p>Text</p>{part}") == ["Text", "x = 1 # one"], part
+    for part in ("<div class='comment-list'>", "<ul class='share-buttons'>", "<div id=comments>", "<section class='related-posts'>", "<div class=ad-slot-3>"):
+        assert text_of(f"<article><p>Text</p>{part}Other") == ["Text"], part
+
+
+def test_the_nearest_page_settles_unclear_parts_of_an_article(spark):
+    page = "<article><h1>Page {0}</h1><p>Same words.</p><div class='newsletter-pitch'><p>Get our letter</p><p>Only {0}</p></div></article>"
+    rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(4)] + [(9, "http://other.example/", page.format(9))]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1)).collect()}
+    alone = found.pop(9)
+    assert alone == "Page 9\nSame words.\nGet our letter\nOnly 9"
+    assert sum(text == f"Page {i}\nSame words.\nOnly {i}" for i, text in found.items()) >= 3
+
+
 def test_a_copy_of_its_neighbour_keeps_its_text():
     lines = [("a", False), ("b", False)]
     assert own_text(lines, lines) == "a\nb"
