@@ -19,9 +19,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from skusync.llm.batches import ragged, text_blocks
-from skusync.llm.rolling import SubstringHashes
+from skusync.llm.rolling import SubstringHashes, equal_substrings
 
 # Texts are encoded in parts of about this many characters.
 PART_CHARACTERS = 2 << 20
@@ -37,15 +38,32 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
+@functools.cache
+def new_characters() -> str:
+    """Characters that Python's tables lack; the tokenizers library may know them. Planes 4 to 13 hold none."""
+    return "".join(c for c in map(chr, (*range(0x40000), *range(0xE0000, 0xF0000))) if unicodedata.category(c) == "Cn")
+
+
 @functools.cache
 def character_kinds() -> np.ndarray:
     """LETTER, NUMBER, SPACE or OTHER for every code point."""
     of = {"L": LETTER, "N": NUMBER}
     kinds = np.fromiter((of.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        runs = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(new_characters())
+        kinds[[ord(c) for run, _ in runs for c in run]] = kind
     kinds[WHITE_SPACE] = SPACE
     return kinds
 
 
+@functools.cache
+def new_capitals() -> tuple[re.Pattern, dict[int, str]]:
+    """Capitals among the new characters: a pattern that finds one, and their small letters."""
+    small = dict(zip(map(ord, new_characters()), normalizers.Lowercase().normalize_str(new_characters())))
+    small = {c: s for c, s in small.items() if ord(s) != c}
+    return re.compile(f"[{''.join(map(chr, small))}]" if small else r"(?!)"), small
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte value in byte-level vocabularies."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -85,6 +103,8 @@ class BytePairEncoder:
         merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
         self.word_end = spec["model"].get("end_of_word_suffix") or ""
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        # The longest of those that begin at one place comes first.
+        self.special = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or r"(?!)")
         characters = byte_characters()
         self.inner = np.array([vocab[c] for c in characters], np.int32)
         self.final = np.array([vocab[c + self.word_end] for c in characters], np.int32)
@@ -277,7 +297,12 @@ class BytePairEncoder:
         """Composed and in lower case where the vocabulary has word ends; else as it is."""
         if not self.word_end:
             return text
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not text.isascii():
+            capital, small = new_capitals()
+            if capital.search(text):
+                text = text.translate(small)
+        return text
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets at which each text's ids begin and end."""
@@ -300,17 +325,14 @@ class BytePairEncoder:
 
     def _around_specials(self, text: str) -> Iterator[str | int]:
         """The text's parts, with the id in place of each special token's string."""
-        while text:
-            # The first special token, and the longest of those that begin there.
-            found = min(((text.find(s), -len(s), s) for s in self.specials if s in text), default=None)
-            if not found:
-                yield text
-                return
-            at, _, token = found
-            if at:
-                yield text[:at]
-            yield self.specials[token]
-            text = text[at + len(token):]
+        at = 0
+        for token in self.special.finditer(text):
+            if token.start() > at:
+                yield text[at:token.start()]
+            yield self.specials[token[0]]
+            at = token.end()
+        if at < len(text):
+            yield text[at:]
 
     def _encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         whole = "".join(texts)
@@ -332,6 +354,10 @@ class BytePairEncoder:
         starts, ends = places[at], places[end]
         hashes = SubstringHashes(data).at(starts, ends)
         _, one, word = np.unique(hashes, return_index=True, return_inverse=True)
+        # Words that only share their hash with another are encoded on their own.
+        other = np.flatnonzero(~equal_substrings(data, starts, ends, starts[one][word], ends[one][word]))
+        word[other] = len(one) + np.arange(len(other))
+        one = np.append(one, other)
         ids, counts = self.encode_words(data, starts[one], (ends - starts)[one])
         first_id = np.cumsum(counts) - counts
         every = ids[ragged(first_id[word], counts[word])]

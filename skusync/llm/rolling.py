@@ -42,3 +42,22 @@ class SubstringHashes:
 
     def at(self, starts, ends) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
+def equal_substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """Whether each pair of substrings of ``data`` is the same, byte by byte."""
+    lengths = ends - starts
+    equal = lengths == other_ends - other_starts
+    # Eight bytes at a time, read at any place.
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(7, np.uint8)).tobytes(), strides=(1,))
+    left = np.flatnonzero(equal & (starts != other_starts))
+    for done in range(0, 64, 8):
+        if not len(left):
+            return equal
+        unused = np.maximum(done + 8 - lengths[left], 0).astype(np.uint64) * np.uint64(8)
+        same = (eights[starts[left] + done] ^ eights[other_starts[left] + done]) << unused == 0
+        equal[left[~same]] = False
+        left = left[same & (lengths[left] > done + 8)]
+    for i in left.tolist():
+        equal[i] = data[starts[i]:ends[i]].tobytes() == data[other_starts[i]:other_ends[i]].tobytes()
+    return equal

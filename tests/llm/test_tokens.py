@@ -1,12 +1,14 @@
 import os
 import struct
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from skusync.llm import bpe
 from skusync.llm.bpe import encode_documents, encoder
 from skusync.llm.packing import pack_documents, piece_lengths, write_length_buckets
+from skusync.llm.rolling import equal_substrings
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -26,6 +28,40 @@ def test_ids_equal_those_of_the_tokenizers_library(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [w.ids for w in want]
 
 
+def hash_twins(doublings):
+    """Two made-up words of 2 ** doublings letters with the same polynomial hash modulo 2 ** 64."""
+    one, two = "a", "b"
+    for _ in range(doublings):
+        one, two = one + two, two + one
+    return one, two
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_unusual_words_equal_those_of_the_library(name):
+    texts = [" ".join(hash_twins(10)), " ".join(hash_twins(11)), "a\ua7cb1 \U00010d50\U00010d51b \U00013460\U00013461, \U00010d40\U00010d41", "ab" * 600 + " " + "ab" * 599 + "ac"]
+    ids, offsets = encoder(path(name)).encode(texts)
+    want = Tokenizer.from_file(path(name)).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [w.ids for w in want]
+
+
+def test_equal_substrings():
+    rng = np.random.default_rng(1)
+    data = np.tile(rng.integers(97, 99, 90, dtype=np.uint8), 3)
+    data[200] ^= 1
+    starts, others = rng.integers(0, 180, (2, 3000))
+    others[:1500] = (starts[:1500] + 90) % 180
+    lengths = rng.integers(0, 90, 3000)
+    want = [data[a:a + n].tobytes() == data[b:b + n].tobytes() for a, b, n in zip(starts, others, lengths)]
+    assert equal_substrings(data, starts, starts + lengths, others, others + lengths).tolist() == want and 0 < sum(want) < 3000
+
+
+def test_many_special_tokens_take_linear_time():
+    bpe_encoder = encoder(path(FILES[0]))
+    token, = {s for s in bpe_encoder.specials if s == "<|endoftext|>"}
+    ids, _ = bpe_encoder.encode([(token + "x") * 200_000])
+    assert len(ids) == 400_000 and set(ids[::2].tolist()) == {bpe_encoder.specials[token]}
+
+
 def test_long_texts_are_encoded_in_parts(monkeypatch):
     text = "\n ".join(prose(i) + " it's  <|endoftext|>" for i in range(40))
     for name in FILES:
