@@ -15,6 +15,8 @@ from skusync.session import ensure_checkpoint_dir
 
 BUCKET_SLOTS = 4
 MOST_MOVES = 64
+#: Digests that a task's index holds at a time, about 240 bytes each.
+MOST_LIVE = 1 << 18
 
 
 class CuckooIndex:
@@ -102,18 +104,26 @@ def live_digests(rows: DataFrame) -> DataFrame:
     """Merge rows (digest, keep_id, group_size) of equal digests within each partition.
 
     The row with the largest keep_id is the live one: when a larger one comes, the digest's
-    entry is deleted and inserted again for it.
+    entry is deleted and inserted again for it. A full index is given out and begun anew, so only rows
+    that are sorted by digest are sure to give one row for each.
     """
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CuckooIndex()
+        index, held = CuckooIndex(), 0
         for batch in batches:
             for digest, keep_id, size in zip(*(batch.column(c).to_pylist() for c in ("digest", "keep_id", "group_size"))):
                 if live := index.get(digest):
                     index.delete(digest)
                     keep_id = max((i for i in (live[0], keep_id) if i is not None), default=None)
                     size += live[1]
+                elif held == MOST_LIVE:
+                    yield from given_out(index)
+                    index, held = CuckooIndex(index.mask + 1), 0
+                held += not live
                 index.insert(digest, (keep_id, size))
+        yield from given_out(index)
+
+    def given_out(index: CuckooIndex) -> Iterator[pa.RecordBatch]:
         entries = list(index)
         for first in range(0, len(entries), 10_000):
             part = entries[first:first + 10_000]
@@ -141,6 +151,6 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     digests = text_digests(documents).checkpoint()
     partial = live_digests(digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")))
-    groups = live_digests(partial.repartition("digest"))
+    groups = live_digests(partial.repartition("digest").sortWithinPartitions("digest"))
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

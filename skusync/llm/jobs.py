@@ -34,7 +34,8 @@ def tokenizer_file(name: str) -> str:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+                         "batch_id")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A document's length, written in binary, says which pieces it is cut into: 1,300 tokens make
 pieces of 1,024, 256, 16 and 4. Each piece is a training sequence of its own, so none holds
-text of two documents, and pieces of equal length form batches that need no padding.
+text of two documents. Each task deals its pieces into one bucket for each length, and fills
+batches from them, so a batch needs no padding either.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from skusync.llm.batches import text_blocks
 from skusync.llm.bpe import binary_column, encoder
 
 SEQUENCE_TOKENS = 2048
+#: Tokens of a full batch.
+BATCH_TOKENS = 1 << 16
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -26,20 +29,41 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, longest: int = SEQUENCE_TOKENS) -> DataFrame:
+class LengthBuckets:
+    """Deals pieces into buckets of equal length, each of which fills one batch after the other."""
+
+    def __init__(self, batch_tokens: int):
+        self.batch_tokens = batch_tokens
+        self.held: dict[int, int] = {}
+
+    def batches(self, lengths: np.ndarray) -> np.ndarray:
+        """The number of each piece's batch: how many of its length came before, with the length's exponent in the last six bits."""
+        numbers = np.zeros(len(lengths), np.int64)
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            before = self.held.get(length, 0)
+            numbers[own] = (before + np.arange(len(own))) // max(1, self.batch_tokens // length) << 6 | length.bit_length() - 1
+            self.held[length] = before + len(own)
+        return numbers
+
+
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, longest: int = SEQUENCE_TOKENS,
+                   batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Cut every document's tokens, ``end_id`` last, into sequences whose lengths are powers of two.
 
     ``documents`` needs doc_id and text; other columns are left aside. Every row is packed, also
     repeated ones. Null counts as the empty text, of which only ``end_id`` remains. Returns one
     row for each piece: doc_id, start (how many of the document's tokens come before it), length,
     ids (little-endian unsigned 32-bit integers), doc_tokens (the document's length), sequence_id
-    (unique) and offset (where the piece begins in its sequence: always 0).
+    (unique), offset (where the piece begins in its sequence: always 0) and batch_id. Pieces that share
+    a batch_id have the same length, and ``batch_tokens`` tokens together, or fewer in a task's last batch
+    of a length.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(tokenizer)
+        bpe, buckets = encoder(tokenizer), LengthBuckets(batch_tokens)
         for batch in batches:
             texts, doc_ids = batch.column("text"), batch.column("doc_id")
             for first, _, ends in text_blocks(texts, 2 << 20):
@@ -58,11 +82,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, longes
                     "length": pa.array(lengths),
                     "ids": binary_column(ids.astype("<u4"), edges * 4, pa.binary()),
                     "doc_tokens": pa.array(tokens[document]),
+                    "batch": pa.array(buckets.batches(lengths)),
                 })
 
     pieces = documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
-    return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, batch bigint")
+    task = F.shiftleft(F.spark_partition_id().cast("long"), 40)
+    return pieces.select("doc_id", "start", "length", "ids", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
+                         F.lit(0).cast("long").alias("offset"), task.bitwiseOR(F.col("batch")).alias("batch_id"))
 
 
 def write_length_buckets(pieces: DataFrame, folder: str) -> None:

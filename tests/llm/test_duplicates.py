@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from skusync.llm.exact_dedup import CuckooIndex, exact_duplicates
+from skusync.llm import exact_dedup
+from skusync.llm.exact_dedup import CuckooIndex, exact_duplicates, live_digests
 from skusync.llm.simhash import near_duplicates, near_links
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -51,6 +52,16 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 
 
+def test_full_indexes_are_given_out(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_LIVE", 5)
+    keys = [bytes([i % 40]) * 32 for i in range(400)]
+    rows = spark.createDataFrame([(k, i, 1) for i, k in enumerate(keys)], "digest binary, keep_id long, group_size long").repartition(3)
+    parts = live_digests(rows)
+    assert parts.count() > 3 * 40
+    merged = live_digests(parts.repartition(2, "digest").sortWithinPartitions("digest")).collect()
+    assert sorted((bytes(r.digest), r.keep_id, r.group_size) for r in merged) == [(bytes([i]) * 32, 360 + i, 10) for i in range(40)]
+
+
 def test_rows_without_an_id_give_way(spark):
     docs = spark.createDataFrame([(None, "a"), (3, "a"), (None, "b")], "doc_id long, text string")
     assert sorted((r.keep_id or 0, r.kept) for r in exact_duplicates(docs).collect()) == [(0, True), (3, False), (3, True)]

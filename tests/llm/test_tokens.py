@@ -97,6 +97,11 @@ def test_packing_keeps_every_token_once(spark, tmp_path):
         assert {r.doc_tokens for r in own} == {len(ids)}
     assert all(r.length & (r.length - 1) == 0 and r.length <= 2048 and r.offset == 0 for r in rows)
     assert len({r.sequence_id for r in rows}) == len(rows)
+    batches = {}
+    for r in pack_documents(documents(spark, texts), path(FILES[1]), batch_tokens=4096).collect():
+        batches.setdefault(r.batch_id, []).append(r.length)
+    assert all(len(set(lengths)) == 1 and sum(lengths) <= 4096 for lengths in batches.values())
+    assert max(map(len, batches.values())) > 1
     write_length_buckets(pieces, str(tmp_path / "sequences"))
     assert (tmp_path / "sequences" / "length=2048").is_dir()
     with pytest.raises(ValueError):
