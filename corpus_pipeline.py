@@ -88,12 +88,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and cut it into sequences without padding, one row for each piece.
+    """Tokenize what is left and cut it into sequences without padding, in batches of equal length; one row for each piece.
 
     A null or empty text is one piece, which holds only the end mark.
     """
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+                         "batch_id", "ids")
 
 
 STAGES = [
