@@ -9,6 +9,7 @@ from skusync.operators import documents as docs
 from skusync.spec import ASSOCIATION_SOURCES, KEY, PRODUCT_ATTRIBUTES
 
 FIELDS = ["data", "unit", "currency", "products"]
+SCHEMA = "identifier string, field string, data string, unit string, currency string, products array<string>"
 
 
 def sent_fields(rows: DataFrame, attributes=PRODUCT_ATTRIBUTES, base_url: str = docs.DEFAULT_STORE_URL) -> DataFrame:
@@ -42,6 +43,15 @@ def apply_upserts(target: DataFrame, sent: DataFrame) -> DataFrame:
     return kept.select(columns).unionByName(sent.select(columns))
 
 
+def new_values(target: DataFrame, sent: DataFrame) -> DataFrame:
+    """The sent fields that the target doesn't hold with just these values."""
+    held = target.select([F.col(c).alias(f"held_{c}") for c in ("identifier", "field", *FIELDS)])
+    same = F.lit(True)
+    for column in ("identifier", "field", *FIELDS):
+        same &= F.col(column).eqNullSafe(F.col(f"held_{column}"))
+    return sent.join(held, same, "left_anti")
+
+
 def _present(values: DataFrame) -> DataFrame:
     """Fields that hold something; an empty list is none."""
     products = F.when(F.size("products") > 0, F.col("products"))

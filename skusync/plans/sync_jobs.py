@@ -22,6 +22,7 @@ from skusync.plans import sync
 from skusync.plans.catalog import CatalogRun
 from skusync.session import run_folder
 from skusync.sources.commits import ResponseNumbers
+from skusync.sources.parts import PartedVersion, latest_parts, part_of, read_parts, write_parts
 from skusync.sources.snapshots import latest_snapshot_version, register_snapshot
 from skusync.sources.tables import load_sources, read_table
 from skusync.spec import KEY
@@ -216,12 +217,31 @@ def resume_interrupted_run(spark: SparkSession, root: str, run_id: int | None =
     return remaining
 
 
-def apply_upserts(spark: SparkSession, root: str) -> DataFrame:
-    """The values the service holds after this run's documents, written as a new table."""
+def apply_upserts(spark: SparkSession, root: str, target_root: str | None = None, parts: int = 64) -> DataFrame:
+    """The values the service holds after this run's documents, written as a new version of the target table.
+
+    ``target_root`` is the folder of the versions that earlier runs wrote. Where it has none yet, or is not given,
+    the folder's pim_values table is merged, and the result dealt into ``parts`` by identifier. Later runs write
+    only the parts that hold new values, so ``parts`` should exceed the number of items that a run changes.
+    """
     folder = run_folder(spark, "target")
+    target_root = target_root or f"{folder}/pim_values"
     sent = tg.sent_fields(CatalogRun.from_folder(spark, root).changed_rows)
-    tg.apply_upserts(read_table(spark, root, "pim_values"), sent).write.parquet(f"{folder}/pim_values")
-    return spark.read.parquet(f"{folder}/pim_values")
+    return merge_target(spark, target_root, sent, read_table(spark, root, "pim_values"), parts, folder)
+
+
+def merge_target(spark: SparkSession, target_root: str, sent: DataFrame, first: DataFrame, parts: int, folder: str) -> DataFrame:
+    """Apply sent fields to the stored target, or to ``first`` where none is stored yet; returns the new version's rows."""
+    latest = latest_parts(spark, target_root)
+    if latest is None:
+        latest = write_parts(tg.apply_upserts(first, sent), target_root, "identifier", PartedVersion(0, [None] * parts))
+        return read_parts(spark, latest, tg.SCHEMA)
+    tg.new_values(read_parts(spark, latest, tg.SCHEMA), sent).write.parquet(f"{folder}/new_values")
+    new = spark.read.schema(tg.SCHEMA).parquet(f"{folder}/new_values")
+    changed = [r[0] for r in new.select(part_of("identifier", len(latest.folders))).distinct().collect()]
+    if changed:
+        latest = write_parts(tg.apply_upserts(read_parts(spark, latest, tg.SCHEMA, changed), new), target_root, "identifier", latest)
+    return read_parts(spark, latest, tg.SCHEMA)
 
 
 def sync_with_retries(spark: SparkSession, root: str, state_root: str | None = None,

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from skusync.operators import target as tg
 from skusync.plans import jobs, sync_jobs
 from skusync.plans.catalog import CatalogRun
+from skusync.sources.parts import latest_parts, write_parts
+from skusync.sources.snapshots import SnapshotConflict
 from skusync.sources.tables import read_table
 
-SCHEMA = "identifier string, field string, data string, unit string, currency string, products array<string>"
+SCHEMA = tg.SCHEMA
 VALUES = ["data", "unit", "currency", "products"]
 
 
@@ -61,6 +64,34 @@ def test_applying_twice_changes_nothing(spark):
         ("a", "Title70"): ("new", None, None, None), ("a", "shelf_label"): (None,) * 4, ("b", "related"): (None, None, None, ["x"])}
 
 
+def test_only_parts_with_new_values_are_written(spark, tmp_path):
+    root = str(tmp_path / "target")
+    held = [(f"i{i}", "Title70", "old", None, None, None) for i in range(200)] + [(None, "Title70", "none", None, None, None)]
+    first = spark.createDataFrame(held, SCHEMA)
+
+    def merge(name, rows):
+        return as_dict(sync_jobs.merge_target(spark, root, spark.createDataFrame(rows, SCHEMA), first, 16, str(tmp_path / name)))
+
+    want = {(r[0], r[1]): r[2:] for r in held}
+    assert merge("a", []) == want
+    before = latest_parts(spark, root)
+    sent = [("i7", "Title70", "new", None, None, None), ("i7", "related", None, None, None, ["x"]), ("i8", "Title70", "old", None, None, None),
+            (None, "Title70", "none", None, None, None)]
+    want |= {(r[0], r[1]): r[2:] for r in sent}
+    assert merge("b", sent) == want
+    after = latest_parts(spark, root)
+    assert after.version == 2 and sum(a != b for a, b in zip(before.folders, after.folders)) == 1
+    assert merge("c", sent) == want and latest_parts(spark, root) == after
+    with pytest.raises(SnapshotConflict):
+        write_parts(first, root, "identifier", before)
+
+
+def test_a_second_run_finds_the_target_of_the_first(spark, odd, tmp_path):
+    root = str(tmp_path / "target")
+    once = as_dict(sync_jobs.apply_upserts(spark, odd, root))
+    assert as_dict(sync_jobs.apply_upserts(spark, odd, root)) == once and latest_parts(spark, root).version == 1
+
+
 def test_drift_outcomes(spark):
     held = [("a", "Title70", "x", None, None, None), ("a", "Title100", None, None, None, None), ("a", "related", None, None, None, []),
             ("a", "accessory", None, None, None, ["k"]), ("a", "shelf_label", "by hand", None, None, None), ("b", "enabled", "True", None, None, None),
