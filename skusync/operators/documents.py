@@ -158,6 +158,12 @@ def attribute_values(rows: DataFrame, attributes=PRODUCT_ATTRIBUTES,
         f"inline(filter(array({entries}), e -> e.data IS NOT NULL))"))
 
 
+def has_invalid_utf8(df: DataFrame) -> Column:
+    """Whether any string of a row is not valid UTF-8; null or false if all are."""
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return F.expr(" OR ".join(f"NOT is_valid_utf8({S.ident(c)})" for c in strings) or "false")
+
+
 def invalid_utf8_cells(df: DataFrame, table_name: str, key_column: str) -> DataFrame:
     """(table_name, ItemCode, column_name) for string cells that are not valid UTF-8."""
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

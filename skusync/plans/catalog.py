@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skusync.operators import changes as ch
 from skusync.operators import documents as docs
 from skusync.operators.extract import extract_catalog, trim_strings
+from skusync.plans.extraction import store_catalog
 from skusync.session import run_folder
 from skusync.sources.tables import CatalogSources, load_sources, read_table
 from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
@@ -30,12 +31,14 @@ class CatalogRun:
     previous: DataFrame | None
     base_url: str = docs.DEFAULT_STORE_URL
     stored: bool = True
+    #: Where the cells of invalid source text are listed; without it, text is not checked.
+    quarantine: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, *, with_snapshot: bool = True,
-                    base_url: str = docs.DEFAULT_STORE_URL, stored: bool = True) -> "CatalogRun":
+                    base_url: str = docs.DEFAULT_STORE_URL, stored: bool = True, quarantine: str | None = None) -> "CatalogRun":
         previous = read_table(spark, root, "catalog_snapshot") if with_snapshot else None
-        return cls(load_sources(spark, root), previous, base_url, stored)
+        return cls(load_sources(spark, root), previous, base_url, stored, quarantine)
 
     @property
     def spark(self) -> SparkSession:
@@ -50,7 +53,7 @@ class CatalogRun:
     def catalog_path(self) -> str:
         """The folder that this run's catalog is stored in, once."""
         path = f"{run_folder(self.spark, 'catalog')}/rows"
-        extract_catalog(self.sources).write.parquet(path)
+        store_catalog(self.sources, path, self.quarantine)
         return path
 
     @cached_property

@@ -4,8 +4,8 @@ Order of effects:
 
 1. The catalog is materialised once (written to the run folder), so the
    rows diffed, sent and committed are the same rows.
-2. Source text that is not valid UTF-8 quarantines the run before anything
-   is sent.
+2. Source text that is not valid UTF-8, found in the same pass, quarantines
+   the run before anything is sent.
 3. An empty delta sends nothing; the snapshot still advances. Items that left the
    catalog are skipped, disabled or sent once more, as ``on_delete`` says.
 4. All product documents are sent, and their responses written, before any
@@ -32,17 +32,13 @@ from skusync.operators import changes as ch
 from skusync.operators import delivery as dl
 from skusync.operators import documents as docs
 from skusync.operators import responses as rs
-from skusync.operators.extract import extract_catalog
+from skusync.plans.extraction import store_catalog
 from skusync.sources.commits import ResponseNumbers
 from skusync.sources.snapshots import latest_snapshot, read_row_sets, register_snapshot, write_row_sets, write_snapshot
 from skusync.sources.tables import CatalogSources
 from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
 
 
-class QuarantinedRun(RuntimeError):
-    """The sources hold text that is not valid UTF-8; nothing was sent."""
-
-
 @dataclass
 class SyncSettings:
     run_id: int
@@ -88,12 +84,6 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def invalid_text(sources: CatalogSources) -> DataFrame:
-    parts = [docs.invalid_utf8_cells(df, name, "ProductLine" if name == "product_line" else KEY)
-             for name, df in sources.tables().items()]
-    return ch.union_all(parts).distinct()
-
-
 def send_phase(lines: DataFrame, phase: str, transport, settings: SyncSettings, numbers: ResponseNumbers, folder: str) -> DataFrame:
     """Send one phase and store its response records, each with a number of its own."""
     sent = dl.deliver(lines, phase, transport, settings.run_id, settings.batch_size, settings.parallelism)
@@ -156,14 +146,6 @@ def read_error_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\0", emptyValue="").csv(path)
 
 
-def quarantine_invalid_text(sources: CatalogSources, folder: str) -> None:
-    """Stop a run before it sends anything if source text is not valid UTF-8, listing the cells."""
-    bad = invalid_text(sources)
-    if not bad.isEmpty():
-        _write(bad, f"{folder}/quarantine")
-        raise QuarantinedRun(f"invalid UTF-8 in sources; see {folder}/quarantine")
-
-
 def commit_accepted(spark: SparkSession, state_root: str, catalog_path: str, previous: DataFrame, open_items: DataFrame,
                     open_path: str, note: str, after: int, row_sets: str, previous_sets: DataFrame) -> int:
     """Commit the catalog with the previous rows of items that are still open, and the list of them."""
@@ -182,9 +164,7 @@ def commit_accepted(spark: SparkSession, state_root: str, catalog_path: str, pre
 def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: DataFrame | None,
                  settings: SyncSettings, folder: str, failed: DataFrame | None = None) -> SyncResult:
     """Run one sync end to end and return its counts; see ``sync_stored_catalog``."""
-    if settings.validate_text:
-        quarantine_invalid_text(sources, folder)
-    _write(extract_catalog(sources), f"{folder}/catalog")
+    store_catalog(sources, f"{folder}/catalog", f"{folder}/quarantine" if settings.validate_text else None)
     return sync_stored_catalog(sources.erp_item.sparkSession, f"{folder}/catalog", state_root, transport, routes, settings, folder, failed)
 
 

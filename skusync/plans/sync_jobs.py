@@ -20,6 +20,7 @@ from skusync.operators import responses as rs
 from skusync.operators import target as tg
 from skusync.plans import sync
 from skusync.plans.catalog import CatalogRun
+from skusync.plans.extraction import invalid_text
 from skusync.session import run_folder
 from skusync.sources.commits import ResponseNumbers
 from skusync.sources.parts import PartedVersion, latest_parts, part_of, read_parts, write_parts
@@ -48,15 +49,13 @@ def _last_run(spark: SparkSession, root: str) -> int:
 def validate_source_text(spark: SparkSession, root: str) -> DataFrame:
     """Source cells that are not valid UTF-8, as written to the run's quarantine."""
     folder = run_folder(spark, "validate-text")
-    sync.invalid_text(load_sources(spark, root)).write.parquet(f"{folder}/quarantine")
+    invalid_text(load_sources(spark, root)).write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 
 def _checked_run(spark: SparkSession, root: str, folder: str) -> CatalogRun:
-    """The catalog run of a folder whose source text is valid; else nothing may be sent."""
-    run = CatalogRun.from_folder(spark, root)
-    sync.quarantine_invalid_text(run.sources, folder)
-    return run
+    """The catalog run of a folder. Storing its catalog fails if source text is invalid, so nothing is sent then."""
+    return CatalogRun.from_folder(spark, root, quarantine=f"{folder}/quarantine")
 
 
 def deliver_product_upserts(spark: SparkSession, root: str) -> DataFrame:

@@ -131,7 +131,7 @@ def test_first_run_without_snapshot_inserts_everything(spark, tiny):
 def test_invalid_text_quarantines_the_run(spark, tiny):
     from dataclasses import replace
 
-    from skusync.plans.sync import QuarantinedRun
+    from skusync.plans.extraction import QuarantinedRun
 
     sources = load_sources(spark, tiny)
     # Made-up corruption: one title becomes a byte sequence that is not UTF-8.
