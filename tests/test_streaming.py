@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from skusync.operators import responses as rs
-from skusync.session import checkpoint_root
+from skusync.session import STATE_STORE, checkpoint_root
 from skusync.operators import delivery as dl
 from skusync.sources.tables import SOURCE_TABLES, load_sources, read_batches, read_table, stream_table
 from skusync.streaming import catalog as sc
@@ -70,7 +70,7 @@ def test_failure_counts_ignore_arrival_order(spark, odd, tmp_path):
     cols = ["run_id", "phase", "n_records", "n_failed", "n_transport_errors"]
     assert rows(got, cols) == rows(want, cols)
     # Every run but the last few is over a day old by then, and its counts are emitted.
-    closed = sr.read_failure_counts(spark, f"{base}/sink", "closed")
+    closed = sr.read_failure_counts(spark, f"{base}/sink", closed=True)
     assert closed.count() > 0 and set(rows(closed, cols)) < set(rows(want, cols))
 
 
@@ -83,6 +83,17 @@ def test_single_file_and_folder_tables_give_the_same(spark, odd, tmp_path):
         assert one.count() > 0 and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
 
 
+def test_counts_need_no_session_setting(spark, tiny):
+    before = spark.conf.get(STATE_STORE)
+    other = before.replace("RocksDB", "HDFSBacked")
+    spark.conf.set(STATE_STORE, other)
+    try:
+        assert stream_jobs.stream_failure_counts(spark, tiny).count() > 0
+        assert spark.conf.get(STATE_STORE) == other
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 class Unreachable:
     """A service that is down."""
 
