@@ -9,14 +9,14 @@ is trained on the labelled items. Scoring is a distributed ``transform``.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skusync.session import ensure_checkpoint_dir
+from skusync.session import ensure_checkpoint_dir, run_folder
 from skusync.spec import KEY
 
 # Shapes a GTIN may take: 8, 12, 13 or 14 digits.
@@ -89,6 +89,10 @@ def train_and_score(features: DataFrame, labels: DataFrame,
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-5,
                            regParam=0.01, elasticNetParam=0.0, standardization=False),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(features)
+    *preparation, fitted = pipeline.fit(train).stages
+    # A fitted model holds its training summary, and so the session, which can't be sent to
+    # executors once any query has used an observation. The stored model is the model alone.
+    path = f"{run_folder(features.sparkSession, 'failure-model')}/model"
+    fitted.save(path)
+    scored = PipelineModel([*preparation, LogisticRegressionModel.load(path)]).transform(features)
     return scored.select(KEY, vector_to_array("probability")[1].alias("p_fail"))

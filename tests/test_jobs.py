@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skusync.operators import responses as rs
+from skusync.operators.risk import FEATURES, train_and_score
 from skusync.plans import jobs, ml_jobs, sync_jobs
 from skusync.plans.catalog import CatalogRun
 from skusync.sources.tables import read_table
@@ -78,3 +80,14 @@ def test_failure_model_auc_on_later_runs(spark):
     joined = scores.join(held, scores["ItemCode"] == held["identifier"]).collect()
     assert scores.count() == read_table(spark, root, "erp_item").count()
     assert auc([(r["p_fail"], int(r["label"])) for r in joined]) >= 0.6
+
+
+def test_failure_model_scores_in_a_session_that_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    items = spark.range(40).select(F.col("id").cast("string").alias("ItemCode"), *[
+        ((F.col("id") % (i + 2)) == 0).cast("double").alias(c) for i, c in enumerate(FEATURES)])
+    labels = items.select(F.col("ItemCode").alias("identifier"), F.col(FEATURES[0]).alias("label"), F.lit(1).alias("first_run"))
+    scores = {int(r["ItemCode"]): r["p_fail"] for r in train_and_score(items, labels, (1, 1)).collect()}
+    assert len(scores) == 40 and all((p > 0.5) == (i % 2 == 0) for i, p in scores.items())
