@@ -55,3 +55,16 @@ def test_near_duplicates_made_up_titles(spark):
             ("F", base.upper()), (None, base), ("G", None)]
     df = spark.createDataFrame(rows, "ItemCode string, Title150 string")
     check(spark, rows, near_duplicates(df, "ItemCode", "Title150"))
+
+
+def test_titles_with_common_wording_meet_by_what_is_rare(spark):
+    from skusync.operators.similarity import near_duplicates, rare_shingles, shingle_sets
+
+    # Made-up titles: all share most of their words, and each has one near copy.
+    rows = [(f"{i}{side}", f"heavy duty model{i} part{i} cable tester with field data and carry case for {place} work")
+            for i in range(60) for side, place in (("a", "outdoor"), ("b", "outdoor today"))]
+    df = spark.createDataFrame(rows, "ItemCode string, Title150 string")
+    sets = shingle_sets(df, "ItemCode", "Title150").withColumnRenamed("ItemCode", "set_id")
+    assert max(r["count"] for r in rare_shingles(sets, 0.8).groupBy("shingle").count().collect()) == 2
+    got = {(r["item_a"], r["item_b"]): r["similarity"] for r in near_duplicates(df, "ItemCode", "Title150", 0.8).collect()}
+    assert got == brute(rows, 0.8)
