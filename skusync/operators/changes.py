@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skusync.functions.scalars import ident
+from skusync.llm.membership import KeyFilter
+from skusync.session import ensure_checkpoint_dir
 from skusync.spec import CATALOG_COLUMNS, KEY
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -151,11 +153,17 @@ def stack_snapshots(current: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 def drop_all_duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Remove every row whose values over ``columns`` occur more than once (nulls equal)."""
-    digest = row_digest(columns)
-    counts = (df.select(digest.alias("_d")).groupBy("_d").count()
-              .where(F.col("count") == 1).select("_d"))
-    return df.withColumn("_d", digest).join(counts, "_d", "left_semi").drop("_d")
+    """Remove every row whose values over ``columns`` occur more than once (nulls equal).
+
+    Only digests are shuffled to count them. A filter of bounded size then leaves most rows that
+    go where they are, so the join moves and sorts little more than the wide rows that stay.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    digest = F.unhex(row_digest(columns))
+    single = (df.select(digest.alias("_d")).groupBy("_d").count()
+              .where(F.col("count") == 1).select("_d").checkpoint())
+    may_stay = KeyFilter.of(single, F.xxhash64("_d")).test(F.xxhash64("_d"))
+    return df.withColumn("_d", digest).where(may_stay).join(single, "_d", "left_semi").drop("_d")
 
 
 def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:

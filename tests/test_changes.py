@@ -56,3 +56,13 @@ def test_keys_are_case_sensitive(spark):
     prev = spark.createDataFrame([("AB-1", 1, "a")], DDL)
     got = {r[0]: r[1] for r in ch.detect_changes(cur, prev, columns=cur.columns).collect()}
     assert got == {"ab-1": "insert", "AB-1": "delete"}
+
+
+def test_rows_on_both_sides_are_left_out_before_wide_rows_are_joined(spark, capsys):
+    rows = spark.createDataFrame([("A", 1, "a"), ("B", 1, "a"), ("C", None, "c"), ("D", None, "c"), ("E", None, "e")], DDL)
+    left = ch.drop_all_duplicates(rows, ["price", "title"])
+    assert [tuple(r) for r in left.collect()] == [("E", None, "e")]
+    left.explain()
+    plan = capsys.readouterr().out
+    # Plans are printed from the result down to its sources.
+    assert 0 <= plan.find("Join") < plan.find("may_hold")
