@@ -25,7 +25,7 @@ from skusync.llm.batches import ragged, text_blocks
 from skusync.llm.rolling import SubstringHashes, equal_substrings
 
 # Texts are encoded in parts of about this many characters.
-PART_CHARACTERS = 2 << 20
+PART_CHARACTERS = 1 << 19
 # Words end before white space at the latest, so a text can be cut there.
 WORD_END = re.compile(r"(?<=\S)[ \t\r\n]")
 
@@ -397,7 +397,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, decoded: bool = False
         bpe = encoder(tokenizer)
         for batch in batches:
             texts = batch.column("text")
-            for first, _, ends in text_blocks(texts, 2 << 20):
+            for first, _, ends in text_blocks(texts, PART_CHARACTERS):
                 rows = len(ends) - 1
                 ids, offsets = bpe.encode([t or "" for t in texts.slice(first, rows).to_pylist()])
                 columns = {"doc_id": batch.column("doc_id").slice(first, rows), "n_tokens": pa.array(np.diff(offsets)),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skusync.llm.batches import text_blocks
-from skusync.llm.bpe import binary_column, encoder
+from skusync.llm.bpe import PART_CHARACTERS, binary_column, encoder
 
 SEQUENCE_TOKENS = 2048
 #: Tokens of a full batch.
@@ -66,7 +66,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, longes
         bpe, buckets = encoder(tokenizer), LengthBuckets(batch_tokens)
         for batch in batches:
             texts, doc_ids = batch.column("text"), batch.column("doc_id")
-            for first, _, ends in text_blocks(texts, 2 << 20):
+            for first, _, ends in text_blocks(texts, PART_CHARACTERS):
                 rows = len(ends) - 1
                 ids, offsets = bpe.encode([t or "" for t in texts.slice(first, rows).to_pylist()])
                 ids = np.insert(ids, offsets[1:], end_id)

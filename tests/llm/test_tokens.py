@@ -1,5 +1,6 @@
 import os
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -106,3 +107,15 @@ def test_packing_keeps_every_token_once(spark, tmp_path):
     assert (tmp_path / "sequences" / "length=2048").is_dir()
     with pytest.raises(ValueError):
         pack_documents(documents(spark, []), path(FILES[1]), longest=1000)
+
+
+def test_encoding_takes_memory_for_one_part_of_the_texts():
+    bpe_encoder = encoder(path("word_bpe_49k.json"))
+    bpe_encoder.encode(["warm up"])
+    texts = [f"made up text {i} with number {i * i} and more words" for i in range(60000)]
+    tracemalloc.start()
+    try:
+        bpe_encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
