@@ -1,7 +1,7 @@
 """Delivery of documents to the catalog service, as a parallel batched sink.
 
 ``deliver`` sends the JSON lines of a DataFrame through a caller-supplied
-transport from the executors (``mapInPandas``): each task cuts its rows into
+transport from the executors (``mapInArrow``): each task cuts its rows into
 request batches and yields one response row per item, shaped like the
 service's response log (so the same parsing, failure and reconciliation
 operators read both). A batch that fails in transport yields one row per
@@ -20,7 +20,7 @@ import json
 from collections.abc import Iterator, Sequence
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ from skusync.sources.commits import ResponseNumbers
 
 SINK_SCHEMA = ("phase string, partition_id int, batch_no int, line_no int, identifier string, "
                "received_at timestamp_ntz, body string, transport_error string")
+SINK_TYPES = pa.schema({"phase": pa.string(), "partition_id": pa.int32(), "batch_no": pa.int32(), "line_no": pa.int32(),
+                        "identifier": pa.string(), "received_at": pa.timestamp("us"), "body": pa.string(), "transport_error": pa.string()})
 
 
 class Transport(Protocol):
@@ -97,11 +99,15 @@ class HttpTransport:
         return [t for t in text.splitlines() if t.strip()]
 
 
-def _batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[list[tuple[str, str]]]:
+def _batches(tables: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple[str, str]]]:
+    """Request batches of ``size`` lines. Only one batch at a time is turned into Python strings."""
     buf: list[tuple[str, str]] = []
-    for pdf in frames:
-        for item in zip(pdf["identifier"], pdf["line"]):
-            buf.append(item)
+    for table in tables:
+        at = 0
+        while at < table.num_rows:
+            part = table.slice(at, size - len(buf))
+            buf.extend(zip(part.column("identifier").to_pylist(), part.column("line").to_pylist()))
+            at += part.num_rows
             if len(buf) >= size:
                 yield buf
                 buf = []
@@ -110,12 +116,12 @@ def _batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[list[tuple[s
 
 
 def _send_partition(phase: str, transport: Transport, batch_size: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx is not None else 0
-        for batch_no, batch in enumerate(_batches(frames, batch_size)):
+        for batch_no, batch in enumerate(_batches(tables, batch_size)):
             idents = [i for i, _ in batch]
             lines = [line for _, line in batch]
             key = f"part-{pid:05d}-batch-{batch_no:06d}"
@@ -128,12 +134,12 @@ def _send_partition(phase: str, transport: Transport, batch_size: int):
                 bodies = [None] * len(lines)
                 error = f"{type(exc).__name__}: {exc}"
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            yield pd.DataFrame({
-                "phase": phase, "partition_id": pid, "batch_no": batch_no,
+            yield pa.RecordBatch.from_pydict({
+                "phase": [phase] * len(lines), "partition_id": [pid] * len(lines), "batch_no": [batch_no] * len(lines),
                 "line_no": list(range(1, len(lines) + 1)), "identifier": idents,
                 "received_at": [now] * len(lines), "body": bodies,
                 "transport_error": [error] * len(lines),
-            })
+            }, schema=SINK_TYPES)
     return run
 
 
@@ -165,7 +171,7 @@ def deliver(lines: DataFrame, phase: str, transport: Transport | TableTransport,
     docs = lines.select("identifier", "line")
     if parallelism is not None:
         docs = docs.repartition(parallelism, "identifier")
-    sent = docs.mapInPandas(_send_partition(phase, transport, batch_size), SINK_SCHEMA)
+    sent = docs.mapInArrow(_send_partition(phase, transport, batch_size), SINK_SCHEMA)
     return sent.select(
         "partition_id", (F.col("batch_no").cast("bigint") * batch_size + F.col("line_no") - 1).alias("place"),
         F.lit(run_id).cast("bigint").alias("run_id"), "phase", "batch_no",

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from skusync.operators import delivery as dl
 from skusync.plans import sync
 from skusync.session import checkpoint_root
 from skusync.sources.snapshots import latest_snapshot_version, read_snapshot, write_snapshot
@@ -146,3 +149,19 @@ def test_invalid_text_quarantines_the_run(spark, tiny):
                           sync.SyncSettings(run_id=41, run_date=dt.date(2026, 10, 11)), out)
     assert spark.read.parquet(f"{out}/quarantine").count() >= 1
     assert latest_snapshot_version(spark, state)[0] == 1
+
+
+def test_lines_become_strings_one_request_at_a_time():
+    class Counter:
+        def send(self, phase, lines, batch_key):
+            return ["{}"] * len(lines)
+
+    # Made-up lines of 4,000 characters: 40 MB together.
+    table = pa.RecordBatch.from_pydict({"identifier": [str(i) for i in range(10_000)], "line": ["x" * 4000] * 10_000})
+    tracemalloc.start()
+    try:
+        sizes = [answers.num_rows for answers in dl._send_partition("products", Counter(), 300)(iter([table]))]
+        assert tracemalloc.get_traced_memory()[1] < 5e6
+    finally:
+        tracemalloc.stop()
+    assert sizes == [300] * 33 + [100]
