@@ -17,7 +17,8 @@ Order of effects:
    transport, so the next run sends the same delta again.
 
 With ``retries``, every item stays open until all its documents were accepted: the snapshot is committed
-with its previous rows, and lists it, so the next run sends it again and all others are done.
+with its previous rows, and lists it, so the next run sends it again and all others are done. A run over
+the catalog that was committed last looks at open items only, as nothing else can differ.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ from skusync.operators import documents as docs
 from skusync.operators import responses as rs
 from skusync.plans.extraction import store_catalog
 from skusync.sources.commits import ResponseNumbers
-from skusync.sources.snapshots import latest_snapshot, read_row_sets, register_snapshot, write_row_sets, write_snapshot
+from skusync.sources.snapshots import (
+    Snapshot, latest_snapshot, open_keys, read_open_rows, read_row_sets, register_snapshot, snapshot_rows, write_open_rows,
+    write_row_sets,
+)
 from skusync.sources.tables import CatalogSources
 from skusync.spec import CATALOG_COLUMNS, KEY, PRODUCT_ATTRIBUTES
 
@@ -146,19 +150,32 @@ def read_error_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\0", emptyValue="").csv(path)
 
 
-def commit_accepted(spark: SparkSession, state_root: str, catalog_path: str, previous: DataFrame, open_items: DataFrame,
-                    open_path: str, note: str, after: int, row_sets: str, previous_sets: DataFrame) -> int:
-    """Commit the catalog with the previous rows of items that are still open, and the list of them."""
-    if open_items.isEmpty():
-        return register_snapshot(spark, state_root, catalog_path, note, after, open_path, row_sets)
-    keys = open_items.select(F.col("identifier").alias(KEY))
-    catalog = spark.read.parquet(catalog_path)
-
-    def settled(new: DataFrame, old: DataFrame) -> DataFrame:
-        return new.join(keys, KEY, "left_anti").unionByName(old.join(keys, KEY, "left_semi"))
+def commit_accepted(spark: SparkSession, state_root: str, catalog_path: str, rows: DataFrame, previous: DataFrame,
+                    open_items: DataFrame, folder: str, note: str, after: int, row_sets: str) -> int:
+    """Commit the catalog with the previous rows of items that are still open, and the list of them.
 
-    kept_sets = write_row_sets(settled(read_row_sets(spark, row_sets), previous_sets), state_root)
-    return write_snapshot(settled(catalog, previous), state_root, note, after, open_path, kept_sets)
+    ``rows`` are the catalog's rows that were sent. Only rows of open items are written.
+    """
+    open_path, open_rows = f"{folder}/open_items", None
+    if not open_items.isEmpty():
+        keys = open_items.select(F.col("identifier").alias(KEY))
+        open_rows = write_open_rows(rows.join(keys, KEY, "left_semi"), previous.join(keys, KEY, "left_semi"), f"{folder}/open_rows")
+    return register_snapshot(spark, state_root, catalog_path, note, after, open_path, row_sets, open_rows)
+
+
+def changes_since(spark: SparkSession, latest: Snapshot | None, previous: DataFrame, row_sets: str) -> DataFrame:
+    """What differs between a catalog, given by its stored row sets, and the snapshot committed last, whose rows are ``previous``."""
+    current = read_row_sets(spark, row_sets)
+    if latest is None or latest.row_sets is None:
+        return ch.compare_row_sets(current, ch.row_sets(previous))
+    # The last run left its catalog's row sets in buckets, so of the old catalog only these few columns are read.
+    stored = read_row_sets(spark, latest.row_sets)
+    if latest.open_rows is None:
+        return ch.compare_row_sets(current, stored)
+    keys = open_keys(spark, latest)
+    kept = ch.row_sets(read_open_rows(spark, latest, previous.schema)[1])
+    return ch.compare_row_sets(current.join(keys, KEY, "left_anti"), stored.join(keys, KEY, "left_anti")).unionByName(
+        ch.compare_row_sets(current.join(keys, KEY, "left_semi"), kept))
 
 
 def sync_catalog(sources: CatalogSources, state_root: str, transport, routes: DataFrame | None,
@@ -179,14 +196,19 @@ def sync_stored_catalog(spark: SparkSession, catalog_path: str, state_root: str,
     result = SyncResult()
     catalog = spark.read.parquet(catalog_path)
     latest = latest_snapshot(spark, state_root)
-    previous = spark.read.schema(catalog.schema).parquet(latest.path) if latest else spark.createDataFrame([], catalog.schema)
-    # The last run left its catalog's row sets in buckets, so of the old catalog only these few columns are read.
-    row_sets = write_row_sets(ch.row_sets(catalog), folder)
-    previous_sets = read_row_sets(spark, latest.row_sets) if latest and latest.row_sets else ch.row_sets(previous)
-    changes = _write(ch.compare_row_sets(read_row_sets(spark, row_sets), previous_sets), f"{folder}/changes")
+    result.n_catalog_rows = catalog.count()
+    if latest and latest.path == catalog_path and latest.row_sets and latest.open_items:
+        # This very catalog was committed last, so it differs from the snapshot in open items only.
+        row_sets = latest.row_sets
+        catalog, previous = read_open_rows(spark, latest, catalog.schema)
+        changes = ch.detect_changes(catalog, previous)
+    else:
+        previous = snapshot_rows(spark, latest, catalog.schema)
+        row_sets = write_row_sets(ch.row_sets(catalog), folder)
+        changes = changes_since(spark, latest, previous, row_sets)
+    changes = _write(changes, f"{folder}/changes")
     counts = {r["change_type"]: r["n"] for r in
               changes.groupBy("change_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-    result.n_catalog_rows = catalog.count()
     result.n_insert = counts.get(ch.INSERT, 0)
     result.n_update = counts.get(ch.UPDATE, 0)
     result.n_delete = counts.get(ch.DELETE, 0)
@@ -201,7 +223,6 @@ def sync_stored_catalog(spark: SparkSession, catalog_path: str, state_root: str,
     # Both phases send the same stored rows.
     rows = _write(catalog.join(reasons, KEY).distinct(), f"{folder}/rows")
     result.n_retried = rows.where("reason = 'retry'").select(KEY).distinct().count() if settings.retries else 0
-    open_path = f"{folder}/open_items"
     open_items = spark.createDataFrame([], "identifier string")
     if result.n_insert + result.n_update + result.n_retried > 0 or settings.on_delete != "skip" and result.n_delete > 0:
         product_docs = docs.product_documents(rows, settings.attributes, settings.base_url)
@@ -224,10 +245,10 @@ def sync_stored_catalog(spark: SparkSession, catalog_path: str, state_root: str,
 
     note, after = f"run {settings.run_id}", latest.version if latest else 0
     if settings.retries:
-        open_items = _write(open_items, open_path)
+        open_items = _write(open_items, f"{folder}/open_items")
         result.n_open = open_items.count()
-        result.snapshot_version = commit_accepted(spark, state_root, catalog_path, previous, open_items, open_path, note, after,
-                                                  row_sets, previous_sets)
+        result.snapshot_version = commit_accepted(spark, state_root, catalog_path, rows.drop("reason"), previous, open_items, folder,
+                                                  note, after, row_sets)
     elif not result.transport_failed:
         # The catalog is stored already; committing names it, without another copy.
         result.snapshot_version = register_snapshot(spark, state_root, catalog_path, note, after, row_sets=row_sets)

@@ -43,6 +43,11 @@ def test_response_filters_reach_the_scan(spark, tiny):
     assert "EqualTo(run_id,7)" in text and "EqualTo(phase,products)" in text
 
 
+def test_each_response_body_is_parsed_once(spark, tiny):
+    text = plan_text(rs.parse_responses(read_table(spark, tiny, "pim_responses"), rs.not_2xx())).split("Initial Plan")[-1]
+    assert text.count("parseJson(body") == 1
+
+
 def test_copies_are_removed_from_changed_rows_only(spark, tiny):
     plan = CatalogRun.from_folder(spark, tiny).changed_rows._jdf.queryExecution().optimizedPlan().toString()
     lines = [line.strip(" +-:") for line in plan.split("\n")]
